@@ -352,3 +352,81 @@ SELECT city_name, count(DISTINCT station_id) AS stations FROM daily_weather GROU
 APPROX_TEMPERATURE_QUANTILES_EXACT_SQL = """
 SELECT station_id, city_name, count(*) AS n FROM daily_weather
 WHERE min_temp_c IS NOT NULL AND NOT isnan(min_temp_c) GROUP BY station_id, city_name"""
+
+_LABELS = _FEATURES + """,
+train AS (SELECT * FROM split WHERE split = 'train'),
+labels AS (
+    SELECT 'city_name' AS "column", city_name AS label FROM train
+    UNION ALL SELECT 'season', season FROM train
+    UNION ALL SELECT 'region', region FROM train
+    UNION ALL SELECT 'continent', continent FROM train
+),
+indexed AS (
+    SELECT "column", label, count(*) AS frequency,
+           CAST(row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, label) - 1 AS INTEGER) AS "index"
+    FROM labels WHERE label IS NOT NULL GROUP BY "column", label
+),
+sizes AS (SELECT "column", count(*) AS k FROM indexed GROUP BY "column")"""
+
+INDEX_CATEGORIES_SQL = _LABELS + " SELECT * FROM indexed"
+
+ONE_HOT_ENCODE_SQL = _LABELS + """
+SELECT s.station_id, s.city_name, s.date, s.split,
+       ci."index" AS city_slot, se."index" AS season_slot, re."index" AS region_slot, co."index" AS continent_slot
+FROM split s
+LEFT JOIN indexed ci ON ci."column" = 'city_name' AND ci.label = s.city_name
+LEFT JOIN indexed se ON se."column" = 'season' AND se.label = s.season
+LEFT JOIN indexed re ON re."column" = 'region' AND re.label = s.region
+LEFT JOIN indexed co ON co."column" = 'continent' AND co.label = s.continent"""
+
+_NUMERIC_LONG = """,
+numeric AS (
+    SELECT station_id, city_name, date, split, slot, feature, value FROM (
+        SELECT station_id, city_name, date, split,
+               CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude,
+               CAST(year AS DOUBLE) AS year, CAST(month AS DOUBLE) AS month, CAST(day AS DOUBLE) AS day,
+               prev_day_min_temp, prev_day_avg_temp, prev_day_max_temp,
+               rolling_7d_min_temp, rolling_30d_min_temp, temp_trend
+        FROM split
+    ) UNPIVOT (value FOR feature IN (latitude, longitude, year, month, day, prev_day_min_temp,
+        prev_day_avg_temp, prev_day_max_temp, rolling_7d_min_temp, rolling_30d_min_temp, temp_trend))
+    JOIN (SELECT * FROM (VALUES (0, 'latitude'), (1, 'longitude'), (2, 'year'), (3, 'month'), (4, 'day'),
+          (5, 'prev_day_min_temp'), (6, 'prev_day_avg_temp'), (7, 'prev_day_max_temp'),
+          (8, 'rolling_7d_min_temp'), (9, 'rolling_30d_min_temp'), (10, 'temp_trend')) AS t(slot, name))
+      ON name = feature
+),
+deviation AS (
+    SELECT feature, stddev_samp(value) AS s FROM numeric WHERE split = 'train' GROUP BY feature
+),
+scaled AS (
+    SELECT n.station_id, n.city_name, n.date, n.split, n.slot, n.feature,
+           CASE WHEN d.s IS NULL OR d.s = 0 THEN 0.0 ELSE n.value / d.s END AS scaled
+    FROM numeric n JOIN deviation d ON n.feature = d.feature
+)"""
+
+ASSEMBLE_NUMERIC_SQL = _FEATURES + _NUMERIC_LONG + """
+SELECT station_id, city_name, date, CAST(slot AS INTEGER) AS slot, feature, value FROM numeric"""
+
+SCALE_NUMERIC_SQL = _FEATURES + _NUMERIC_LONG + """
+SELECT station_id, city_name, date, feature, scaled FROM scaled"""
+
+ASSEMBLE_FEATURES_SQL = _LABELS + _NUMERIC_LONG + """,
+offsets AS (
+    SELECT 11 AS city, 11 + (SELECT coalesce(max(k), 0) FROM sizes WHERE "column" = 'city_name') AS season,
+           11 + (SELECT coalesce(sum(k), 0) FROM sizes WHERE "column" IN ('city_name', 'season')) AS region,
+           11 + (SELECT coalesce(sum(k), 0) FROM sizes WHERE "column" IN ('city_name', 'season', 'region'))
+               AS continent
+)
+SELECT station_id, city_name, date, CAST(slot AS INTEGER) AS slot, scaled AS value FROM scaled WHERE scaled <> 0
+UNION ALL
+SELECT s.station_id, s.city_name, s.date, CAST(o.city + i."index" AS INTEGER), 1.0
+FROM split s JOIN indexed i ON i."column" = 'city_name' AND i.label = s.city_name, offsets o
+UNION ALL
+SELECT s.station_id, s.city_name, s.date, CAST(o.season + i."index" AS INTEGER), 1.0
+FROM split s JOIN indexed i ON i."column" = 'season' AND i.label = s.season, offsets o
+UNION ALL
+SELECT s.station_id, s.city_name, s.date, CAST(o.region + i."index" AS INTEGER), 1.0
+FROM split s JOIN indexed i ON i."column" = 'region' AND i.label = s.region, offsets o
+UNION ALL
+SELECT s.station_id, s.city_name, s.date, CAST(o.continent + i."index" AS INTEGER), 1.0
+FROM split s JOIN indexed i ON i."column" = 'continent' AND i.label = s.continent, offsets o"""

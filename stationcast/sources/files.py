@@ -60,31 +60,51 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "timestampFormat": CSV_TIMESTAMP_FORMAT}
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+"""CSV writing options: header, UTF-8, exact timestamps, white space kept
+(Spark trims leading and trailing spaces when writing unless told not to)."""
+
+
+def commit_version(spark: SparkSession, folder: str, write, fmt: str, rows: int | None = None) -> str:
+    """Run ``write(path)`` into a fresh version folder of ``folder`` and, once
+    it has returned, record the version in the manifest. Returns the version."""
+    version = _new_version()
+    write(f"{folder}/versions/{version}")
+    entry = spark.createDataFrame([(version, fmt, rows, datetime.now(timezone.utc))], MANIFEST)
+    entry.coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
+    return version
+
+
+def version_path(folder: str, version: str) -> str:
+    """Location of one committed version."""
+    return f"{folder}/versions/{version}"
 
 
 def publish(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the table at ``folder`` and commit it.
 
-    Returns the version name. ``fmt`` is ``parquet`` (default) or ``csv``
-    (with a header, timestamps with microseconds and UTC offset).
+    Returns the version name. ``fmt`` is ``parquet`` (default), ``csv`` (with
+    a header, timestamps with microseconds and UTC offset) or ``json``.
     """
-    if fmt not in ("parquet", "csv"):
+    if fmt not in ("parquet", "csv", "json"):
         raise ValueError(f"unsupported format {fmt!r}")
-    spark = df.sparkSession
-    version = _new_version()
-    target = f"{folder}/versions/{version}"
-    writer = df.write.mode("errorifexists")
-    if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(target)
-    else:
-        writer.parquet(target)
-    rows = spark.read.parquet(target).count() if fmt == "parquet" else None
-    entry = spark.createDataFrame(
-        [(version, fmt, rows, datetime.now(timezone.utc))], MANIFEST
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
-    return version
+
+    def write(target: str) -> None:
+        writer = df.write.mode("errorifexists")
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(target)
+        elif fmt == "json":
+            writer.option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(target)
+        else:
+            writer.parquet(target)
+
+    return commit_version(df.sparkSession, folder, write, fmt)
 
 
 def latest_version(spark: SparkSession, folder: str) -> tuple[str, str] | None:
@@ -105,9 +125,11 @@ def read_latest(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     if found is None:
         return None
     version, fmt = found
-    path = f"{folder}/versions/{version}"
+    path = version_path(folder, version)
     if fmt == "csv":
         return scan_csv(spark, path, schema)
+    if fmt == "json":
+        return spark.read.schema(schema).option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(path)
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
