@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.columns import is_missing, utc_day
+from stationcast.functions.columns import utc_day
 from stationcast.schemas import SERIES_KEYS, TARGET_COL, TIME_COL
 
 OBSERVATION_KEY = (*SERIES_KEYS, TIME_COL)
@@ -46,16 +46,31 @@ def _value_struct(df: DataFrame, keys: Sequence[str]) -> F.Column:
     return F.struct(*[F.col(c) for c in df.columns if c not in keys])
 
 
-def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY,
+                      cluster_by: Sequence[str] | None = None) -> DataFrame:
     """One trusted row per key.
 
     Exact repeats (equal in every column, NaN equal to NaN and null to null)
-    count once; a key that still has more than one version is dropped. One
-    aggregation: all versions of a key are identical exactly when the least
-    and the greatest version are equal, so only two rows per key (and per
-    map-side partition) cross the shuffle however many repeats a key has.
+    count once; a key that still has more than one version is dropped.
+
+    Without ``cluster_by`` this is one aggregation: all versions of a key are
+    identical exactly when the least and the greatest version are equal, and
+    the partial aggregation before the shuffle reduces every key to those two
+    rows per map task, however many copies or versions it has.
+
+    With ``cluster_by`` (a prefix of ``keys``, such as the series key) the
+    result is hash-partitioned by it for a following window: exact copies are
+    collapsed by a hash aggregation (map-side first, so a burst of copies
+    never reaches one task whole), the survivors are partitioned once by
+    ``cluster_by``, and keys with more than one version are dropped by a
+    window count that shares that partitioning and sort order with the
+    caller's windows.
     """
     keys = list(keys)
+    if cluster_by is not None:
+        versions = df.dropDuplicates().repartition(*cluster_by)
+        count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+        return versions.withColumn("__versions", count).filter(F.col("__versions") == 1).drop("__versions")
     value = _value_struct(df, keys)
     grouped = df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
     kept = grouped.filter(F.col("__lo").eqNullSafe(F.col("__hi")))
@@ -191,8 +206,6 @@ def calendar_gap_runs(df: DataFrame) -> DataFrame:
     most one pair per calendar day, so the window partition is bounded by
     the calendar span whatever the number of repeated rows.
     """
-    from pyspark.sql import Window
-
     keys = list(SERIES_KEYS)
     days = df.select(*keys, utc_day(TIME_COL).alias("day")).distinct()
     prev = F.lag("day").over(Window.partitionBy(*keys).orderBy("day"))
@@ -203,11 +216,3 @@ def calendar_gap_runs(df: DataFrame) -> DataFrame:
         F.date_sub("day", 1).alias("gap_end"),
         (F.datediff("day", "__prev") - 1).cast("int").alias("gap_days"),
     )
-
-
-def any_missing(columns: Sequence[str]) -> F.Column:
-    """True when any of ``columns`` is null or NaN."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | is_missing(c)
-    return cond

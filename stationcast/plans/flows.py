@@ -49,12 +49,11 @@ def model_rows(clean: DataFrame, spec: HistorySpec = WEATHER.history) -> DataFra
     """Clean rows under the repeat rule, with every history feature added and
     only the model's columns kept; nulls kept.
 
-    The rows are hash-partitioned by series once: the repeat rule groups by
-    (series, time) and the windows by series, and both are satisfied by that
-    one partitioning, so the plan shuffles the rows a single time.
+    Exact copies collapse map-side before any shuffle; the survivors are
+    hash-partitioned by series once, and both the repeat rule's version count
+    and the feature windows run on that one partitioning and sort order.
     """
-    by_series = clean.repartition(*SERIES_KEYS)
-    trusted = quality.apply_repeat_rule(by_series)
+    trusted = quality.apply_repeat_rule(clean, cluster_by=SERIES_KEYS)
     return history.select_model_columns(history.add_history_features(trusted, spec))
 
 
@@ -87,5 +86,4 @@ def split_features(features: DataFrame, config: ForecastConfig = WEATHER) -> Dat
 def series_observations(observations: DataFrame) -> DataFrame:
     """Observations with a target, under the repeat rule, partitioned by series:
     the input of the per-feature reports over all series."""
-    clean = quality.drop_null_target(observations).repartition(*SERIES_KEYS)
-    return quality.apply_repeat_rule(clean)
+    return quality.apply_repeat_rule(quality.drop_null_target(observations), cluster_by=SERIES_KEYS)

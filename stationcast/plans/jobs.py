@@ -105,6 +105,24 @@ def clean_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest entry point: select, enrich and clean the top capital series and
+    save them as a table, with their null profile and the row audit.
+
+    Returns the cleaned cohort read back from the saved table, so later
+    stages start from files.
+    """
+    from stationcast.schemas import ENRICHED
+
+    folder = files.work_dir(spark, "cohorts", checkpoint_name(data_dir))
+    cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
+    files.publish(cleaned, folder)
+    saved = files.read_latest(spark, folder, ENRICHED)
+    files.publish(quality.null_profile(saved), f"{folder}-null_profile")
+    files.publish(row_audit(spark, data_dir), f"{folder}-row_audit")
+    return saved
+
+
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations with every value the model reads present (not null, not NaN)."""
     needed = ["station_id", "city_name", "date", "season", "min_temp_c", "avg_temp_c", "max_temp_c"]

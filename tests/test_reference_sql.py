@@ -19,6 +19,10 @@ CHECKED = {
     "enrich_country": reference_sql.ENRICH_COUNTRY_SQL,
     "ingest_flow": reference_sql.INGEST_FLOW_SQL,
     "clean_flow": reference_sql.CLEAN_FLOW_SQL,
+    "ingest_stage": reference_sql.CLEAN_FLOW_SQL,
+    "sink_csv": reference_sql.FEATURE_FLOW_SQL,
+    "stage_checkpoint": reference_sql.FEATURE_FLOW_SQL,
+    "scan_parquet": "SELECT * FROM daily_weather",
     "drop_null_target": reference_sql.DROP_NULL_TARGET_SQL,
     "drop_incomplete_rows": reference_sql.DROP_INCOMPLETE_ROWS_SQL,
     "null_profile": reference_sql.NULL_PROFILE_SQL,
