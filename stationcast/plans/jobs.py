@@ -9,6 +9,9 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,12 @@ from stationcast.functions.columns import calendar_columns
 from stationcast.operators import cohort, history, holdout, quality, scoring, sketches
 from stationcast.plans import flows
 from stationcast.plans.flows import WEATHER
-from stationcast.schemas import FEATURES, SERIES_KEYS, TIME_COL
+from stationcast.schemas import ENRICHED, FEATURES, SERIES_KEYS, TIME_COL
 from stationcast.sources import files
 from stationcast.sources.tables import read_inputs, read_observations, table_path
 
 KEYS = list(SERIES_KEYS)
+LOG = logging.getLogger("stationcast")
 
 
 # -- scans ------------------------------------------------------------------
@@ -80,10 +84,18 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_flow(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
-    """The enriched cohort of the top-N capital series."""
+    """The enriched cohort of the top-N capital series; the row count of
+    every stage is logged (counted in one pass by the row audit)."""
+    log_row_audit(spark, data_dir)
     return flows.ingest_flow(read_inputs(spark, data_dir), n)
 
 
+def log_row_audit(spark: SparkSession, data_dir: str) -> None:
+    """Log the rows at each stage of the forecast flow and what each filter dropped."""
+    for r in row_audit(spark, data_dir).collect():
+        LOG.info("stage %-16s rows %12d dropped %s", r["stage"], r["rows"], r["dropped"])
+
+
 # -- cleaning ---------------------------------------------------------------
 
 
@@ -112,8 +124,6 @@ def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the cleaned cohort read back from the saved table, so later
     stages start from files.
     """
-    from stationcast.schemas import ENRICHED
-
     folder = files.work_dir(spark, "cohorts", checkpoint_name(data_dir))
     cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
     files.publish(cleaned, folder)
@@ -362,7 +372,5 @@ def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_name(data_dir: str) -> str:
     """A folder name that ties a feature checkpoint to its input folder."""
-    import hashlib
-
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"features-{digest}"

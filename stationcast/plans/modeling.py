@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationcast.functions.columns import regression_metric_columns, utc_day, utc_year_start
-from stationcast.operators import holdout, quality, scoring, training
+from stationcast.operators import encoding, holdout, quality, scoring, training
 from stationcast.operators.training import DEFAULT_TUNING, TuningSpec
 from stationcast.plans import flows, jobs
 from stationcast.plans.flows import WEATHER, ForecastConfig
-from stationcast.schemas import FEATURES, MODEL_NAMES, NUMERIC_FEATURES, SERIES_KEYS, TARGET_COL, TIME_COL
+from stationcast.schemas import CATEGORICAL_FEATURES, MODEL_NAMES, SERIES_KEYS, TARGET_COL, TIME_COL
 from stationcast.sources import files
 from stationcast.sources.tables import read_inputs
 
@@ -142,8 +142,6 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preprocessing(spark: SparkSession, data_dir: str):
-    from stationcast.operators import encoding
-
     folder = files.work_dir(spark, "encoders", _digest(data_dir.rstrip("/"), WEATHER))
     with _LOCK:
         found = files.latest_version(spark, folder)
@@ -156,36 +154,26 @@ def _preprocessing(spark: SparkSession, data_dir: str):
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index of each categorical label by training frequency."""
-    from stationcast.operators import encoding
-
     return encoding.category_index(_split(spark, data_dir).filter(F.col("split") == "train"))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot position of each categorical feature of every split row."""
-    from stationcast.operators import encoding
-
     return encoding.one_hot_positions(_split(spark, data_dir), _preprocessing(spark, data_dir))
 
 
 def assemble_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven numeric features of every feature row, in slot order."""
-    from stationcast.operators import encoding
-
     return encoding.numeric_layout(saved_features(spark, data_dir))
 
 
 def scale_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features divided by their training standard deviation."""
-    from stationcast.operators import encoding
-
     return encoding.scaled_numeric(_split(spark, data_dir), _preprocessing(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nonzero slots of every row's full model input."""
-    from stationcast.operators import encoding
-
     return encoding.feature_slots(_split(spark, data_dir), _preprocessing(spark, data_dir))
 
 
@@ -245,8 +233,6 @@ def grouped_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     totals: dict[tuple[str, str], float] = {}
     for _, name, kind, imp in training.slot_importances(tuned_run(spark, data_dir).model):
         totals[(name, kind)] = totals.get((name, kind), 0.0) + imp
-    from stationcast.schemas import CATEGORICAL_FEATURES
-
     for c in CATEGORICAL_FEATURES:
         totals.setdefault((c, "categorical"), 0.0)
     rows = [(name, kind, imp) for (name, kind), imp in totals.items()]
@@ -324,6 +310,29 @@ def sink_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_results(spark, run, metrics, files.work_dir(spark, "results", _digest(data_dir.rstrip("/"))))
 
 
+def results_by_model(document: DataFrame) -> DataFrame:
+    """Flatten results documents to one row per model: train and test
+    metrics side by side, with the winning settings repeated on each row."""
+    models = document.select("best_params", F.explode("models").alias("model", "splits"))
+    return models.select(
+        "model",
+        *[F.col("splits")[split][name].alias(f"{split}_{name}") for split in ("train", "test") for name in ("mae", "rmse", "r2")],
+        F.col("best_params.maxIter").alias("max_iter"),
+        F.col("best_params.maxDepth").alias("max_depth"),
+        F.col("best_params.stepSize").alias("step_size"),
+    )
+
+
+def scan_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results document of the run, read back with its declared schema
+    and flattened to one row per model."""
+    folder = files.work_dir(spark, "results", _digest(data_dir.rstrip("/")))
+    document = files.read_latest(spark, folder, RESULTS)
+    if document is None:
+        document = sink_results_json(spark, data_dir)
+    return results_by_model(document)
+
+
 def forecast_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: quality reports, row audit, saved features, tuned trees,
     baselines, results document; returns the eight metric rows."""

@@ -430,3 +430,21 @@ FROM split s JOIN indexed i ON i."column" = 'region' AND i.label = s.region, off
 UNION ALL
 SELECT s.station_id, s.city_name, s.date, CAST(o.continent + i."index" AS INTEGER), 1.0
 FROM split s JOIN indexed i ON i."column" = 'continent' AND i.label = s.continent, offsets o"""
+
+ROW_AUDIT_SQL = _FEATURES + """,
+stages AS (
+    SELECT 1 AS seq, 'raw' AS stage, (SELECT count(*) FROM daily_weather) AS rows
+    UNION ALL SELECT 2, 'capital', (SELECT count(*) FROM daily_weather d WHERE EXISTS (
+        SELECT 1 FROM capital c WHERE c.station_id = d.station_id AND c.city_name = d.city_name))
+    UNION ALL SELECT 3, 'top_n', (SELECT count(*) FROM top_rows)
+    UNION ALL SELECT 4, 'enriched', (SELECT count(*) FROM cohort)
+    UNION ALL SELECT 5, 'target_present', (SELECT count(*) FROM clean)
+    UNION ALL SELECT 6, 'history_complete', (SELECT count(*) FROM history)
+    UNION ALL SELECT 7, 'rows_complete', (SELECT count(*) FROM features)
+    UNION ALL SELECT 8, 'train', (SELECT count(*) FROM split WHERE split = 'train')
+    UNION ALL SELECT 9, 'test', (SELECT count(*) FROM split WHERE split = 'test')
+)
+SELECT CAST(seq AS INTEGER) AS seq, stage, CAST(rows AS BIGINT) AS rows,
+       CASE WHEN stage IN ('raw', 'train', 'test') THEN NULL
+            ELSE CAST(lag(rows) OVER (ORDER BY seq) - rows AS BIGINT) END AS dropped
+FROM stages"""

@@ -52,6 +52,7 @@ CHECKED = {
     "series_coverage_profile": reference_sql.SERIES_COVERAGE_PROFILE_SQL,
     "calendar_gap_runs": reference_sql.CALENDAR_GAP_RUNS_SQL,
     "country_station_coverage": reference_sql.COUNTRY_STATION_COVERAGE_SQL,
+    "row_audit": reference_sql.ROW_AUDIT_SQL,
 }
 
 
