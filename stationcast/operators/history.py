@@ -1,9 +1,12 @@
 """Features from a series' own past: calendar fields, lags, rolling means, trend.
 
-All window features share one specification, partitioned by the series key
-and ordered by time, and are emitted in a single projection, so the plan has
-one shuffle, one sort and one Window operator for all of them. Frames count
-rows, not calendar days: a lag reaches across missing days.
+A series is given by its key columns, a time column and a target (plus
+covariates whose previous values are also features); :data:`WEATHER_SERIES`
+is the daily-weather preset. All window features share one specification,
+partitioned by the series key and ordered by time, and are emitted in a
+single projection, so the plan has one shuffle, one sort and one Window
+operator for all of them. Frames count rows, not calendar days: a lag reaches
+across missing days.
 
 Every window frame ends before the current row, so a feature at time t uses
 only rows before t of the same series. Rows must be unique per (series, time)
@@ -44,8 +47,45 @@ class HistorySpec:
             raise ValueError("windows and min_periods must be positive")
 
 
-def series_window(keys=SERIES_KEYS, time: str = TIME_COL) -> Window:
-    return Window.partitionBy(*keys).orderBy(time)
+@dataclass(frozen=True)
+class SeriesSpec:
+    """Which columns make a series and how its history features are named.
+
+    ``lag_names`` names the lagged target and then each covariate in order.
+    """
+
+    keys: tuple[str, ...] = SERIES_KEYS
+    time: str = TIME_COL
+    target: str = TARGET_COL
+    covariates: tuple[str, ...] = ("avg_temp_c", "max_temp_c")
+    lag_names: tuple[str, ...] = ("prev_day_min_temp", "prev_day_avg_temp", "prev_day_max_temp")
+    short_mean_name: str = "rolling_7d_min_temp"
+    long_mean_name: str = "rolling_30d_min_temp"
+    trend_name: str = "temp_trend"
+
+    def __post_init__(self) -> None:
+        if len(self.lag_names) != 1 + len(self.covariates):
+            raise ValueError("need one lag name for the target and one per covariate")
+
+    @classmethod
+    def generic(cls, keys: tuple[str, ...], time: str, target: str, covariates: tuple[str, ...] = ()) -> SeriesSpec:
+        """A series with feature names derived from the column names."""
+        return cls(
+            keys=keys, time=time, target=target, covariates=covariates,
+            lag_names=tuple(f"prev_{c}" for c in (target, *covariates)),
+            short_mean_name=f"short_mean_{target}", long_mean_name=f"long_mean_{target}",
+            trend_name=f"trend_{target}",
+        )
+
+    def history_names(self) -> tuple[str, ...]:
+        return (*self.lag_names, self.short_mean_name, self.long_mean_name, self.trend_name)
+
+
+WEATHER_SERIES = SeriesSpec()
+
+
+def series_window(series: SeriesSpec = WEATHER_SERIES) -> Window:
+    return Window.partitionBy(*series.keys).orderBy(series.time)
 
 
 def add_calendar_features(df: DataFrame, time: str = TIME_COL) -> DataFrame:
@@ -53,46 +93,44 @@ def add_calendar_features(df: DataFrame, time: str = TIME_COL) -> DataFrame:
     return df.withColumns(calendar_columns(time))
 
 
-def lag_columns(spec: HistorySpec, time: str = TIME_COL) -> dict[str, Column]:
-    """Minimum, mean and maximum temperature ``lag_rows`` rows earlier, as stored."""
-    w = series_window(time=time)
-    return {
-        "prev_day_min_temp": F.lag("min_temp_c", spec.lag_rows).over(w),
-        "prev_day_avg_temp": F.lag("avg_temp_c", spec.lag_rows).over(w),
-        "prev_day_max_temp": F.lag("max_temp_c", spec.lag_rows).over(w),
-    }
+def lag_columns(spec: HistorySpec, series: SeriesSpec = WEATHER_SERIES) -> dict[str, Column]:
+    """Target and covariates ``lag_rows`` rows earlier, copied as stored."""
+    w = series_window(series)
+    sources = (series.target, *series.covariates)
+    return {name: F.lag(src, spec.lag_rows).over(w) for name, src in zip(series.lag_names, sources)}
 
 
-def _rolling_mean(target: str, size: int, min_periods: int, time: str) -> Column:
-    frame = series_window(time=time).rowsBetween(-size, -1)
+def _rolling_mean(target: str, size: int, min_periods: int, series: SeriesSpec) -> Column:
+    frame = series_window(series).rowsBetween(-size, -1)
     mean = F.avg(target).over(frame)
     if min_periods <= 1:
         return mean
     return F.when(F.count(target).over(frame) >= min_periods, mean)
 
 
-def rolling_columns(spec: HistorySpec, target: str = TARGET_COL, time: str = TIME_COL) -> dict[str, Column]:
+def rolling_columns(spec: HistorySpec, series: SeriesSpec = WEATHER_SERIES) -> dict[str, Column]:
     """Mean target over the up to ``short_window`` and ``long_window`` rows
     before each row, the row itself excluded. A NaN in the frame gives NaN."""
     return {
-        "rolling_7d_min_temp": _rolling_mean(target, spec.short_window, spec.min_periods, time),
-        "rolling_30d_min_temp": _rolling_mean(target, spec.long_window, spec.min_periods, time),
+        series.short_mean_name: _rolling_mean(series.target, spec.short_window, spec.min_periods, series),
+        series.long_mean_name: _rolling_mean(series.target, spec.long_window, spec.min_periods, series),
     }
 
 
-def trend_column(spec: HistorySpec, target: str = TARGET_COL, time: str = TIME_COL) -> dict[str, Column]:
+def trend_column(spec: HistorySpec, series: SeriesSpec = WEATHER_SERIES) -> dict[str, Column]:
     """Target ``lag_rows`` back minus target ``trend_lag`` back."""
-    w = series_window(time=time)
-    return {"temp_trend": F.lag(target, spec.lag_rows).over(w) - F.lag(target, spec.trend_lag).over(w)}
+    w = series_window(series)
+    return {series.trend_name: F.lag(series.target, spec.lag_rows).over(w) - F.lag(series.target, spec.trend_lag).over(w)}
 
 
-def add_history_features(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
+def add_history_features(df: DataFrame, spec: HistorySpec = HistorySpec(),
+                         series: SeriesSpec = WEATHER_SERIES) -> DataFrame:
     """Adds calendar, lag, rolling-mean and trend columns in one projection."""
     columns = {
-        **calendar_columns(TIME_COL),
-        **lag_columns(spec),
-        **rolling_columns(spec),
-        **trend_column(spec),
+        **calendar_columns(series.time),
+        **lag_columns(spec, series),
+        **rolling_columns(spec, series),
+        **trend_column(spec, series),
     }
     return df.withColumns(columns)
 
@@ -109,11 +147,11 @@ def select_model_columns(df: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ("prev_day_min_temp", "rolling_7d_min_temp", "rolling_30d_min_temp", "temp_trend")
 
 
-def drop_incomplete_history(df: DataFrame) -> DataFrame:
-    """Rows whose target history exists: the lag, both rolling means and the
-    trend are non-null (NaN counts as present). Other nulls stay."""
+def drop_incomplete_history(df: DataFrame, series: SeriesSpec = WEATHER_SERIES) -> DataFrame:
+    """Rows whose target history exists: the target's lag, both rolling means
+    and the trend are non-null (NaN counts as present). Other nulls stay."""
     cond = F.lit(True)
-    for c in HISTORY_COLUMNS:
+    for c in (series.lag_names[0], series.short_mean_name, series.long_mean_name, series.trend_name):
         cond = cond & F.col(c).isNotNull()
     return df.filter(cond)
 
@@ -121,8 +159,3 @@ def drop_incomplete_history(df: DataFrame) -> DataFrame:
 def drop_incomplete_features(df: DataFrame) -> DataFrame:
     """Rows with no null and no NaN in any feature-table column."""
     return df.na.drop(how="any", subset=[c for c in FEATURE_COLUMNS if c in df.columns])
-
-
-def history_features_only(df: DataFrame, spec: HistorySpec = HistorySpec()) -> DataFrame:
-    """Keys plus the window features, for reports that need only those."""
-    return add_history_features(df, spec).select(*SERIES_KEYS, TIME_COL, *lag_columns(spec), *rolling_columns(spec), "temp_trend")

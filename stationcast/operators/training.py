@@ -81,10 +81,26 @@ def gbt_pipeline(max_iter: int, max_depth: int, step_size: float, spec: TuningSp
     return Pipeline(stages=[*encoding.preprocessing_stages(), gbt_regressor(max_iter, max_depth, step_size, spec)])
 
 
+ROWS_PER_TRAINING_PARTITION = 10_000
+"""Tree training runs one small distributed job per tree level, so a
+partition per ~10k rows balances per-task work against per-task overhead."""
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for ``rows`` training rows, at most the default parallelism."""
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+
+
+def spread_for_training(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` redistributed into :func:`training_partitions` partitions."""
+    rows = df.count() if rows is None else rows
+    return df.repartition(training_partitions(df.sparkSession, rows))
+
+
 def fit_gbt(train: DataFrame, max_iter: int, max_depth: int, step_size: float,
             spec: TuningSpec = DEFAULT_TUNING) -> PipelineModel:
     """Fit the whole pipeline on ``train``."""
-    return gbt_pipeline(max_iter, max_depth, step_size, spec).fit(train)
+    return gbt_pipeline(max_iter, max_depth, step_size, spec).fit(spread_for_training(train))
 
 
 CV_SCHEMA = (
@@ -106,9 +122,12 @@ def cross_validate(spark: SparkSession, train: DataFrame, fold_col: str = "fold"
             fit_rows = train.filter(F.col(fold_col) != fold)
             val_rows = train.filter(F.col(fold_col) == fold)
             prep = encoding.fit_preprocessing(fit_rows)
-            fit_data = prep.transform(fit_rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-            val_data = prep.transform(val_rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-            prepared.append((fold, fit_data, val_data, fit_data.count(), val_data.count()))
+            n_fit, n_val = fit_rows.count(), val_rows.count()
+            fit_data = spread_for_training(prep.transform(fit_rows).select("features", label), n_fit)
+            val_data = spread_for_training(prep.transform(val_rows).select("features", label), n_val)
+            fit_data = fit_data.persist(StorageLevel.MEMORY_AND_DISK)
+            val_data = val_data.persist(StorageLevel.MEMORY_AND_DISK)
+            prepared.append((fold, fit_data, val_data, n_fit, n_val))
 
         def run(task):
             (fold, fit_data, val_data, n_fit, n_val), depth, step = task

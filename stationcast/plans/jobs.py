@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,16 +86,31 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_flow(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
-    """The enriched cohort of the top-N capital series; the row count of
-    every stage is logged (counted in one pass by the row audit)."""
-    log_row_audit(spark, data_dir)
-    return flows.ingest_flow(read_inputs(spark, data_dir), n)
+    """The enriched cohort of the top-N capital series.
 
+    The row count of every stage (raw, capital, top_n, enriched) is counted
+    by observations attached to the plan, so whichever action the caller
+    runs on the result also counts the stages, without another pass; the
+    counts are logged as soon as that action has finished.
+    """
+    i = read_inputs(spark, data_dir)
+    stages = {s: Observation(f"ingest_{s}_{uuid.uuid4().hex[:8]}") for s in ("raw", "capital", "top_n", "enriched")}
+
+    def counted(df: DataFrame, stage: str) -> DataFrame:
+        return df.observe(stages[stage], F.count(F.lit(1)).alias("rows"))
+
+    capitals = cohort.match_capital_stations(i.stations, i.countries)
+    in_capitals = counted(cohort.restrict_to_entities(counted(i.observations, "raw"), capitals), "capital")
+    top = cohort.top_n_entities(in_capitals.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")), n)
+    selected = counted(cohort.restrict_to_top_n(i.observations, top), "top_n")
+    enriched = cohort.enrich_country(cohort.enrich_station(selected, i.stations), i.countries)
+
+    def log_when_counted() -> None:
+        for stage, observation in stages.items():
+            LOG.info("ingest stage %-8s rows %d", stage, observation.get["rows"])
 
-def log_row_audit(spark: SparkSession, data_dir: str) -> None:
-    """Log the rows at each stage of the forecast flow and what each filter dropped."""
-    for r in row_audit(spark, data_dir).collect():
-        LOG.info("stage %-16s rows %12d dropped %s", r["stage"], r["rows"], r["dropped"])
+    threading.Thread(target=log_when_counted, name="ingest-row-counts", daemon=True).start()
+    return counted(enriched, "enriched")
 
 
 # -- cleaning ---------------------------------------------------------------

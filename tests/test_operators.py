@@ -277,3 +277,22 @@ def test_train_test_metrics_side_by_side(spark):
     )
     out = {r["metric"]: (r["train"], r["test"]) for r in scoring.train_test_metrics(df).collect()}
     assert out["mae"] == (pytest.approx(0.5), pytest.approx(1.5))
+
+
+def test_history_features_for_any_keyed_series(spark):
+    from stationcast.operators.history import SeriesSpec
+
+    # Made-up event rows: two users, a value per event, one user with a gap.
+    rows = [(1, datetime(2024, 1, d, tzinfo=UTC), float(d)) for d in (1, 2, 3, 7)] + \
+           [(2, datetime(2024, 1, d, tzinfo=UTC), 10.0 * d) for d in (1, 2)]
+    df = spark.createDataFrame(rows, "user_id BIGINT, ts TIMESTAMP, value DOUBLE")
+    spec = SeriesSpec.generic(("user_id",), "ts", "value")
+    out = history.add_history_features(df, HistorySpec(short_window=2, long_window=3), spec)
+    first = out.filter("user_id = 1").orderBy("ts")
+    _same([r["prev_value"] for r in first.collect()], [None, 1.0, 2.0, 3.0])
+    _same([r["short_mean_value"] for r in first.collect()], [None, 1.0, 1.5, 2.5])
+    _same([r["long_mean_value"] for r in first.collect()], [None, 1.0, 1.5, 2.0])
+    _same([r["trend_value"] for r in first.collect()], [None, None, 1.0, 1.0])
+    second = out.filter("user_id = 2").orderBy("ts").collect()
+    assert [r["prev_value"] for r in second] == [None, 10.0]
+    assert history.drop_incomplete_history(out, spec).count() == 2
