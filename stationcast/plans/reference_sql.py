@@ -448,3 +448,21 @@ SELECT CAST(seq AS INTEGER) AS seq, stage, CAST(rows AS BIGINT) AS rows,
        CASE WHEN stage IN ('raw', 'train', 'test') THEN NULL
             ELSE CAST(lag(rows) OVER (ORDER BY seq) - rows AS BIGINT) END AS dropped
 FROM stages"""
+
+BASELINE_TEST_METRICS_SQL = _FEATURES + """,
+scored AS (
+    SELECT 'Persistence_min' AS model, min_temp_c AS label, prev_day_min_temp AS prediction
+    FROM split WHERE split = 'test'
+    UNION ALL SELECT 'Persistence_avg', min_temp_c, prev_day_avg_temp FROM split WHERE split = 'test'
+    UNION ALL SELECT 'Rolling_7d_mean', min_temp_c, rolling_7d_min_temp FROM split WHERE split = 'test'
+)
+SELECT model, """ + _METRICS + " FROM scored GROUP BY model"
+
+YEARLY_PERSISTENCE_SQL = _FEATURES + """,
+yearly AS (
+    SELECT CAST(year(date AT TIME ZONE 'UTC') AS INTEGER) AS cutoff_year,
+           min_temp_c AS label, prev_day_min_temp AS prediction
+    FROM features
+)
+SELECT cutoff_year, 'Persistence_min' AS model, """ + _METRICS + """
+FROM yearly WHERE cutoff_year BETWEEN 2001 AND 2023 GROUP BY cutoff_year"""
