@@ -78,11 +78,16 @@ def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY,
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """Keys that have more than one distinct version of their row."""
+    """Keys that have more than one distinct version of their row.
+
+    Exact copies collapse in a hash aggregation (map-side first), then the
+    surviving versions are counted per key.
+    """
     keys = list(keys)
-    value = _value_struct(df, keys)
-    grouped = df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    return grouped.filter(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(*keys)
+    versions = df.dropDuplicates()
+    return versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("__versions")).filter(
+        F.col("__versions") > 1
+    ).select(*keys)
 
 
 def conflicting_rows(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:

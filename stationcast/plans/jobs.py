@@ -293,7 +293,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trusted row per (station, city, date); conflicting keys quarantined."""
     obs = read_inputs(spark, data_dir).observations
     files.publish(quality.conflicting_rows(obs), files.work_dir(spark, "quarantine", "conflicting_keys"))
-    return quality.apply_repeat_rule(obs)
+    return quality.apply_repeat_rule(obs, cluster_by=quality.OBSERVATION_KEY)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
