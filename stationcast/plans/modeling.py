@@ -250,6 +250,13 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.model_comparison(_predicted(spark, data_dir), PREDICTORS)
 
 
+def per_series_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned trees and the three baselines scored per station series and
+    split, in one grouped aggregation over the cohort's predictions."""
+    metrics = scoring.model_split_metrics(_predicted(spark, data_dir), PREDICTORS, keys=list(SERIES_KEYS))
+    return metrics.select(*SERIES_KEYS, "split", "model", "n", "mae", "rmse", "r2")
+
+
 def _eight_rows(metrics: DataFrame) -> DataFrame:
     order = F.create_map(*[x for i, m in enumerate(MODEL_NAMES) for x in (F.lit(m), F.lit(i))])
     return metrics.select("model", "split", "n", "mae", "rmse", "r2").orderBy(

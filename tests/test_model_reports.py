@@ -41,3 +41,16 @@ def test_results_document_flattens_per_model(spark):
 def test_backtest_persistence_rows_are_exact(spark, small_dir):
     out = modeling.yearly_cutoff_backtest(spark, small_dir).filter(F.col("model") == "Persistence_min")
     assert_same_rows(spark_rows(out), duck_rows(duck(small_dir), reference_sql.YEARLY_PERSISTENCE_SQL))
+
+
+def test_per_series_metrics_pool_back_to_the_overall_counts(spark, small_dir):
+    split = flows.split_features(jobs.feature_flow(spark, small_dir)).withColumn("prediction", F.col("prev_day_min_temp"))
+    per_series = scoring.model_split_metrics(split, modeling.PREDICTORS, keys=["station_id", "city_name"])
+    totals = {(r["model"], r["split"]): r["n"] for r in
+              per_series.groupBy("model", "split").agg(F.sum("n").alias("n")).collect()}
+    overall = {(r["model"], r["split"]): r["n"] for r in modeling._metrics_by_model_split(split).collect()}
+    assert totals == overall
+    gbt = per_series.filter("model = 'GBT'").select("station_id", "city_name", "split", "mae").collect()
+    persistence = {(r["station_id"], r["city_name"], r["split"]): r["mae"]
+                   for r in per_series.filter("model = 'Persistence_min'").collect()}
+    assert all(persistence[(r[0], r[1], r[2])] == r["mae"] for r in gbt)
