@@ -40,14 +40,23 @@ MANIFEST = T.StructType(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and job outputs."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no checkpoint folder: start the session with spark.checkpoint.dir set to storage "
-            "that all executors share"
-        )
-    return folder.rstrip("/")
+    """The shared folder named by the session for checkpoints and job outputs.
+
+    That is ``spark.checkpoint.dir`` when the session was started with it;
+    otherwise the folder passed to ``setCheckpointDir``. (Spark itself
+    checkpoints into a fresh subfolder per application; this library's
+    outputs live beside those, so a restarted application finds them.)
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError(
+        "no checkpoint folder: start the session with spark.checkpoint.dir set to storage "
+        "that all executors share"
+    )
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

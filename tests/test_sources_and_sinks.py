@@ -88,3 +88,41 @@ def test_latest_version_wins(spark):
     files.publish(st.withColumn("city_name", F.lit("B")), folder)
     assert [r["city_name"] for r in files.read_latest(spark, folder, schemas.STATIONS).collect()] == ["B"]
     assert files.read_latest(spark, _folder() + "/none", schemas.STATIONS) is None
+
+
+RESTART_SCRIPT = """
+import sys
+from pyspark.sql import SparkSession
+from stationcast import schemas
+from stationcast.sources import files
+
+root, marker = sys.argv[1], sys.argv[2]
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", root).getOrCreate())
+
+def build():
+    open(marker, "a").write("built\\n")
+    return spark.createDataFrame([("S1", "A", None, None, "AAA", 1.0, 2.0)], schemas.STATIONS)
+
+folder = files.work_dir(spark, "checkpoints", "stations")
+print(files.stage_checkpoint(spark, folder, build, schemas.STATIONS).count())
+"""
+
+
+def test_a_restarted_application_reuses_the_committed_checkpoint():
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = _folder()
+    marker = f"{root}/builds.txt"
+    script = f"{root}/restart.py"
+    Path(script).write_text(RESTART_SCRIPT)
+    env = {**os.environ, "PYTHONPATH": str(Path(__file__).resolve().parent.parent)}
+    for _ in range(2):
+        out = subprocess.run([sys.executable, script, root, marker], env=env, capture_output=True, text=True,
+                             timeout=300)
+        assert out.returncode == 0, out.stderr[-2000:]
+        assert out.stdout.strip().splitlines()[-1] == "1"
+    assert Path(marker).read_text() == "built\n"
