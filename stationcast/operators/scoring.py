@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.columns import regression_metric_columns
+from stationcast.functions.columns import regression_metric_columns, utc_day
 from stationcast.schemas import SERIES_KEYS, TARGET_COL, TIME_COL
 
 BASELINES = {
@@ -96,3 +96,24 @@ def model_comparison(split_df: DataFrame, predictors: Mapping[str, str], split:
     order = {name: i for i, name in enumerate(predictors)}
     rank = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
     return metrics.select("model", "n", "mae", "rmse", "r2").orderBy(rank[F.col("model")])
+
+
+def seasonal_naive_baseline(split_df: DataFrame, history_rows: DataFrame, target: str = TARGET_COL) -> DataFrame:
+    """Tomorrow's minimum equals the series' minimum on the same UTC calendar
+    day one year earlier (February 29 looks back to February 28).
+
+    ``history_rows`` are the series' trusted observations (after the repeat
+    rule), not only the complete feature rows, so a year-ago day counts
+    whenever it was observed. Several readings on that day are averaged; NaN
+    readings are left out; the prediction is null when the day has none.
+    The year-ago table holds one row per series and day, so the join on
+    (series, day) is an equi-join without duplicates on either side.
+    """
+    keys = list(SERIES_KEYS)
+    observed = history_rows.filter(F.col(target).isNotNull() & ~F.isnan(target))
+    year_ago = observed.groupBy(*keys, utc_day(TIME_COL).alias("__day")).agg(F.avg(target).alias("prediction"))
+    rows = split_df.select(
+        *KEY_COLUMNS, "split", F.col(target).alias("label"),
+        F.add_months(utc_day(TIME_COL), -12).alias("__day"),
+    )
+    return rows.join(year_ago, [*keys, "__day"], "left").select(*KEY_COLUMNS, "split", "label", "prediction")

@@ -255,6 +255,14 @@ def baseline_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.rolling_mean_baseline(temporal_split(spark, data_dir))
 
 
+def seasonal_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same calendar day one year earlier as the forecast, train and test rows."""
+    clean = _clean_cohort(spark, data_dir)
+    trusted = quality.apply_repeat_rule(clean, cluster_by=SERIES_KEYS)
+    split = flows.split_features(flows.feature_flow(clean))
+    return scoring.seasonal_naive_baseline(split, trusted)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the persistence forecast over the test rows."""
     test = baseline_persistence(spark, data_dir).filter(F.col("split") == "test")

@@ -466,3 +466,16 @@ yearly AS (
 )
 SELECT cutoff_year, 'Persistence_min' AS model, """ + _METRICS + """
 FROM yearly WHERE cutoff_year BETWEEN 2001 AND 2023 GROUP BY cutoff_year"""
+
+SEASONAL_NAIVE_BASELINE_SQL = _FEATURES + """,
+year_ago AS (
+    -- NaN readings are left out inside the aggregate: DuckDB mis-pushes an isnan filter below the window
+    SELECT station_id, city_name, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day,
+           avg(min_temp_c) FILTER (WHERE NOT isnan(min_temp_c)) AS prediction
+    FROM trusted
+    GROUP BY station_id, city_name, CAST(date AT TIME ZONE 'UTC' AS DATE)
+)
+SELECT s.station_id, s.city_name, s.date, s.split, s.min_temp_c AS label, y.prediction
+FROM split s LEFT JOIN year_ago y
+  ON y.station_id = s.station_id AND y.city_name = s.city_name
+ AND y.day = CAST(CAST(s.date AT TIME ZONE 'UTC' AS DATE) - INTERVAL 1 YEAR AS DATE)"""

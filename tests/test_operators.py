@@ -296,3 +296,19 @@ def test_history_features_for_any_keyed_series(spark):
     second = out.filter("user_id = 2").orderBy("ts").collect()
     assert [r["prev_value"] for r in second] == [None, 10.0]
     assert history.drop_incomplete_history(out, spec).count() == 2
+
+
+def test_seasonal_naive_looks_back_one_calendar_year(spark):
+    history_rows = observations(spark, [
+        {"date": datetime(2019, 2, 28, tzinfo=UTC), "min_temp_c": 5.0},
+        {"date": datetime(2019, 3, 1, tzinfo=UTC), "min_temp_c": 1.0},
+        {"date": datetime(2019, 3, 1, 6, tzinfo=UTC), "min_temp_c": 3.0},
+        {"date": datetime(2019, 3, 2, tzinfo=UTC), "min_temp_c": float("nan")},
+        {"date": datetime(2020, 2, 29, tzinfo=UTC), "min_temp_c": 7.0},
+        {"date": datetime(2020, 3, 1, tzinfo=UTC), "min_temp_c": 8.0},
+        {"date": datetime(2020, 3, 2, tzinfo=UTC), "min_temp_c": 6.0},
+        {"date": datetime(2021, 2, 28, tzinfo=UTC), "min_temp_c": 9.0},
+    ])
+    split = history_rows.filter(F.year("date") >= 2020).withColumn("split", F.lit("test"))
+    out = scoring.seasonal_naive_baseline(split, history_rows).orderBy("date").collect()
+    assert [r["prediction"] for r in out] == [5.0, 2.0, None, None]

@@ -41,6 +41,7 @@ CHECKED = {
     "baseline_persistence": reference_sql.BASELINE_PERSISTENCE_SQL,
     "baseline_covariate": reference_sql.BASELINE_COVARIATE_SQL,
     "baseline_rolling_mean": reference_sql.BASELINE_ROLLING_MEAN_SQL,
+    "seasonal_naive_baseline": reference_sql.SEASONAL_NAIVE_BASELINE_SQL,
     "regression_metrics": reference_sql.REGRESSION_METRICS_SQL,
     "persistence_holdout_report": reference_sql.PERSISTENCE_HOLDOUT_REPORT_SQL,
     "train_test_metrics": reference_sql.TRAIN_TEST_METRICS_SQL,
