@@ -395,7 +395,8 @@ def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.stage_checkpoint(spark, folder, lambda: feature_flow(spark, data_dir), FEATURES)
 
 
-def checkpoint_name(data_dir: str) -> str:
-    """A folder name that ties a feature checkpoint to its input folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def checkpoint_name(data_dir: str, config: flows.ForecastConfig = WEATHER) -> str:
+    """A folder name that ties a feature checkpoint to its input folder and
+    the settings the features were built with."""
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{config!r}".encode()).hexdigest()[:12]
     return f"features-{digest}"
