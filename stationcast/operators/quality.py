@@ -77,6 +77,20 @@ def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY,
     return kept.select(*[F.col(c) if c in keys else F.col(f"__lo.{c}").alias(c) for c in df.columns])
 
 
+def classify_versions(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """Every distinct row of ``df`` with ``copies`` (how often it occurs) and
+    ``status``: 'trusted' when it is its key's only version, 'conflict' when
+    the key has several (the repeat rule drops those).
+
+    Exact copies collapse in a hash aggregation before the shuffle; the
+    versions of a key are then counted by a window on the key.
+    """
+    keys = list(keys)
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return versions.withColumn("status", F.when(per_key == 1, "trusted").otherwise("conflict"))
+
+
 def conflicting_keys(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
     """Keys that have more than one distinct version of their row.
 

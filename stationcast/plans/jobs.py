@@ -21,7 +21,7 @@ from stationcast.functions.columns import calendar_columns
 from stationcast.operators import cohort, history, holdout, quality, scoring, sketches
 from stationcast.plans import flows
 from stationcast.plans.flows import WEATHER
-from stationcast.schemas import ENRICHED, FEATURES, SERIES_KEYS, TIME_COL
+from stationcast.schemas import ENRICHED, FEATURES, OBSERVATIONS, SERIES_KEYS, TIME_COL
 from stationcast.sources import files
 from stationcast.sources.tables import read_inputs, read_observations, table_path
 
@@ -289,19 +289,35 @@ def per_series_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 # -- data quality reports -------------------------------------------------------
 
 
-def series_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated observation keys, exact repeats told from conflicts. The rows
-    of conflicting keys are written to a quarantine table."""
+def classified_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct observation row with its copy count and status
+    ('trusted' or 'conflict'), written in one pass as a committed table
+    partitioned by status (the 'conflict' partition is the quarantine) and
+    read back from files."""
     obs = read_inputs(spark, data_dir).observations
-    files.publish(quality.conflicting_rows(obs), files.work_dir(spark, "quarantine", "conflicting_keys"))
-    return quality.key_validation(obs)
+    folder = files.work_dir(spark, "classified", checkpoint_name(data_dir))
+    classified = quality.classify_versions(obs)
+    version = files.commit_version(
+        spark, folder, lambda path: classified.write.partitionBy("status").parquet(path), "parquet-by-status"
+    )
+    return spark.read.parquet(files.version_path(folder, version))
+
+
+def series_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated observation keys, exact repeats told from conflicts. The
+    versions of conflicting keys are quarantined in the classified table."""
+    stored = classified_observations(spark, data_dir)
+    per_key = stored.groupBy(*quality.OBSERVATION_KEY).agg(
+        F.sum("copies").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions")
+    )
+    return per_key.filter(F.col("copies") > 1).withColumn("conflict", F.col("versions") > 1)
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trusted row per (station, city, date); conflicting keys quarantined."""
-    obs = read_inputs(spark, data_dir).observations
-    files.publish(quality.conflicting_rows(obs), files.work_dir(spark, "quarantine", "conflicting_keys"))
-    return quality.apply_repeat_rule(obs, cluster_by=quality.OBSERVATION_KEY)
+    """One trusted row per (station, city, date), read from the classified
+    table written in one pass (conflicting versions stay quarantined there)."""
+    stored = classified_observations(spark, data_dir)
+    return stored.where(F.col("status") == "trusted").select(*[f.name for f in OBSERVATIONS.fields])
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
