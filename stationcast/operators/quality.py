@@ -151,6 +151,8 @@ def dimension_conflicts(stations: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 TEMPERATURES = ("min_temp_c", "avg_temp_c", "max_temp_c")
+RANGE_REASONS = ("nan", "out_of_range", "min_above_max")
+"""Why a row's temperatures are impossible, in report order."""
 PLAUSIBLE_RANGE_C = (-90.0, 60.0)
 """Air temperatures outside this range (°C) are impossible, e.g. the code -99.9."""
 

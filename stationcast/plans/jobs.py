@@ -327,10 +327,23 @@ def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible temperature values counted by reason; flagged rows quarantined."""
+    """Impossible temperature values counted by reason.
+
+    The flagged rows, with their reasons, are written to a quarantine table
+    in one pass over the observations; the counts are then taken from that
+    (much smaller) table, so the observations are scanned once.
+    """
     obs = read_inputs(spark, data_dir).observations
-    files.publish(quality.flagged_rows(obs), files.work_dir(spark, "quarantine", "impossible_measures"))
-    return quality.measure_range_check(obs)
+    folder = files.work_dir(spark, "quarantine", "impossible_measures-" + checkpoint_name(data_dir))
+    files.publish(quality.flagged_rows(obs), folder)
+    flagged = files.read_latest(spark, folder, quality.flagged_rows(obs).schema)
+    reasons = flagged.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    every = spark.createDataFrame([(r,) for r in quality.RANGE_REASONS], "reason STRING")
+    return every.join(reasons, "reason", "left").select(
+        "reason", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows")
+    )
 
 
 def series_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
