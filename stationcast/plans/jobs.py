@@ -17,13 +17,14 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+import stationcast
 from stationcast.functions.columns import calendar_columns
 from stationcast.operators import cohort, history, holdout, quality, scoring, sketches
 from stationcast.plans import flows
 from stationcast.plans.flows import WEATHER
 from stationcast.schemas import ENRICHED, FEATURES, OBSERVATIONS, SERIES_KEYS, TIME_COL
 from stationcast.sources import files
-from stationcast.sources.tables import read_inputs, read_observations, table_path
+from stationcast.sources.tables import inputs_signature, read_inputs, read_observations, table_path
 
 KEYS = list(SERIES_KEYS)
 LOG = logging.getLogger("stationcast")
@@ -141,7 +142,7 @@ def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the cleaned cohort read back from the saved table, so later
     stages start from files.
     """
-    folder = files.work_dir(spark, "cohorts", checkpoint_name(data_dir))
+    folder = files.work_dir(spark, "cohorts", checkpoint_name(spark, data_dir))
     cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
     files.publish(cleaned, folder)
     saved = files.read_latest(spark, folder, ENRICHED)
@@ -295,7 +296,7 @@ def classified_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by status (the 'conflict' partition is the quarantine) and
     read back from files."""
     obs = read_inputs(spark, data_dir).observations
-    folder = files.work_dir(spark, "classified", checkpoint_name(data_dir))
+    folder = files.work_dir(spark, "classified", checkpoint_name(spark, data_dir))
     classified = quality.classify_versions(obs)
     version = files.commit_version(
         spark, folder, lambda path: classified.write.partitionBy("status").parquet(path), "parquet-by-status"
@@ -334,7 +335,7 @@ def measure_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     (much smaller) table, so the observations are scanned once.
     """
     obs = read_inputs(spark, data_dir).observations
-    folder = files.work_dir(spark, "quarantine", "impossible_measures-" + checkpoint_name(data_dir))
+    folder = files.work_dir(spark, "quarantine", "impossible_measures-" + checkpoint_name(spark, data_dir))
     files.publish(quality.flagged_rows(obs), folder)
     flagged = files.read_latest(spark, folder, quality.flagged_rows(obs).schema)
     reasons = flagged.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
@@ -420,12 +421,13 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table saved once and read back from files on every rerun."""
-    folder = files.work_dir(spark, "checkpoints", checkpoint_name(data_dir))
+    folder = files.work_dir(spark, "checkpoints", checkpoint_name(spark, data_dir))
     return files.stage_checkpoint(spark, folder, lambda: feature_flow(spark, data_dir), FEATURES)
 
 
-def checkpoint_name(data_dir: str, config: flows.ForecastConfig = WEATHER) -> str:
-    """A folder name that ties a feature checkpoint to its input folder and
-    the settings the features were built with."""
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{config!r}".encode()).hexdigest()[:12]
-    return f"features-{digest}"
+def checkpoint_name(spark: SparkSession, data_dir: str, config: flows.ForecastConfig = WEATHER) -> str:
+    """A folder name that ties a stored artifact to its input files (their
+    listing signature), the settings and the library version, so a new data
+    snapshot or a new release never reuses what was computed before."""
+    key = f"{data_dir.rstrip('/')}|{inputs_signature(spark, data_dir)}|{config!r}|{stationcast.__version__}"
+    return "features-" + hashlib.sha1(key.encode()).hexdigest()[:12]

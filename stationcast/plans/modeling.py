@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import stationcast
 from stationcast.functions.columns import regression_metric_columns, utc_day, utc_year_start
 from stationcast.operators import encoding, holdout, quality, scoring, training
 from stationcast.operators.training import DEFAULT_TUNING, TuningSpec
@@ -117,14 +118,14 @@ def tune_on(spark: SparkSession, train: DataFrame, config: ForecastConfig = WEAT
     """The tuned model of ``train``, stored under a name derived from the
     rows' content and the settings: the same rows reuse the same run, from
     whichever files they were read."""
-    folder = files.work_dir(spark, "tuning", _digest(content_fingerprint(train), config, spec))
+    folder = files.work_dir(spark, "tuning", _digest(content_fingerprint(train), config, spec, stationcast.__version__))
     return tune(spark, train, folder, spec)
 
 
 def fixed_model(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
                 spec: TuningSpec = DEFAULT_TUNING) -> PipelineModel:
     """The boosted trees with the fixed settings, fitted on the train rows."""
-    folder = files.work_dir(spark, "models", _digest(data_dir.rstrip("/"), config, spec, FIXED_PARAMS))
+    folder = files.work_dir(spark, "models", _digest(jobs.checkpoint_name(spark, data_dir, config), spec, FIXED_PARAMS))
     with _LOCK:
         found = files.latest_version(spark, folder)
         if found is None:
@@ -142,7 +143,7 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _preprocessing(spark: SparkSession, data_dir: str):
-    folder = files.work_dir(spark, "encoders", _digest(data_dir.rstrip("/"), WEATHER))
+    folder = files.work_dir(spark, "encoders", jobs.checkpoint_name(spark, data_dir))
     with _LOCK:
         found = files.latest_version(spark, folder)
         if found is None:
@@ -314,7 +315,7 @@ def sink_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's results document, written as JSON and read back."""
     run = tuned_run(spark, data_dir)
     metrics = _metrics_by_model_split(run.model.transform(_split(spark, data_dir)))
-    return write_results(spark, run, metrics, files.work_dir(spark, "results", _digest(data_dir.rstrip("/"))))
+    return write_results(spark, run, metrics, files.work_dir(spark, "results", jobs.checkpoint_name(spark, data_dir)))
 
 
 def results_by_model(document: DataFrame) -> DataFrame:
@@ -333,7 +334,7 @@ def results_by_model(document: DataFrame) -> DataFrame:
 def scan_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results document of the run, read back with its declared schema
     and flattened to one row per model."""
-    folder = files.work_dir(spark, "results", _digest(data_dir.rstrip("/")))
+    folder = files.work_dir(spark, "results", jobs.checkpoint_name(spark, data_dir))
     document = files.read_latest(spark, folder, RESULTS)
     if document is None:
         document = sink_results_json(spark, data_dir)
@@ -344,7 +345,7 @@ def forecast_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run: quality reports, row audit, saved features, tuned trees,
     baselines, results document; returns the eight metric rows."""
     inputs = read_inputs(spark, data_dir)
-    reports = files.work_dir(spark, "reports", _digest(data_dir.rstrip("/")))
+    reports = files.work_dir(spark, "reports", jobs.checkpoint_name(spark, data_dir))
     files.publish(quality.key_validation(inputs.observations), f"{reports}/repeated_keys")
     files.publish(quality.dimension_conflicts(inputs.stations, inputs.countries), f"{reports}/dimension_conflicts")
     files.publish(jobs.row_audit(spark, data_dir), f"{reports}/row_audit")
@@ -356,7 +357,7 @@ def resume_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart from the saved feature table: split, tune, score and write the
     results without reading the raw tables again."""
     features = saved_features(spark, data_dir)
-    return _score_and_report(spark, data_dir, features, files.work_dir(spark, "results", "resumed-" + _digest(data_dir)))
+    return _score_and_report(spark, data_dir, features, files.work_dir(spark, "results", "resumed-" + jobs.checkpoint_name(spark, data_dir)))
 
 
 def notebook_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationcast import schemas
@@ -108,3 +109,27 @@ def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
         stations=read_stations(spark, table_path(data_dir, "cities")),
         countries=read_countries(spark, table_path(data_dir, "countries")),
     )
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A cheap fingerprint of the files under ``paths``: their number and an
+    exact sum of a hash of each file's path, size and modification time.
+
+    Only the file listing is read (the binary-file source with the content
+    column pruned), so it costs one listing, not a scan; it changes whenever
+    a file is added, removed or rewritten.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        .select("path", "modificationTime", "length")
+    )
+    row = listing.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def inputs_signature(spark: SparkSession, data_dir: str) -> str:
+    """:func:`input_signature` of the three input tables of ``data_dir``."""
+    return input_signature(spark, [table_path(data_dir, t) for t in ("daily_weather", "cities", "countries")])
