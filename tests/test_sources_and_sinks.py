@@ -126,3 +126,25 @@ def test_a_restarted_application_reuses_the_committed_checkpoint():
         assert out.returncode == 0, out.stderr[-2000:]
         assert out.stdout.strip().splitlines()[-1] == "1"
     assert Path(marker).read_text() == "built\n"
+
+
+def test_input_signature_changes_when_files_change(spark):
+    from stationcast.sources.tables import input_signature
+
+    path = _folder() + "/t"
+    st = stations(spark, [("S1", "A", "AAA", 1.0, 1.0)])
+    st.write.parquet(path)
+    first = input_signature(spark, [path])
+    assert input_signature(spark, [path]) == first
+    st.write.mode("append").parquet(path)
+    assert input_signature(spark, [path]) != first
+
+
+def test_outputs_live_under_the_configured_checkpoint_folder(spark):
+    root = files.checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
+    else:
+        assert spark.sparkContext.getCheckpointDir().startswith(root)
+    assert files.work_dir(spark, "a", "b") == f"{root}/stationcast/a/b"
