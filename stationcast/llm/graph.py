@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain needs a logarithmic number of rounds too. Self-links and nulls are ignored
     except that a self-linked node is returned as its own root.
     """
-    links = links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
+    links = checkpointed(links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b"))
     left = checkpointed(links.where("a <> b").distinct())
     hops = []
     while not left.isEmpty():
