@@ -73,21 +73,18 @@ def balanced_shards(docs: DataFrame, key: str, size: str, shards: int) -> DataFr
     ranges of keys with nearly equal sums of ``size``; slots count from 0 without gaps. With
     fewer rows than shards some shards stay empty. The columns shard and slot are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    kept = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")])
     splitters = find_splitters(docs, key, size, shards)
-    placed = docs.select(*kept, shard_of(F.col(key), splitters).alias("shard"))
-    moved = checkpointed(
-        placed.repartitionByRange(key).sortWithinPartitions(key)
-        .withColumn("_at", F.monotonically_increasing_id())
-    )
-    part = F.shiftright("_at", 33)
-    runs = moved.groupBy("shard", part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("n"))
-    before = "coalesce(sum(n) OVER (PARTITION BY shard ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    runs = runs.select("shard", "_part", "_first", F.expr(before).alias("_before"))
-    return (
-        moved.withColumn("_part", part).join(F.broadcast(runs), ["shard", "_part"])
-        .select(*kept, "shard", (F.col("_before") + F.col("_at") - F.col("_first")).alias("slot"))
-    )
+    placed = docs.select(kept.alias("row"), F.col(key).alias("key"), shard_of(F.col(key), splitters).alias("shard"))
+    ordered = placed.repartitionByRange("key").sortWithinPartitions("key")
+    moved = checkpointed(ordered.withColumn("at", F.monotonically_increasing_id()).drop("key"))
+    # The upper bits of such an id number the partition: one row for each and shard is few enough to broadcast.
+    moved = moved.withColumn("part", F.shiftright("at", 33))
+    runs = moved.groupBy("shard", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = "coalesce(sum(n) OVER (PARTITION BY shard ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+    runs = runs.select("shard", "part", "first", F.expr(before).alias("before"))
+    slot = (F.col("before") + F.col("at") - F.col("first")).alias("slot")
+    return moved.join(F.broadcast(runs), ["shard", "part"]).select("row.*", "shard", slot)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,8 +164,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
         )
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, predicted("text").alias("_found")).select(*kept, "_found.*")
+    kept = F.struct(*[c for c in docs.columns if c not in ("lang_pred", "score")])
+    return docs.select(kept.alias("row"), predicted("text").alias("found")).select("row.*", "found.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

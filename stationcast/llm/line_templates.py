@@ -65,13 +65,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     the caller to keep or drop it. A column named n_dropped is replaced.
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
-    found = checkpointed(repeated_lines(docs)).withColumnsRenamed({"doc_id": "_doc", "lines": "_lines"})
-    joined = docs.select(*kept).join(found, F.col("doc_id") == F.col("_doc"), "left")
-    rest = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return joined.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in kept],
-        F.greatest(F.coalesce(F.size("_lines"), F.lit(0)), F.lit(0)).alias("n_dropped"),
+    rows = docs.select("doc_id", F.struct(*kept).alias("row")).join(checkpointed(repeated_lines(docs)), "doc_id", "left")
+    rest = F.filter(F.split("row.text", "\n"), lambda _, at: ~F.array_contains("lines", at))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
+    return rows.select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept],
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_dropped"),
     )
 
 

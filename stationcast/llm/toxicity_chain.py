@@ -114,11 +114,10 @@ class ToxicityChain:
         def chained(texts: pa.Array) -> pa.Array:
             return pa.array([chain.value.probabilities(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
-        kept = [c for c in docs.columns if c not in (*names, "rejected")]
-        found = docs.select(*kept, chained("text").alias("_p"))
-        return found.select(
-            *kept, *[F.col("_p")[k].alias(name) for k, name in enumerate(names)],
-            (F.col("_p")[len(names) - 1] >= self.threshold).alias("rejected"),
+        kept = F.struct(*[c for c in docs.columns if c not in (*names, "rejected")])
+        return docs.select(kept.alias("row"), chained("text").alias("p")).select(
+            "row.*", *[F.col("p")[k].alias(name) for k, name in enumerate(names)],
+            (F.col("p")[len(names) - 1] >= self.threshold).alias("rejected"),
         )
 
 
