@@ -17,9 +17,10 @@ vectors back into long tables (one row per row and slot) with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,33 +30,47 @@ from stationcast.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SERIES_K
 KEY_COLUMNS = (*SERIES_KEYS, TIME_COL)
 
 
-def preprocessing_stages(categorical: Sequence[str] = CATEGORICAL_FEATURES,
-                         numeric: Sequence[str] = NUMERIC_FEATURES) -> list:
-    """Indexer, encoder, assemblers and scaler producing a ``features`` vector."""
-    cats, nums = list(categorical), list(numeric)
-    indexer = StringIndexer(
-        inputCols=cats,
-        outputCols=[f"{c}_index" for c in cats],
-        handleInvalid="keep",
-        stringOrderType="frequencyDesc",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_index" for c in cats],
-        outputCols=[f"{c}_ohe" for c in cats],
-        dropLast=True,
-        handleInvalid="error",
-    )
-    numeric_vector = VectorAssembler(inputCols=nums, outputCol="num_features", handleInvalid="error")
-    scaler = StandardScaler(inputCol="num_features", outputCol="scaled_num_features", withMean=False, withStd=True)
-    assembled = VectorAssembler(
-        inputCols=["scaled_num_features", *[f"{c}_ohe" for c in cats]], outputCol="features"
-    )
-    return [indexer, encoder, numeric_vector, scaler, assembled]
+@dataclass(frozen=True)
+class SlotLayout:
+    """Slots of the model input in order: one per numeric feature, scaled, then a block
+    per categorical feature with one slot per training label."""
+
+    numeric: tuple[str, ...] = tuple(NUMERIC_FEATURES)
+    categorical: tuple[str, ...] = tuple(CATEGORICAL_FEATURES)
+
+    def position(self, column: str) -> str:
+        """Name of the column with a label's slot within its block."""
+        return f"{column}_position"
+
+    def stages(self) -> list:
+        """Stages that lay a row out as the vector ``features``: numbers first, then blocks."""
+        positions = [self.position(c) for c in self.categorical]
+        blocks = [f"{c}_block" for c in self.categorical]
+        return [
+            VectorAssembler(inputCols=list(self.numeric), outputCol="measures"),
+            StandardScaler(inputCol="measures", outputCol="scaled_measures"),
+            StringIndexer(inputCols=list(self.categorical), outputCols=positions, handleInvalid="keep"),
+            OneHotEncoder(inputCols=positions, outputCols=blocks),
+            VectorAssembler(inputCols=["scaled_measures", *blocks], outputCol="features"),
+        ]
+
+    def block_sizes(self, model: PipelineModel) -> dict[str, int]:
+        """Number of slots of each categorical feature in a fitted model."""
+        indexer = next(stage for stage in model.stages if isinstance(stage, StringIndexerModel))
+        return dict(zip(self.categorical, map(len, indexer.labelsArray)))
+
+    def names(self, model: PipelineModel) -> list[tuple[str, str]]:
+        """(source column, kind) of every slot of the model input, in slot order."""
+        blocks = [(c, "categorical") for c, size in self.block_sizes(model).items() for _ in range(size)]
+        return [*((c, "numeric") for c in self.numeric), *blocks]
+
+
+LAYOUT = SlotLayout()
 
 
 def fit_preprocessing(train: DataFrame) -> PipelineModel:
     """Fit the encoding and scaling stages on training rows."""
-    return Pipeline(stages=preprocessing_stages()).fit(train)
+    return Pipeline(stages=LAYOUT.stages()).fit(train)
 
 
 def category_index(train: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -74,28 +89,15 @@ def category_index(train: DataFrame, categorical: Sequence[str] = CATEGORICAL_FE
     )
 
 
-def _indexer(model: PipelineModel):
-    return model.stages[0]
-
-
-def one_hot_positions(rows: DataFrame, model: PipelineModel,
-                      categorical: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def one_hot_positions(rows: DataFrame, model: PipelineModel, layout: SlotLayout = LAYOUT) -> DataFrame:
     """Position of the single 1 in each categorical block, or null when the
     label is null or unseen in training (all slots 0)."""
-    indexer = _indexer(model)
-    sizes = [len(labels) for labels in indexer.labelsArray]
-    indexed = indexer.transform(rows)
-    slots = {
-        "city_name": "city_slot",
-        "season": "season_slot",
-        "region": "region_slot",
-        "continent": "continent_slot",
-    }
-    out = []
-    for c, k in zip(categorical, sizes):
-        idx = F.col(f"{c}_index")
-        out.append(F.when(idx < k, idx.cast("int")).alias(slots.get(c, f"{c}_slot")))
-    return indexed.select(*KEY_COLUMNS, "split", *out)
+    sizes = layout.block_sizes(model)
+    positions = [
+        F.when(F.col(layout.position(c)) < size, F.col(layout.position(c)).cast("int")).alias(f"{c.removesuffix('_name')}_slot")
+        for c, size in sizes.items()
+    ]
+    return model.transform(rows).select(*KEY_COLUMNS, "split", *positions)
 
 
 def numeric_layout(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -112,7 +114,7 @@ def numeric_layout(rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -
 def scaled_numeric(rows: DataFrame, model: PipelineModel, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """One row per input row and numeric feature: the value divided by the
     training sample standard deviation (0 for a constant column)."""
-    scaled = model.transform(rows).select(*KEY_COLUMNS, vector_to_array("scaled_num_features").alias("v"))
+    scaled = model.transform(rows).select(*KEY_COLUMNS, vector_to_array("scaled_measures").alias("v"))
     names = F.array(*[F.lit(c) for c in numeric])
     return scaled.select(*KEY_COLUMNS, F.posexplode("v").alias("slot", "scaled")).select(
         *KEY_COLUMNS, names[F.col("slot")].alias("feature"), (F.col("scaled") + F.lit(0.0)).alias("scaled")
@@ -127,12 +129,3 @@ def feature_slots(rows: DataFrame, model: PipelineModel) -> DataFrame:
         .where(F.col("value") != 0)
         .select(*KEY_COLUMNS, F.col("slot").cast("int"), "value")
     )
-
-
-def slot_names(model: PipelineModel, numeric: Sequence[str] = NUMERIC_FEATURES,
-               categorical: Sequence[str] = CATEGORICAL_FEATURES) -> list[tuple[str, str]]:
-    """(source column, kind) of every slot of the model input, in slot order."""
-    names = [(c, "numeric") for c in numeric]
-    for c, labels in zip(categorical, _indexer(model).labelsArray):
-        names.extend((c, "categorical") for _ in labels)
-    return names

@@ -53,55 +53,27 @@ def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY,
     Exact repeats (equal in every column, NaN equal to NaN and null to null)
     count once; a key that still has more than one version is dropped.
 
-    Without ``cluster_by`` this is one aggregation: all versions of a key are
-    identical exactly when the least and the greatest version are equal, and
-    the partial aggregation before the shuffle reduces every key to those two
-    rows per map task, however many copies or versions it has.
-
-    With ``cluster_by`` (a prefix of ``keys``, such as the series key) the
-    result is hash-partitioned by it for a following window: exact copies are
-    collapsed by a hash aggregation (map-side first, so a burst of copies
-    never reaches one task whole), the survivors are partitioned once by
-    ``cluster_by``, and keys with more than one version are dropped by a
-    window count that shares that partitioning and sort order with the
-    caller's windows.
+    All versions of a key are identical exactly when the least and the greatest
+    version are equal, and the partial aggregation before the shuffle reduces
+    every key to those two rows per map task, however many copies or versions
+    it has. With ``cluster_by`` (such as the series key) the surviving rows,
+    one per key at most, are then hash-partitioned by it for a following window.
     """
     keys = list(keys)
-    if cluster_by is not None:
-        versions = df.dropDuplicates().repartition(*cluster_by)
-        count = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        return versions.withColumn("__versions", count).filter(F.col("__versions") == 1).drop("__versions")
-    value = _value_struct(df, keys)
-    grouped = df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    kept = grouped.filter(F.col("__lo").eqNullSafe(F.col("__hi")))
-    return kept.select(*[F.col(c) if c in keys else F.col(f"__lo.{c}").alias(c) for c in df.columns])
-
+    kept = _version_range(df, keys).filter(F.col("__lo").eqNullSafe(F.col("__hi")))
+    rows = kept.select(*[F.col(c) if c in keys else F.col(f"__lo.{c}").alias(c) for c in df.columns])
+    return rows if cluster_by is None else rows.repartition(*cluster_by)
 
-def classify_versions(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """Every distinct row of ``df`` with ``copies`` (how often it occurs) and
-    ``status``: 'trusted' when it is its key's only version, 'conflict' when
-    the key has several (the repeat rule drops those).
 
-    Exact copies collapse in a hash aggregation before the shuffle; the
-    versions of a key are then counted by a window on the key.
-    """
-    keys = list(keys)
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("long").alias("copies"))
-    per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return versions.withColumn("status", F.when(per_key == 1, "trusted").otherwise("conflict"))
+def _version_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value = _value_struct(df, keys)
+    return df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """Keys that have more than one distinct version of their row.
-
-    Exact copies collapse in a hash aggregation (map-side first), then the
-    surviving versions are counted per key.
-    """
+    """Keys that have more than one distinct version of their row."""
     keys = list(keys)
-    versions = df.dropDuplicates()
-    return versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("__versions")).filter(
-        F.col("__versions") > 1
-    ).select(*keys)
+    return _version_range(df, keys).filter(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(*keys)
 
 
 def conflicting_rows(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:

@@ -16,8 +16,9 @@ QUANTILE_PROBABILITIES = (0.05, 0.5, 0.95)
 QUANTILE_ACCURACY = 10_000
 """Relative rank error of the quantile sketch is 1 / accuracy (0.01 %)."""
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of the distinct-count sketch (1 %)."""
+DISTINCT_LOG_BUCKETS = 14
+"""Binary logarithm of the distinct-count sketch's buckets: small counts are exact,
+large ones have a relative standard deviation below 1 %."""
 
 
 def series_quantiles(observations: DataFrame, target: str = TARGET_COL) -> DataFrame:
@@ -37,6 +38,5 @@ def series_quantiles(observations: DataFrame, target: str = TARGET_COL) -> DataF
 
 def stations_per_city(observations: DataFrame) -> DataFrame:
     """Per city name (null is its own group): approximate distinct stations."""
-    return observations.groupBy("city_name").agg(
-        F.approx_count_distinct("station_id", DISTINCT_RSD).cast("long").alias("stations")
-    )
+    sketch = F.hll_sketch_agg("station_id", DISTINCT_LOG_BUCKETS)
+    return observations.groupBy("city_name").agg(F.hll_sketch_estimate(sketch).cast("long").alias("stations"))

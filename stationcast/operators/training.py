@@ -78,7 +78,7 @@ def gbt_regressor(max_iter: int, max_depth: int, step_size: float, spec: TuningS
 
 def gbt_pipeline(max_iter: int, max_depth: int, step_size: float, spec: TuningSpec = DEFAULT_TUNING) -> Pipeline:
     """Encoding, scaling and boosted trees as one estimator."""
-    return Pipeline(stages=[*encoding.preprocessing_stages(), gbt_regressor(max_iter, max_depth, step_size, spec)])
+    return Pipeline(stages=[*encoding.LAYOUT.stages(), gbt_regressor(max_iter, max_depth, step_size, spec)])
 
 
 ROWS_PER_TRAINING_PARTITION = 10_000
@@ -86,15 +86,15 @@ ROWS_PER_TRAINING_PARTITION = 10_000
 partition per ~10k rows balances per-task work against per-task overhead."""
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for ``rows`` training rows, at most the default parallelism."""
-    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+def training_partitions(rows: int) -> int:
+    """Partitions for ``rows`` training rows: their size stays the same as the rows grow."""
+    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def spread_for_training(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``df`` redistributed into :func:`training_partitions` partitions."""
     rows = df.count() if rows is None else rows
-    return df.repartition(training_partitions(df.sparkSession, rows))
+    return df.repartition(training_partitions(rows))
 
 
 def fit_gbt(train: DataFrame, max_iter: int, max_depth: int, step_size: float,
@@ -171,5 +171,5 @@ def tree_shapes(model: PipelineModel) -> list[tuple[int, float, int, int]]:
 def slot_importances(model: PipelineModel) -> list[tuple[int, str, str, float]]:
     """(slot, source column, kind, importance) of every input slot."""
     importances = model.stages[-1].featureImportances.toArray()
-    names = encoding.slot_names(model)
+    names = encoding.LAYOUT.names(model)
     return [(i, names[i][0], names[i][1], float(v)) for i, v in enumerate(importances)]

@@ -11,20 +11,18 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import threading
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 import stationcast
 from stationcast.functions.columns import calendar_columns
 from stationcast.operators import cohort, history, holdout, quality, scoring, sketches
 from stationcast.plans import flows
-from stationcast.plans.flows import WEATHER
-from stationcast.schemas import ENRICHED, FEATURES, OBSERVATIONS, SERIES_KEYS, TIME_COL
+from stationcast.plans.flows import WEATHER, ForecastConfig
+from stationcast.schemas import ENRICHED, FEATURES, SERIES_KEYS, TIME_COL
 from stationcast.sources import files
-from stationcast.sources.tables import inputs_signature, read_inputs, read_observations, table_path
+from stationcast.sources.tables import Inputs, inputs_signature, read_inputs, read_observations, table_path
 
 KEYS = list(SERIES_KEYS)
 LOG = logging.getLogger("stationcast")
@@ -86,32 +84,24 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.enrich_all(read_inputs(spark, data_dir))
 
 
-def ingest_flow(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
-    """The enriched cohort of the top-N capital series.
-
-    The row count of every stage (raw, capital, top_n, enriched) is counted
-    by observations attached to the plan, so whichever action the caller
-    runs on the result also counts the stages, without another pass; the
-    counts are logged as soon as that action has finished.
-    """
-    i = read_inputs(spark, data_dir)
-    stages = {s: Observation(f"ingest_{s}_{uuid.uuid4().hex[:8]}") for s in ("raw", "capital", "top_n", "enriched")}
-
-    def counted(df: DataFrame, stage: str) -> DataFrame:
-        return df.observe(stages[stage], F.count(F.lit(1)).alias("rows"))
+def _cohort_counts(inputs: Inputs, n: int) -> tuple[list[tuple[str, int]], DataFrame]:
+    """Rows of the stages raw, capital, top_n and enriched, and the enriched cohort."""
+    capitals = cohort.match_capital_stations(inputs.stations, inputs.countries)
+    per_series = cohort.entity_record_counts(inputs.observations, capitals)
+    top = cohort.top_n_entities(per_series, n)
+    enriched = flows.ingest_flow(inputs, n)
+    total = lambda df: df.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    counts = [("raw", inputs.observations.count()), ("capital", total(per_series)), ("top_n", total(top))]
+    return [*counts, ("enriched", enriched.count())], enriched
 
-    capitals = cohort.match_capital_stations(i.stations, i.countries)
-    in_capitals = counted(cohort.restrict_to_entities(counted(i.observations, "raw"), capitals), "capital")
-    top = cohort.top_n_entities(in_capitals.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count")), n)
-    selected = counted(cohort.restrict_to_top_n(i.observations, top), "top_n")
-    enriched = cohort.enrich_country(cohort.enrich_station(selected, i.stations), i.countries)
 
-    def log_when_counted() -> None:
-        for stage, observation in stages.items():
-            LOG.info("ingest stage %-8s rows %d", stage, observation.get["rows"])
-
-    threading.Thread(target=log_when_counted, name="ingest-row-counts", daemon=True).start()
-    return counted(enriched, "enriched")
+def ingest_flow(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
+    """The enriched cohort of the top-N capital series. The row count of every
+    stage (raw, capital, top_n, enriched) is logged."""
+    counts, enriched = _cohort_counts(read_inputs(spark, data_dir), n)
+    for stage, rows in counts:
+        LOG.info("ingest stage %-8s rows %d", stage, rows)
+    return enriched
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -123,18 +113,29 @@ def drop_null_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null count of every observation column."""
-    return quality.null_profile(read_inputs(spark, data_dir).observations)
+    """Null count of every observation column; nulls are also logged as a warning."""
+    profile = quality.null_profile(read_inputs(spark, data_dir).observations).collect()
+    _warn_of_nulls(profile)
+    return spark.createDataFrame(profile, "column STRING, null_count BIGINT, total BIGINT")
 
 
 def clean_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort without null targets. The nulls that remain are profiled
-    into a table under the checkpoint folder; remaining nulls never fail."""
+    into a table under the checkpoint folder and logged as a warning; they never fail."""
     cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
-    files.publish(quality.null_profile(cleaned), files.work_dir(spark, "reports", "clean_flow_null_profile"))
+    profile = quality.null_profile(cleaned).collect()
+    _warn_of_nulls(profile)
+    table = spark.createDataFrame(profile, "column STRING, null_count BIGINT, total BIGINT")
+    files.publish(table, files.work_dir(spark, "reports", "clean_flow_null_profile"))
     return cleaned
 
 
+def _warn_of_nulls(profile: list[Row]) -> None:
+    found = ", ".join(f"{r['column']} {r['null_count']}" for r in profile if r["null_count"])
+    if found:
+        LOG.warning("null values remain: %s", found)
+
+
 def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest entry point: select, enrich and clean the top capital series and
     save them as a table, with their null profile and the row audit.
@@ -171,9 +172,9 @@ def _series_feature(spark: SparkSession, data_dir: str, columns: dict) -> DataFr
     return rows.select(*KEYS, TIME_COL, *[c.alias(n) for n, c in columns.items()])
 
 
-def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_features(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
     """Previous observation's minimum, mean and maximum, every series."""
-    return _series_feature(spark, data_dir, history.lag_columns(WEATHER.history))
+    return _series_feature(spark, data_dir, history.lag_columns(config.history))
 
 
 def rolling_mean_short(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +208,9 @@ def drop_incomplete_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.drop_incomplete_history(select_model_columns(spark, data_dir))
 
 
-def feature_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_flow(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
     """The feature table of the top-N capital cohort."""
-    return flows.cohort_features(read_inputs(spark, data_dir))
+    return flows.cohort_features(read_inputs(spark, data_dir), config)
 
 
 def all_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,9 +221,9 @@ def all_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- split and baselines ------------------------------------------------------
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort features labelled train (before 2010) or test."""
-    return flows.split_features(feature_flow(spark, data_dir))
+def temporal_split(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
+    """Cohort features labelled train (before the split year, 2010) or test."""
+    return flows.split_features(feature_flow(spark, data_dir, config), config)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,35 +291,26 @@ def per_series_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 # -- data quality reports -------------------------------------------------------
 
 
-def classified_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct observation row with its copy count and status
-    ('trusted' or 'conflict'), written in one pass as a committed table
-    partitioned by status (the 'conflict' partition is the quarantine) and
-    read back from files."""
-    obs = read_inputs(spark, data_dir).observations
-    folder = files.work_dir(spark, "classified", checkpoint_name(spark, data_dir))
-    classified = quality.classify_versions(obs)
-    version = files.commit_version(
-        spark, folder, lambda path: classified.write.partitionBy("status").parquet(path), "parquet-by-status"
-    )
-    return spark.read.parquet(files.version_path(folder, version))
+def _quarantine_conflicts(spark: SparkSession, data_dir: str, observations: DataFrame) -> None:
+    """Store the rows of keys that have several versions: well below 1 % of the table."""
+    folder = files.work_dir(spark, "quarantine", "conflicting_keys-" + checkpoint_name(spark, data_dir))
+    files.publish(quality.conflicting_rows(observations), folder)
 
 
 def series_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated observation keys, exact repeats told from conflicts. The
-    versions of conflicting keys are quarantined in the classified table."""
-    stored = classified_observations(spark, data_dir)
-    per_key = stored.groupBy(*quality.OBSERVATION_KEY).agg(
-        F.sum("copies").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions")
-    )
-    return per_key.filter(F.col("copies") > 1).withColumn("conflict", F.col("versions") > 1)
+    """Repeated observation keys, exact repeats told from conflicts. The rows
+    of conflicting keys are also written to a quarantine table."""
+    obs = read_inputs(spark, data_dir).observations
+    _quarantine_conflicts(spark, data_dir, obs)
+    return quality.key_validation(obs)
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trusted row per (station, city, date), read from the classified
-    table written in one pass (conflicting versions stay quarantined there)."""
-    stored = classified_observations(spark, data_dir)
-    return stored.where(F.col("status") == "trusted").select(*[f.name for f in OBSERVATIONS.fields])
+    """One trusted row per (station, city, date). The rows of keys dropped for
+    conflicting versions are written to a quarantine table."""
+    obs = read_inputs(spark, data_dir).observations
+    _quarantine_conflicts(spark, data_dir, obs)
+    return quality.apply_repeat_rule(obs)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,36 +368,21 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- audit --------------------------------------------------------------------
 
 
-def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage of the forecast flow, from a single pass.
-
-    Each stage's rows are counted by an observation attached to that stage
-    of the plan; one action over the split feature table fills all of them.
-    """
-    i = read_inputs(spark, data_dir)
-    stages = ["raw", "capital", "top_n", "enriched", "target_present", "history_complete", "rows_complete"]
-    obs_by_stage = {s: Observation(f"{s}_{id(i)}") for s in stages}
-
-    def counted(df: DataFrame, stage: str) -> DataFrame:
-        return df.observe(obs_by_stage[stage], F.count(F.lit(1)).alias("rows"))
-
-    raw = counted(i.observations, "raw")
-    capitals = cohort.match_capital_stations(i.stations, i.countries)
-    in_capitals = counted(cohort.restrict_to_entities(raw, capitals), "capital")
-    counts = in_capitals.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"))
-    top = cohort.top_n_entities(counts, WEATHER.top_n)
-    selected = counted(cohort.restrict_to_top_n(i.observations, top), "top_n")
-    enriched = counted(cohort.enrich_country(cohort.enrich_station(selected, i.stations), i.countries), "enriched")
-    clean = counted(flows.clean_flow(enriched), "target_present")
-    complete_history = counted(history.drop_incomplete_history(flows.model_rows(clean)), "history_complete")
-    features = counted(history.drop_incomplete_features(complete_history), "rows_complete")
-    split = holdout.temporal_split(features, WEATHER.split_year)
+def row_audit(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
+    """Row counts at each stage of the forecast flow, and what each filter dropped."""
+    counts, enriched = _cohort_counts(read_inputs(spark, data_dir), config.top_n)
+    clean = flows.clean_flow(enriched)
+    complete_history = history.drop_incomplete_history(flows.model_rows(clean, config.history))
+    split = flows.split_features(history.drop_incomplete_features(complete_history), config)
     sides = split.agg(
         F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")
     ).first()
-    rows = [(s, obs_by_stage[s].get["rows"]) for s in stages] + [("train", sides["train"]), ("test", sides["test"])]
+    counts += [
+        ("target_present", clean.count()), ("history_complete", complete_history.count()),
+        ("rows_complete", sides["train"] + sides["test"]), ("train", sides["train"]), ("test", sides["test"]),
+    ]
     out = []
-    for seq, (stage, n) in enumerate(rows, start=1):
+    for seq, (stage, n) in enumerate(counts, start=1):
         dropped = None if stage in ("raw", "train", "test") else out[-1][2] - n
         out.append((seq, stage, n, dropped))
     return spark.createDataFrame(out, "seq INT, stage STRING, rows BIGINT, dropped BIGINT")
@@ -419,13 +396,18 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.sink_csv(feature_flow(spark, data_dir), files.work_dir(spark, "features_csv"))
 
 
-def stage_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_folder(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> str:
+    """Where the feature table of these inputs and settings is saved."""
+    return files.work_dir(spark, "checkpoints", checkpoint_name(spark, data_dir, config))
+
+
+def stage_checkpoint(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
     """The feature table saved once and read back from files on every rerun."""
-    folder = files.work_dir(spark, "checkpoints", checkpoint_name(spark, data_dir))
-    return files.stage_checkpoint(spark, folder, lambda: feature_flow(spark, data_dir), FEATURES)
+    folder = features_folder(spark, data_dir, config)
+    return files.stage_checkpoint(spark, folder, lambda: feature_flow(spark, data_dir, config), FEATURES)
 
 
-def checkpoint_name(spark: SparkSession, data_dir: str, config: flows.ForecastConfig = WEATHER) -> str:
+def checkpoint_name(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> str:
     """A folder name that ties a stored artifact to its input files (their
     listing signature), the settings and the library version, so a new data
     snapshot or a new release never reuses what was computed before."""

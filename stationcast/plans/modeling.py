@@ -30,7 +30,7 @@ from stationcast.operators import encoding, holdout, quality, scoring, training
 from stationcast.operators.training import DEFAULT_TUNING, TuningSpec
 from stationcast.plans import flows, jobs
 from stationcast.plans.flows import WEATHER, ForecastConfig
-from stationcast.schemas import CATEGORICAL_FEATURES, MODEL_NAMES, SERIES_KEYS, TARGET_COL, TIME_COL
+from stationcast.schemas import CATEGORICAL_FEATURES, FEATURES, MODEL_NAMES, SERIES_KEYS, TARGET_COL, TIME_COL
 from stationcast.sources import files
 from stationcast.sources.tables import read_inputs
 
@@ -51,7 +51,6 @@ class TunedRun:
     model: PipelineModel
 
 
-_RUNS: dict[str, TunedRun] = {}
 _LOCK = threading.Lock()
 
 
@@ -59,17 +58,15 @@ def _digest(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:12]
 
 
-def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_features(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
     """The cohort feature table, computed once and read back from files."""
-    return jobs.stage_checkpoint(spark, data_dir)
+    return jobs.stage_checkpoint(spark, data_dir, config)
 
 
 def tune(spark: SparkSession, train: DataFrame, folder: str, spec: TuningSpec = DEFAULT_TUNING) -> TunedRun:
     """Cross-validate the grid on ``train``, refit the best point on all of
     it, and store both under ``folder``; reuse a stored run when present."""
     with _LOCK:
-        if folder in _RUNS:
-            return _RUNS[folder]
         found = files.latest_version(spark, folder)
         if found is None:
             folds = train.withColumn("fold", holdout.fold_column(spec.num_folds))
@@ -87,13 +84,11 @@ def tune(spark: SparkSession, train: DataFrame, folder: str, spec: TuningSpec =
         path = files.version_path(folder, version)
         cv = spark.read.parquet(f"{path}/cv")
         best = training.best_grid_point(cv).first()
-        run = TunedRun(
+        return TunedRun(
             cv=cv,
             best=(best["max_iter"], best["max_depth"], best["step_size"], best["mean_mae"]),
             model=PipelineModel.load(f"{path}/model"),
         )
-        _RUNS[folder] = run
-        return run
 
 
 def content_fingerprint(df: DataFrame) -> str:
@@ -109,7 +104,7 @@ def content_fingerprint(df: DataFrame) -> str:
 def tuned_run(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
               spec: TuningSpec = DEFAULT_TUNING) -> TunedRun:
     """The tuned model of the cohort of ``data_dir``."""
-    split = flows.split_features(saved_features(spark, data_dir), config)
+    split = flows.split_features(saved_features(spark, data_dir, config), config)
     return tune_on(spark, split.filter(F.col("split") == "train"), config, spec)
 
 
@@ -129,7 +124,7 @@ def fixed_model(spark: SparkSession, data_dir: str, config: ForecastConfig = WEA
     with _LOCK:
         found = files.latest_version(spark, folder)
         if found is None:
-            split = flows.split_features(saved_features(spark, data_dir), config)
+            split = flows.split_features(saved_features(spark, data_dir, config), config)
             model = training.fit_gbt(split.filter(F.col("split") == "train"), *FIXED_PARAMS, spec)
             found = (files.commit_version(spark, folder, lambda p: model.write().save(p), "model"), "model")
         return PipelineModel.load(files.version_path(folder, found[0]))
@@ -303,10 +298,11 @@ def write_results(spark: SparkSession, run: TunedRun, metrics: DataFrame, folder
     return files.read_latest(spark, folder, RESULTS)
 
 
-def _score_and_report(spark: SparkSession, data_dir: str, features: DataFrame, results_folder: str) -> DataFrame:
-    run = tuned_run(spark, data_dir)
-    scored = run.model.transform(flows.split_features(features))
-    metrics = _metrics_by_model_split(scored)
+def _score_and_report(spark: SparkSession, features: DataFrame, results_folder: str,
+                      config: ForecastConfig, spec: TuningSpec) -> DataFrame:
+    split = flows.split_features(features, config)
+    run = tune_on(spark, split.filter(F.col("split") == "train"), config, spec)
+    metrics = _metrics_by_model_split(run.model.transform(split))
     write_results(spark, run, metrics, results_folder)
     return _eight_rows(metrics)
 
@@ -341,31 +337,35 @@ def scan_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return results_by_model(document)
 
 
-def forecast_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_run_all(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
+                     spec: TuningSpec = DEFAULT_TUNING) -> DataFrame:
     """The whole run: quality reports, row audit, saved features, tuned trees,
     baselines, results document; returns the eight metric rows."""
     inputs = read_inputs(spark, data_dir)
-    reports = files.work_dir(spark, "reports", jobs.checkpoint_name(spark, data_dir))
+    reports = files.work_dir(spark, "reports", jobs.checkpoint_name(spark, data_dir, config))
     files.publish(quality.key_validation(inputs.observations), f"{reports}/repeated_keys")
     files.publish(quality.dimension_conflicts(inputs.stations, inputs.countries), f"{reports}/dimension_conflicts")
-    files.publish(jobs.row_audit(spark, data_dir), f"{reports}/row_audit")
-    features = saved_features(spark, data_dir)
-    return _score_and_report(spark, data_dir, features, f"{reports}/results")
+    files.publish(jobs.row_audit(spark, data_dir, config), f"{reports}/row_audit")
+    return _score_and_report(spark, saved_features(spark, data_dir, config), f"{reports}/results", config, spec)
 
 
-def resume_from_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart from the saved feature table: split, tune, score and write the
-    results without reading the raw tables again."""
-    features = saved_features(spark, data_dir)
-    return _score_and_report(spark, data_dir, features, files.work_dir(spark, "results", "resumed-" + jobs.checkpoint_name(spark, data_dir)))
+def resume_from_features(spark: SparkSession, features_folder: str, config: ForecastConfig = WEATHER,
+                         spec: TuningSpec = DEFAULT_TUNING) -> DataFrame:
+    """Restart from the feature table saved at ``features_folder``: split, tune,
+    score and write the results. The raw tables are not needed; without a
+    complete saved table this fails."""
+    features = files.read_latest(spark, features_folder, FEATURES)
+    if features is None:
+        raise FileNotFoundError(f"no saved feature table at {features_folder}")
+    return _score_and_report(spark, features, f"{features_folder}-results", config, spec)
 
 
-def notebook_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def notebook_forecast_run(spark: SparkSession, data_dir: str, spec: TuningSpec = DEFAULT_TUNING) -> DataFrame:
     """Features written as CSV and read back, then tuned trees scored on
     train and test; no baselines."""
     features = jobs.sink_csv(spark, data_dir)
     split = flows.split_features(features)
-    run = tune_on(spark, split.filter(F.col("split") == "train"))
+    run = tune_on(spark, split.filter(F.col("split") == "train"), spec=spec)
     scored = run.model.transform(split)
     metrics = scored.groupBy("split").agg(
         *regression_metric_columns(TARGET_COL, "prediction", names=("n", "mae", "rmse", "r2"))

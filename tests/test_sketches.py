@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from stationcast.operators import sketches
 from stationcast.plans import jobs
 from tests.compare import duck
 
@@ -38,3 +39,9 @@ def test_quantiles_are_within_one_percent_of_rank(spark, odd_dir):
             ranks = [i + 1 for i, v in enumerate(sorted_values) if v == q]
             assert ranks, (p, q)
             assert min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_small_distinct_counts_are_exact(spark):
+    rows = spark.range(2000 * 20).selectExpr("concat('city', id % 2000) AS city_name", "concat('S', id) AS station_id")
+    counts = sketches.stations_per_city(rows)
+    assert counts.where("stations <> 20").count() == 0 and counts.count() == 2000

@@ -48,7 +48,7 @@ def test_unseen_and_null_labels_encode_as_zeros(spark):
     assert [r[0] for r in slots] == [None, None]
     vectors = model.transform(rows).select(vector_to_array("city_name_ohe").alias("v")).collect()
     assert all(list(r["v"]) == [0.0, 0.0, 0.0] for r in vectors)
-    assert len(encoding.slot_names(model)) == 11 + 3 + 2 + 1 + 1
+    assert len(encoding.LAYOUT.names(model)) == 11 + 3 + 2 + 1 + 1
 
 
 def test_scaling_divides_by_the_sample_deviation_without_centring(spark):
