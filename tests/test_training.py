@@ -36,7 +36,7 @@ def test_labels_are_numbered_by_frequency_then_label(spark):
              encoding.category_index(train).filter("column = 'city_name'").collect()}
     assert index == {"b": (0, 4), "a": (1, 2), "c": (2, 2)}
     model = encoding.fit_preprocessing(train)
-    assert model.stages[0].labelsArray[0] == ["b", "a", "c"]
+    assert model.stages[2].labelsArray[0] == ["b", "a", "c"]
 
 
 def test_unseen_and_null_labels_encode_as_zeros(spark):
@@ -46,7 +46,7 @@ def test_unseen_and_null_labels_encode_as_zeros(spark):
     rows = _features(spark, 2, cities=("zzz", None)).withColumn("split", F.lit("test"))
     slots = encoding.one_hot_positions(rows, model).select("city_slot").collect()
     assert [r[0] for r in slots] == [None, None]
-    vectors = model.transform(rows).select(vector_to_array("city_name_ohe").alias("v")).collect()
+    vectors = model.transform(rows).select(vector_to_array("city_name_block").alias("v")).collect()
     assert all(list(r["v"]) == [0.0, 0.0, 0.0] for r in vectors)
     assert len(encoding.LAYOUT.names(model)) == 11 + 3 + 2 + 1 + 1
 
