@@ -54,10 +54,10 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _values(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, value): the words behind placeholders."""
+    """(key, at, slot, value): placeholders and the words behind them."""
     both = F.arrays_zip(_template(F.col("text")).alias("t"), _plain(F.col("text")).alias("value"))
     words = texts.select(key, F.posexplode(F.filter(both, lambda w: w["t"] != "")).alias("at", "w"))
-    return words.where(F.col("w.t").contains("#")).select(key, "at", "w.value")
+    return words.where(F.col("w.t").contains("#")).select(key, "at", F.col("w.t").alias("slot"), "w.value")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = checkpointed(hits.select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share"))
     own = _values(docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
     asked = _values(benchmark, "item_id").withColumnsRenamed({"at": "item_at", "value": "asked"})
-    slots = hits.join(asked, "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at"])
+    slots = hits.join(asked, "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at", "slot"])
     checked = slots.groupBy("doc_id", "item_id").agg(
         F.countDistinct("asked").alias("asked"), F.countDistinct("asked", "value").alias("pairs"),
         F.max((F.col("asked") != F.col("value")).cast("int")).alias("differ"),

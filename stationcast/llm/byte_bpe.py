@@ -26,12 +26,15 @@ _SAFE_CUT = re.compile(r"\S(?=[ \n])")
 """The last character before white space: no match of the split pattern runs from a
 character that is not white space into white space, so a cut here changes no match."""
 
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{65536,}")
+"""White space too long for the library's pattern search, which gives up on a million characters."""
+
 
 @cache
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "local", pat_str=SPLIT_PATTERN, special_tokens={},
+        "local", pat_str=pattern, special_tokens={},
         mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
     )
 
@@ -47,8 +50,18 @@ def parts(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode(ranks: bytes, text: str) -> bytes:
     """Ids of ``text`` as little-endian unsigned 32-bit integers, without special tokens."""
-    to_ids = _encoding(ranks).encode_to_numpy
-    return b"".join(to_ids(part, disallowed_special=()).astype("<u4").tobytes() for part in parts(text))
+
+    def to_ids(part: str, pattern: str = SPLIT_PATTERN) -> bytes:
+        return _encoding(ranks, pattern).encode_to_numpy(part, disallowed_special=()).astype("<u4").tobytes()
+
+    found, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # Such a run is one match, but for its last character if more text follows.
+        end = space.end() - (space.end() < len(text))
+        found += map(to_ids, parts(text[at : space.start()]))
+        found.append(to_ids(text[space.start() : end], r"[\s\S]+"))
+        at = end
+    return b"".join([*found, *map(to_ids, parts(text[at:]))])
 
 
 def decode(ranks: bytes, ids: bytes) -> bytes:

@@ -21,7 +21,7 @@ from stationcast.llm.graph import parquet_table
 SAMPLE_TEXTS = 200
 """Labelled texts per language that a model learns from, chosen by a hash of their id."""
 SAMPLE_BYTES = 24_000
-"""Bytes of normalised sample text per language, taken evenly from those texts."""
+"""Bytes of normalised sample text per language: a passage from a place of its own in each of those texts."""
 BLOCK_BYTES = 512
 """Texts are parsed in blocks of this many bytes; phrases end at a block's end."""
 UNDETERMINED = "und"
@@ -131,10 +131,11 @@ def fit(samples: dict[str, bytes]) -> LanguageModel:
 
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
     """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): per language the
-    ``sample_texts`` texts whose ids have the smallest hashes, and of each an equal share of
-    ``sample_bytes``. Null texts and labels are left out."""
-    share = max(sample_bytes // sample_texts, 1)
-    pick = F.struct(F.xxhash64("doc_id").alias("rank"), F.substring("text", 1, 4 * share).alias("text"))
+    ``sample_texts`` texts whose ids have the smallest hashes, and of each a passage, begun
+    where another hash says, for an equal share of ``sample_bytes``. Null texts and labels are left out."""
+    width = 4 * max(sample_bytes // sample_texts, 1)
+    start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - width, F.lit(0)) + 1) + 1
+    pick = F.struct(F.xxhash64("doc_id").alias("rank"), F.substring("text", start.cast("int"), F.lit(width)).alias("text"))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = (
         usable.groupBy("lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(sample_texts)).alias("draw"))
