@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -74,9 +75,10 @@ def lead_pairs(features: DataFrame, lead: int) -> DataFrame:
 def week_ahead_backtest(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
                         params: tuple[int, int, float] = FIXED_PARAMS) -> DataFrame:
     """Test errors of boosted trees and of persistence for forecasts one to seven days ahead.
-    The trees are fitted for each lead; without training rows they have no metrics."""
-    features, scored = saved_features(spark, data_dir, config), []
-    for lead in LEADS:
+    The trees are fitted for each lead, side by side; without training rows they have no metrics."""
+    features = saved_features(spark, data_dir, config)
+
+    def predictions(lead: int) -> DataFrame:
         pairs = lead_pairs(features, lead)
         earlier = F.col(TIME_COL) < utc_year_start(config.split_year)
         train, test = pairs.where(earlier), pairs.where(~earlier)
@@ -84,7 +86,10 @@ def week_ahead_backtest(spark: SparkSession, data_dir: str, config: ForecastConf
             predicted = test.withColumn("prediction", F.lit(None).cast("double"))
         else:
             predicted = training.fit_gbt(train, *params).transform(test)
-        scored.append(predicted.select(F.lit(lead).alias("lead_days"), TARGET_COL, "prediction", "prev_day_min_temp"))
+        return predicted.select(F.lit(lead).alias("lead_days"), TARGET_COL, "prediction", "prev_day_min_temp")
+
+    with ThreadPoolExecutor(len(LEADS)) as pool:
+        scored = list(pool.map(predictions, LEADS))
     long = scoring.long_predictions(
         reduce(DataFrame.unionByName, scored).withColumn("split", F.lit("test")),
         {"GBT": "prediction", "Persistence_min": "prev_day_min_temp"}, keys=["lead_days"],
