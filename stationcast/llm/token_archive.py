@@ -2,15 +2,16 @@
 
 A file holds the ids of consecutive documents in blocks. Each block is compressed on its
 own by arithmetic coding and carries a checksum, so damage stays within a block and blocks
-can be read alone. An id is coded in steps of four bits. Three adaptive models predict each
-step: from the id's own bits so far (order 0), and from these with the previous id (order 1)
-or the previous two (order 2). Their predictions are mixed by weights that follow how well
-each has done. All arithmetic is on integers, so every machine reads the same ids.
+can be read alone. Three adaptive models predict each id: the counts of the block's ids so
+far (order 0), the id that last followed the previous one (order 1) and the one that last
+followed the previous two (order 2). Their predictions are mixed: orders 1 and 2 add weight
+to the id they name, the more the oftener such predictions came true. All arithmetic is on
+integers, so every machine reads the same ids.
 
 File: MAGIC, a 16-byte header (documents, blocks, bytes of the index, its crc32; unsigned
 32-bit little-endian like all numbers), the index (doc_ids and numbers of ids as 64-bit
-integers, zlib-compressed), then each block: number of ids, bytes, crc32 of the ids, steps
-per id, and the coded ids.
+integers, zlib-compressed), then each block: number of symbols, bytes, crc32 of the ids, size
+of the vocabulary, symbols per id (1, or 2 for ids in halves), and the coded symbols.
 """
 
 from __future__ import annotations
@@ -32,108 +33,147 @@ from tokenizers import Tokenizer
 from stationcast.llm.graph import checkpointed, parquet_table
 from stationcast.sources.files import work_dir
 
-MAGIC = b"TOKARC01"
+MAGIC = b"TOKARC02"
 END_ID = 2
-BLOCK_IDS = 8192
+BLOCK_IDS = 16384
 """Ids in a block."""
-BLOCKS_AT_ONCE = 256
+BLOCKS_AT_ONCE = 512
 """Blocks coded side by side."""
-FILE_IDS = 16 << 20
+LARGEST_VOCABULARY = 1 << 20
+"""Larger ids are coded as two halves of 16 bits."""
+FILE_IDS = BLOCK_IDS * BLOCKS_AT_ONCE
 """A new file is begun once one holds this many ids."""
-_ROWS = 4096
-_TOTAL = 15
-"""Predictions are cumulative counts that end at 2 to this power."""
-_RATE = 4
-_START = (np.arange(17) << (_TOTAL - 4)).astype(np.int32)
-_TARGETS = np.array([[j if j <= s else (1 << _TOTAL) - 16 + j for j in range(17)] for s in range(16)], np.int32)
+REMEMBERED_CHARACTERS = 1 << 22
+"""Words whose ids an encoding task remembers hold at most about this many characters."""
+_HEAD = struct.Struct("<5I")
+_SLOT_BITS = 12
+_RUNS = 8
+_STRIDE = 256
+"""Every so many cumulative counts, one goes into the table that is searched first."""
+_GAIN = 24
+"""What an id's count grows by each time it comes."""
+_COUNTS_AGE = 2048
+"""Cumulative counts are renewed after this many ids at the latest."""
 _WORD, _LOW, _HIGH = np.uint64(16), np.uint64(1 << 32), np.uint64(1 << 48)
 
 
-class _Predictor:
-    """Mixed predictions for one step of many blocks at a time."""
-
-    def __init__(self, blocks: int) -> None:
-        self.counts = np.tile(_START.astype(np.uint16), (blocks * 3 * _ROWS, 1))
-        self.base = (np.arange(blocks)[:, None] * 3 + np.arange(3)) * _ROWS
-        self.credit = np.full((blocks, 3), 1 << 12, np.int64)
-        self.every = np.arange(blocks)
-
-    def predict(self, history: np.ndarray, prefix: np.ndarray) -> np.ndarray:
-        """Cumulative counts (blocks x 17) after the bits ``prefix`` of an id (with a leading 1)
-        that follows ``history``, a hash for each order."""
-        mixed = (history + prefix[:, None]) * 0x9E3779B1 & 0xFFFFFFFF
-        self.at = self.base + (mixed >> 20)
-        self.own = self.counts[self.at].astype(np.int32)
-        weight = 1 + 253 * self.credit // self.credit.sum(axis=1)[:, None]
-        weight[:, 0] += 256 - weight.sum(axis=1)
-        w = weight.astype(np.int32)
-        return (self.own[:, 0] * w[:, :1] + self.own[:, 1] * w[:, 1:2] + self.own[:, 2] * w[:, 2:]) >> 8
-
-    def learn(self, step: np.ndarray) -> None:
-        """Take in the four bits that came."""
-        share = self.own[self.every, :, step + 1] - self.own[self.every, :, step]
-        self.credit += share - (self.credit >> 5) + 1
-        self.counts[self.at] = self.own + ((_TARGETS[step][:, None] - self.own) >> _RATE)
-
-
-def _histories(last: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return np.stack([np.zeros_like(last), last * 0x2545F491 + 1, last * 0x2545F491 + before * 0x6C8E9CF5 + 2], axis=1)
-
-
-def _code(ids: np.ndarray | None, sizes: np.ndarray, steps: int, data: list[bytes] | None) -> tuple[np.ndarray, list[bytes]]:
-    """Code or, with ``data``, decode blocks side by side. ``ids`` and the result are blocks x longest."""
+class _Mixer:
+    """Mixed predictions of the next id for many blocks at a time. ``vocabulary`` is a multiple of _STRIDE."""
+
+    def __init__(self, blocks: int, vocabulary: int) -> None:
+        self.lane, self.seen = np.arange(blocks), 0
+        # Tokenizers number frequent ids first, so low ids start with higher counts.
+        start = (1 + (1 << 13) // (np.arange(vocabulary) + 64)).astype(np.int32)
+        self.counts = np.tile(start, (blocks, 1))
+        self.own_counts = self.counts.reshape(-1)
+        self.count_row, self.sum_row = self.lane * vocabulary, self.lane * (vocabulary + 1)
+        self.floor = self.lane[:, None] << 32
+        self.sums = np.zeros((blocks, vocabulary + 1), np.int32)
+        self.flat_sums = self.sums.reshape(-1)
+        both = np.arange(2 * blocks).reshape(2, blocks)
+        self.slot_row, self.run_row = both << _SLOT_BITS, both * _RUNS
+        self.slots = np.zeros(2 * blocks << _SLOT_BITS, np.int32)
+        self.right, self.wrong = np.ones(2 * blocks * _RUNS, np.int64), np.full(2 * blocks * _RUNS, 4, np.int64)
+        self.context = np.zeros((2, blocks), np.int64)
+        self._renew()
+
+    def _renew(self) -> None:
+        np.cumsum(self.counts, axis=1, dtype=np.int32, out=self.sums[:, 1:])
+        self.landmarks = (self.sums[:, :-1:_STRIDE] + self.floor).reshape(-1)
+        self.total = int(self.sums[0, -1])
+
+    def predict(self) -> np.ndarray:
+        """Take up the guesses of orders 1 and 2 and their weights. Returns the sum of all weights."""
+        self.at = ((self.context * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - _SLOT_BITS)) + self.slot_row
+        self.slot = self.slots[self.at]
+        self.guess = self.slot >> 3
+        self.run = (self.slot & 7) + self.run_row
+        self.weight = np.minimum(self.total * self.right[self.run] // self.wrong[self.run], self.total << 6)
+        return self.weight[0] + self.weight[1] + self.total
+
+    def bounds(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight of all smaller ids, and of ``ids`` themselves."""
+        at = self.sum_row + ids
+        low = self.flat_sums[at]
+        below, same = self.weight * (self.guess < ids), self.weight * (self.guess == ids)
+        return low + below[0] + below[1], self.flat_sums[at + 1] - low + same[0] + same[1]
+
+    def find(self, value: np.ndarray) -> np.ndarray:
+        """The ids within whose bounds ``value`` lies."""
+        first, second = self.guess
+        base = self.flat_sums[self.sum_row + self.guess]
+        start = base[1] + self.weight[0] * (first < second)
+        value = value - np.minimum(np.maximum(value - start, 0), self.weight[1])
+        value -= np.minimum(np.maximum(value - base[0], 0), self.weight[0])
+        value = np.minimum(value, self.total - 1)
+        mark = np.searchsorted(self.landmarks, value + self.floor[:, 0], "right") - 1
+        at = mark * _STRIDE + self.lane  # a row of sums is one longer than its landmarks cover
+        step = _STRIDE // 2
+        while step:
+            at += step * (self.flat_sums[at + step] <= value)
+            step //= 2
+        return at - self.sum_row
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Take in the ids that came."""
+        same = self.guess == ids
+        self.right[self.run] += same
+        self.wrong[self.run] += ~same
+        self.slots[self.at] = np.where(same, np.minimum(self.slot + 1, self.slot | 7), ids << 3)
+        self.own_counts[self.count_row + ids] += _GAIN
+        self.context[1] = ids * 0x2545F491 + self.context[0] + 1
+        self.context[0] = ids
+        self.seen += 1
+        if self.seen % _COUNTS_AGE == 0 or (self.seen >= 64 and self.seen & (self.seen - 1) == 0):
+            self._renew()
+
+
+def _code(ids: np.ndarray | None, sizes: np.ndarray, vocabulary: int, data: list[bytes] | None) -> tuple[np.ndarray, list[bytes]]:
+    """Code or, with ``data``, decode blocks side by side. ``ids`` and the result are longest x blocks."""
     blocks, longest = len(sizes), int(sizes.max())
-    predictor = _Predictor(blocks)
+    mixer = _Mixer(blocks, vocabulary)
     low, span = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
-    last = before = np.zeros(blocks, np.int64)
     place = np.zeros(blocks, np.int64)
     if data is None:
-        words = np.zeros((blocks, longest * steps + 8), np.uint16)
+        words = np.zeros((blocks, 3 * longest + 8), np.uint16)
     else:
-        ids = np.zeros((blocks, longest), np.int64)
+        ids = np.zeros((longest, blocks), np.uint32)
         width = max(map(len, data)) // 2 + 8
         words = np.frombuffer(b"".join(x.ljust(2 * width, b"\0") for x in data), "<u2").reshape(blocks, width)
         code = np.zeros(blocks, np.uint64)
         for k in range(4):
             code = code << _WORD | words[:, k]
         place += 4
-    total = np.uint64(_TOTAL)
     for at in range(longest):
-        history, prefix, live = _histories(last, before), np.ones(blocks, np.int64), at < sizes
-        for k in range(steps - 1, -1, -1):
-            counts = predictor.predict(history, prefix)
-            unit = span >> total
+        live = at < sizes
+        unit = span // mixer.predict().view(np.uint64)
+        if data is None:
+            now = ids[at].astype(np.int64)
+        else:
+            now = mixer.find(((code - low) // unit).view(np.int64))
+            ids[at] = now
+        start, size = mixer.bounds(now)
+        low, span = low + start.view(np.uint64) * unit, size.view(np.uint64) * unit
+        mixer.learn(now)
+        while True:
+            settled = (low ^ (low + span)) < _HIGH
+            move = np.flatnonzero(settled | (span < _LOW))
+            if not len(move):
+                break
+            base, room = low[move], span[move]
+            room = np.where(settled[move], room, (~base + np.uint64(1)) & (_LOW - np.uint64(1)))
+            here = place[move]
             if data is None:
-                step = ids[:, at] >> 4 * k & 15
+                words[move, here] = base >> np.uint64(48)
             else:
-                value = ((code - low) // unit).astype(np.int64)
-                step = (counts[:, 1:16] <= value[:, None]).sum(axis=1)
-            start = counts[predictor.every, step].astype(np.uint64)
-            size = counts[predictor.every, step + 1].astype(np.uint64) - start
-            low, span = low + start * unit, size * unit
-            predictor.learn(step)
-            prefix = prefix << 4 | step
-            while True:
-                settled = (low ^ (low + span)) < _HIGH
-                short = ~settled & (span < _LOW)
-                if not (settled | short).any():
-                    break
-                span = np.where(short, (~low + np.uint64(1)) & (_LOW - np.uint64(1)), span)
-                move = np.flatnonzero(settled | short)
-                if data is None:
-                    words[move, place[move]] = (low[move] >> np.uint64(48)).astype(np.uint16)
-                else:
-                    code[move] = code[move] << _WORD | words[move, np.minimum(place[move], words.shape[1] - 1)]
-                place[move] += live[move]
-                low[move] <<= _WORD
-                span[move] <<= _WORD
-        before, last = last, prefix - (1 << 4 * steps)
-        if data is not None:
-            ids[:, at] = last
-        else:
+                code[move] = code[move] << _WORD | words[move, np.minimum(here, words.shape[1] - 1)]
+            place[move] = here + live[move]
+            low[move] = base << _WORD
+            span[move] = room << _WORD
+        if data is None and at + 1 in (sizes[-1], longest):
             ended = np.flatnonzero(sizes == at + 1)
             for k in range(4):
-                words[ended, place[ended] + k] = (low[ended] >> np.uint64(48 - 16 * k) & np.uint64(0xFFFF)).astype(np.uint16)
+                words[ended, place[ended] + k] = low[ended] >> np.uint64(48 - 16 * k) & np.uint64(0xFFFF)
             place[ended] += 4
     return ids, [] if data is not None else [row[:n].astype("<u2").tobytes() for row, n in zip(words, place)]
 
@@ -142,43 +182,51 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def _blocks_at_once(vocabulary: int) -> int:
+    return max(min(BLOCKS_AT_ONCE, (BLOCKS_AT_ONCE << 16) // vocabulary), 1)
+
+
 def pack_blocks(ids: np.ndarray) -> list[bytes]:
     """``ids`` (0 to 2**32 - 1) as coded blocks, each with its header."""
-    packed = []
-    for at in range(0, len(ids), BLOCK_IDS * BLOCKS_AT_ONCE):
-        part = ids[at : at + BLOCK_IDS * BLOCKS_AT_ONCE].astype(np.int64)
-        steps = max(-(-int(part.max()).bit_length() // 4), 1)
-        count = -(-len(part) // BLOCK_IDS)
-        sizes = np.full(count, min(BLOCK_IDS, len(part)))
-        sizes[-1] = len(part) - BLOCK_IDS * (count - 1)
-        table = np.zeros(count * BLOCK_IDS, np.int64)
-        table[: len(part)] = part
-        table = table.reshape(count, BLOCK_IDS)
-        _, coded = _code(table, sizes, steps, None)
+    ids, parts = ids.astype("<u4"), 1
+    if ids.max(initial=0) >= LARGEST_VOCABULARY:
+        ids, parts = ids.view("<u2"), 2
+    vocabulary = (int(ids.max(initial=0)) // _STRIDE + 1) * _STRIDE
+    packed, together = [], BLOCK_IDS * _blocks_at_once(vocabulary)
+    for at in range(0, len(ids), together):
+        piece = ids[at : at + together]
+        count = -(-len(piece) // BLOCK_IDS)
+        sizes = np.full(count, min(BLOCK_IDS, len(piece)))
+        sizes[-1] = len(piece) - BLOCK_IDS * (count - 1)
+        table = np.zeros((count, sizes[0]), ids.dtype)
+        table.reshape(-1)[: len(piece)] = piece
+        _, coded = _code(np.ascontiguousarray(table.T), sizes, vocabulary, None)
         for row, n, data in zip(table, sizes, coded):
-            packed.append(struct.pack("<4I", n, len(data), _checksum(row[:n]), steps) + data)
+            packed.append(_HEAD.pack(n, len(data), zlib.crc32(row[:n].tobytes()), vocabulary, parts) + data)
     return packed
 
 
 def unpack_blocks(blocks: list[bytes]) -> np.ndarray:
     """The ids of coded blocks. A block that does not give the ids of its checksum raises ValueError."""
-    found: list[np.ndarray] = [np.zeros(0, np.int64)] * len(blocks)
-    heads = [struct.unpack("<4I", block[:16]) for block in blocks]
-    for steps in {head[3] for head in heads}:
-        same = [i for i, head in enumerate(heads) if head[3] == steps]
-        for at in range(0, len(same), BLOCKS_AT_ONCE):
-            own = same[at : at + BLOCKS_AT_ONCE]
-            ids, _ = _code(None, np.array([heads[i][0] for i in own]), steps, [blocks[i][16:] for i in own])
-            for i, row in zip(own, ids):
-                found[i] = row[: heads[i][0]]
+    found: list[np.ndarray] = [np.zeros(0, "<u4")] * len(blocks)
+    heads = [_HEAD.unpack(block[: _HEAD.size]) for block in blocks]
+    for vocabulary, parts in {head[3:] for head in heads}:
+        same = [i for i, head in enumerate(heads) if head[3:] == (vocabulary, parts)]
+        together = _blocks_at_once(vocabulary)
+        for at in range(0, len(same), together):
+            own = same[at : at + together]
+            sizes = np.array([heads[i][0] for i in own])
+            ids, _ = _code(None, sizes, vocabulary, [blocks[i][_HEAD.size :] for i in own])
+            for i, n, row in zip(own, sizes, np.ascontiguousarray(ids.T)):
+                found[i] = row[:n].astype("<u2").view("<u4") if parts == 2 else row[:n]
                 if _checksum(found[i]) != heads[i][2]:
                     raise ValueError(f"block {i} does not match its checksum")
-    return np.concatenate([np.zeros(0, np.int64), *found])
+    return np.concatenate([np.zeros(0, "<u4"), *found])
 
 
 def file_bytes(doc_ids: list[int], documents: list[np.ndarray]) -> bytes:
     """A whole file of the documents' ids, in the given order."""
-    blocks = pack_blocks(np.concatenate([np.zeros(0, np.int64), *documents]))
+    blocks = pack_blocks(np.concatenate([np.zeros(0, np.uint32), *documents]))
     index = zlib.compress(np.array([doc_ids, [len(x) for x in documents]], "<i8").tobytes())
     return MAGIC + struct.pack("<4I", len(doc_ids), len(blocks), len(index), zlib.crc32(index)) + index + b"".join(blocks)
 
@@ -191,7 +239,7 @@ def read_file(data: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
     doc_ids, lengths = np.frombuffer(zlib.decompress(data[24 : 24 + size]), "<i8").reshape(2, documents)
     blocks, at = [], 24 + size
     for _ in range(count):
-        end = at + 16 + struct.unpack("<I", data[at + 4 : at + 8])[0]
+        end = at + _HEAD.size + struct.unpack("<I", data[at + 4 : at + 8])[0]
         blocks.append(data[at:end])
         at = end
     return doc_ids, np.split(unpack_blocks(blocks), np.cumsum(lengths)[:-1]) if documents else []
@@ -202,11 +250,37 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> DataFrame:
+class _TextEncoder:
+    """Ids of whole texts, as little-endian unsigned 32-bit integers. With ``words_apart``, texts
+    are cut at blanks and line ends, and the ids of each word are remembered."""
+
+    def __init__(self, tokenizer: Tokenizer, words_apart: bool) -> None:
+        self.tokenizer, self.words_apart = tokenizer, words_apart
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if not self.words_apart:
+            return self._encode(texts)
+        if self.held > REMEMBERED_CHARACTERS:
+            self.known, self.held = {}, 0
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        self.known.update(zip(new, self._encode(new)))
+        self.held += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID,
+                      words_apart: bool = False) -> DataFrame:
     """Encode every whole text of ``docs`` (doc_id, text), end it with ``end_id`` and write the
     ids in ascending doc_id order into files in ``folder``, which driver and executors share.
 
-    Returns path, first_doc and ids of each file; only files of task attempts that counted are
+    ``words_apart`` says that the tokenizer drops white space, so that words encode alike alone
+    and in a text; this saves most of the encoding. Returns path, first_doc and ids of each file; only files of task attempts that counted are
     listed. A null text is encoded like an empty one: its only id is ``end_id``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -223,13 +297,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             held = pa.array([sum(map(len, documents))], pa.int64())
             return pa.record_batch({"path": [f"{folder}/{name}"], "first_doc": pa.array(doc_ids[:1], pa.int64()), "ids": held})
 
+        encode, end = _TextEncoder(_tokenizer(definition.value), words_apart), np.array([end_id], "<u4").tobytes()
         doc_ids, documents, held = [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 texts = [text or "" for text in batch.column(1).slice(at, 200).to_pylist()]
-                encoded = _tokenizer(definition.value).encode_batch_fast(texts, add_special_tokens=False)
                 doc_ids += batch.column(0).slice(at, 200).to_pylist()
-                documents += [np.array([*x.ids, end_id], np.uint32) for x in encoded]
+                documents += [np.frombuffer(ids + end, "<u4") for ids in encode(texts)]
                 held += sum(map(len, documents[-len(texts) :]))
                 if held >= FILE_IDS:
                     yield stored(doc_ids, documents)
@@ -270,5 +344,6 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ids of all ``documents`` to token files under the session's checkpoint folder
     and read them back. The tokenizer is the one in the folder that TOKENIZER_DIR names."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    files = write_token_files(parquet_table(spark, folder, "documents"), tokenizer, work_dir(spark, "tokens", uuid.uuid4().hex))
+    files = write_token_files(parquet_table(spark, folder, "documents"), tokenizer,
+                              work_dir(spark, "tokens", uuid.uuid4().hex), words_apart=True)
     return read_token_files(files, with_ids=False)

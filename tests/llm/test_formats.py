@@ -71,6 +71,22 @@ def test_ids_come_back_from_their_blocks(ids):
     assert doc_ids.tolist() == [4, 9] and documents[0].tolist() == ids.tolist() and documents[1].tolist() == ids[:1].tolist()
 
 
+def test_blocks_are_read_alone():
+    ids = np.random.default_rng(1).zipf(1.2, 3 * token_archive.BLOCK_IDS + 5) % 50_000
+    blocks = token_archive.pack_blocks(ids)
+    assert len(blocks) == 4 and token_archive.unpack_blocks(blocks).tolist() == ids.tolist()
+    assert token_archive.unpack_blocks(blocks[2:3]).tolist() == ids[2 * token_archive.BLOCK_IDS : 3 * token_archive.BLOCK_IDS].tolist()
+
+
+def test_words_encode_alike_alone_and_in_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = token_archive._tokenizer(file.read())
+    # Made-up texts with odd white space, combining marks and the names of special tokens.
+    texts = ["", " ", "It's  a\u00a0test\n\n'S x\t\u2003y", "e \u0301e\u0301\x1c1 2 34", "a<|endoftext|> <|endoftext|>b", "\u03a3\u0391\u03a3 \u0130 \u1100\u1161 \r\n...!? '"]
+    whole = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert token_archive._TextEncoder(tokenizer, words_apart=True)(texts) == whole
+
+
 def test_damaged_blocks_are_refused():
     data = bytearray(token_archive.file_bytes([1], [np.arange(500)]))
     data[-40] ^= 255  # corrupted on purpose
@@ -78,10 +94,11 @@ def test_damaged_blocks_are_refused():
         token_archive.read_file(bytes(data))
 
 
-def test_token_files_hold_documents_in_order(spark):
+@pytest.mark.parametrize("words_apart", [False, True])
+def test_token_files_hold_documents_in_order(spark, words_apart):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = documents(spark).where("doc_id <> 6").repartition(3)
-    files = token_archive.write_token_files(docs, path, work_dir(spark, "test-tokens", os.urandom(8).hex()))
+    files = token_archive.write_token_files(docs, path, work_dir(spark, "test-tokens", os.urandom(8).hex()), words_apart=words_apart)
     with open(path, encoding="utf-8") as file:
         tokenizer = token_archive._tokenizer(file.read())
     start = 0
