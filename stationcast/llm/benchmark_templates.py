@@ -36,21 +36,31 @@ def _plain(text: Column) -> Column:
     return F.split(F.regexp_replace(F.lower(bare), r"[\t-\r]", " "), " ")
 
 
+def _counted(text: Column) -> Column:
+    """``text`` with placeholders for numbers (#n) and units after a number (#u)."""
+    numbers = F.regexp_replace(text, r"[0-9][0-9.,]*", "#n")
+    return F.regexp_replace(numbers, rf"#n (?i:{'|'.join(UNITS.split())})(?![\p{{L}}\p{{N}}])", "#n #u")
+
+
 def _template(text: Column) -> Column:
-    """The same words with placeholders for numbers (#n), units after a number (#u) and names
-    (#p): capitalised words after a word in lower case."""
-    named = F.regexp_replace(text, r"\p{Lu}(?<=\p{Ll}[,;]? \p{Lu})\S*", "#p")
-    counted = F.regexp_replace(named, r"[0-9][0-9.,]*", "#n")
-    return _plain(F.regexp_replace(counted, rf"#n (?i:{'|'.join(UNITS.split())})(?![\p{{L}}\p{{N}}])", "#n #u"))
+    """The same words with placeholders, also for names (#p): all capitalised words, as a name
+    may begin a sentence."""
+    return _plain(F.regexp_replace(_counted(text), r"(?<!\S)[^\p{L}\p{N}\s]*\p{Lu}\S*", "#p"))
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window): hashes of the template windows by place; a shorter text is one window."""
-    words = F.array_remove(_template(F.col("text")), "")
-    texts = texts.select(key, words.alias("w")).where(F.size("w") > 0)
-    starts = F.slice("w", F.lit(1), F.greatest(F.size("w") - WINDOW + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda first, at: F.xxhash64(first, *[F.get("w", at + k) for k in range(1, WINDOW)]))
-    return texts.select(key, F.posexplode(hashes).alias("at", "window"))
+    """(key, at, window): hashes of the template windows by place; a shorter text is one window.
+    Where names make a difference, a place also has the window with all words in lower case, by
+    which copies in other case are found."""
+    named, lower = (F.array_remove(words, "") for words in (_template(F.col("text")), _plain(_counted(F.col("text")))))
+    texts = texts.select(key, named.alias("named"), lower.alias("lower")).where(F.size("named") > 0)
+
+    def hashes(w: str) -> Column:
+        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1)))
+        return F.transform(starts, lambda first, at: F.xxhash64(first, *[F.get(w, at + k) for k in range(1, WINDOW)]))
+
+    both = F.zip_with(hashes("named"), hashes("lower"), lambda a, b: F.array_distinct(F.array(a, b)))
+    return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both").alias("window"))
 
 
 def _values(texts: DataFrame, key: str) -> DataFrame:
@@ -60,6 +70,19 @@ def _values(texts: DataFrame, key: str) -> DataFrame:
     return words.where(F.col("w.t").contains("#")).select(key, "at", F.col("w.t").alias("slot"), "w.value")
 
 
+def _asked(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item_at, slot, asked): the values of the items that a copy has to keep or to change
+    throughout. An ordinary word that only begins a sentence is none: the benchmark has it in
+    lower case elsewhere."""
+    inside = _plain(F.regexp_replace("text", r"\p{Lu}(?<=\p{Ll}[,;]? \p{Lu})\S*", "#p"))
+    both = F.arrays_zip(_template(F.col("text")).alias("t"), _plain(F.col("text")).alias("value"), inside.alias("inside"))
+    words = benchmark.select("item_id", F.posexplode(F.filter(both, lambda w: w["t"] != "")).alias("item_at", "w"))
+    slots = words.where(F.col("w.t").contains("#")).select("item_id", "item_at", F.col("w.t").alias("slot"), F.col("w.value").alias("asked"), "w.inside")
+    ordinary = words.where(~F.col("w.t").contains("#")).select(F.col("w.value").alias("ordinary")).distinct()
+    begins = (F.col("asked") == F.col("ordinary")) & (F.col("slot") == "#p") & (F.col("inside") != "#p")
+    return slots.join(ordinary, begins, "left_anti").drop("inside")
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) that documents (doc_id, text) contain: doc_id, item_id,
     word (place of the item's first word, from 0), share of its windows found there, and
@@ -69,7 +92,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     WINDOW words is found only as a whole document. Other columns are ignored.
     """
     items = checkpointed(_windows(benchmark, "item_id"))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     blocks = -(-items.count() // BROADCAST_WINDOWS)
     parts = []
     for block in range(max(blocks, 1)):
@@ -87,8 +110,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = found.where(share >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(best)
     hits = checkpointed(hits.select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share"))
     own = _values(docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
-    asked = _values(benchmark, "item_id").withColumnsRenamed({"at": "item_at", "value": "asked"})
-    slots = hits.join(asked, "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at", "slot"])
+    slots = hits.join(_asked(benchmark), "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at", "slot"])
     checked = slots.groupBy("doc_id", "item_id").agg(
         F.countDistinct("asked").alias("asked"), F.countDistinct("asked", "value").alias("pairs"),
         F.max((F.col("asked") != F.col("value")).cast("int")).alias("differ"),

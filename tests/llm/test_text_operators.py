@@ -96,3 +96,18 @@ def test_languages_of_new_texts(spark):
     odd = [(100, None, UNDETERMINED), (101, "", UNDETERMINED), (102, "12 !?", UNDETERMINED), (103, text("bb", 50_000), "bb")]
     found = identify_languages(spark.createDataFrame([*new, *odd], DOCS + ", found string"), learn(labelled)).collect()
     assert all(r["lang_pred"] == r["found"] and 0 <= r["score"] <= 1 for r in found) and len(found) == 64
+
+
+def found_items(spark, docs: list[str], items: list[str]) -> list[tuple[int, int, bool]]:
+    """(place of the document, place of the item, reworded) of what is found."""
+    docs, items = spark.createDataFrame([*enumerate(docs)], DOCS), spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    return sorted((r["doc_id"], r["item_id"], r["reworded"]) for r in find_benchmark_items(docs, items).collect())
+
+
+def test_benchmark_items_with_names_at_sentence_starts_or_in_other_case_are_found(spark):
+    asked = "Anna has 12 apples. Bert gives her 3. Anna eats 2 of them. The rest goes to Bert and Carl. How many apples does Anna keep?"
+    renamed = asked.replace("Anna", "Dora").replace("Bert", "Emil").replace("Carl", "Fred").replace("The rest", "A rest")
+    mixed = renamed.replace("Dora eats", "Gina eats")
+    around = sentence(random.Random(3), 30)
+    docs = [f"{around}. {text} {around}" for text in (asked, renamed, asked.lower(), asked.upper(), mixed)]
+    assert found_items(spark, docs, [asked, "What the others keep is up to them and nobody has to say how much"]) == [(0, 0, False), (1, 0, True), (2, 0, False), (3, 0, False)]
