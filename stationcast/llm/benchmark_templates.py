@@ -106,19 +106,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = met.select("doc_id", "item_id", "item_at", place.alias("word"), area.alias("area")).groupBy("doc_id", "item_id", "area")
     found = found.agg(F.countDistinct("item_at").alias("found"), F.mode("word", True).alias("word")).join(sizes, "item_id")
     share = (F.col("found") / F.col("windows")).alias("share")
-    best = F.max(F.struct(share, (-F.col("word")).alias("back"))).alias("hit")
-    hits = found.where(share >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(best)
-    hits = checkpointed(hits.select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share"))
+    hits = checkpointed(found.where(share >= LEAST_SHARE).select("doc_id", "item_id", "word", share).distinct())
     own = _values(docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
     slots = hits.join(_asked(benchmark), "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at", "slot"])
-    checked = slots.groupBy("doc_id", "item_id").agg(
+    checked = slots.groupBy("doc_id", "item_id", "word").agg(
         F.countDistinct("asked").alias("asked"), F.countDistinct("asked", "value").alias("pairs"),
         F.max((F.col("asked") != F.col("value")).cast("int")).alias("differ"),
     )
-    return (
-        hits.join(checked, ["doc_id", "item_id"], "left").where("pairs IS NULL OR pairs = asked")
-        .select("doc_id", "item_id", "word", "share", (F.coalesce("differ", F.lit(0)) == 1).alias("reworded"))
-    )
+    right = hits.join(checked, ["doc_id", "item_id", "word"], "left").where("pairs IS NULL OR pairs = asked")
+    # A document can have the item several times, also with values that do not fit: the best place that fits counts.
+    reworded = (F.coalesce("differ", F.lit(0)) == 1).alias("reworded")
+    best = F.max(F.struct("share", (-F.col("word")).alias("back"), reworded)).alias("hit")
+    return right.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share", "hit.reworded")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,3 +111,9 @@ def test_benchmark_items_with_names_at_sentence_starts_or_in_other_case_are_foun
     around = sentence(random.Random(3), 30)
     docs = [f"{around}. {text} {around}" for text in (asked, renamed, asked.lower(), asked.upper(), mixed)]
     assert found_items(spark, docs, [asked, "What the others keep is up to them and nobody has to say how much"]) == [(0, 0, False), (1, 0, True), (2, 0, False), (3, 0, False)]
+
+
+def test_benchmark_item_is_found_behind_a_place_with_values_that_do_not_fit(spark):
+    asked = "a farmer has 12 apples and gives 3 to each child so how many of the 12 apples are left in the end"
+    around = sentence(random.Random(4), 30)
+    assert found_items(spark, [f"{asked.replace('12', '40', 1)} {around} {asked}"], [asked]) == [(0, 0, False)]
