@@ -63,15 +63,8 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both").alias("window"))
 
 
-def _values(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, slot, value): placeholders and the words behind them."""
-    both = F.arrays_zip(_template(F.col("text")).alias("t"), _plain(F.col("text")).alias("value"))
-    words = texts.select(key, F.posexplode(F.filter(both, lambda w: w["t"] != "")).alias("at", "w"))
-    return words.where(F.col("w.t").contains("#")).select(key, "at", F.col("w.t").alias("slot"), "w.value")
-
-
 def _asked(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_at, slot, asked): the values of the items that a copy has to keep or to change
+    """(item_id, item_at, asked): the values of the items that a copy has to keep or to change
     throughout. An ordinary word that only begins a sentence is none: the benchmark has it in
     lower case elsewhere."""
     inside = _plain(F.regexp_replace("text", r"\p{Lu}(?<=\p{Ll}[,;]? \p{Lu})\S*", "#p"))
@@ -80,7 +73,30 @@ def _asked(benchmark: DataFrame) -> DataFrame:
     slots = words.where(F.col("w.t").contains("#")).select("item_id", "item_at", F.col("w.t").alias("slot"), F.col("w.value").alias("asked"), "w.inside")
     ordinary = words.where(~F.col("w.t").contains("#")).select(F.col("w.value").alias("ordinary")).distinct()
     begins = (F.col("asked") == F.col("ordinary")) & (F.col("slot") == "#p") & (F.col("inside") != "#p")
-    return slots.join(ordinary, begins, "left_anti").drop("inside")
+    return slots.join(ordinary, begins, "left_anti").select("item_id", "item_at", "asked")
+
+
+def _compared(hits: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, place, fits, reworded): whether a document repeats its values where the
+    item does, and whether any differs from the item's.
+
+    Each word is looked up where the windows around it were found, so words added or left out
+    elsewhere do not matter. If they were found at several places, one value that fits is enough.
+    """
+    around = F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k")
+    windows = hits.select("doc_id", "item_id", "place", F.explode("met").alias("m")).select("*", around)
+    pairs = windows.select("doc_id", "item_id", "place", (F.col("m.item_at") + F.col("k")).alias("item_at"), (F.col("m.at") + F.col("k")).alias("at"))
+    texts = docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    own = texts.select("doc_id", F.posexplode(F.array_remove(_plain(F.col("text")), "")).alias("at", "value"))
+    values = pairs.distinct().join(_asked(benchmark), ["item_id", "item_at"]).join(own, ["doc_id", "at"])
+    key = ["doc_id", "item_id", "place", "asked"]
+    by_value = values.groupBy(*key, "value").agg(F.collect_set("item_at").alias("there"))
+    here, same = F.size("there"), F.col("asked") == F.col("value")
+    by_asked = by_value.groupBy(*key).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("there")))).alias("places"),
+        F.max(here).alias("most"), F.max(F.when(same, here).otherwise(0)).alias("kept"),
+    )
+    return by_asked.groupBy(*key[:-1]).agg(F.expr("every(most = places)").alias("fits"), F.expr("some(kept < places)").alias("reworded"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,20 +119,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Words added or left out move the rest of an item: places a few words apart are taken together.
     place = F.col("at") - F.col("item_at")
     area = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.floor(place / WINDOW) + step))
-    found = met.select("doc_id", "item_id", "item_at", place.alias("word"), area.alias("area")).groupBy("doc_id", "item_id", "area")
-    found = found.agg(F.countDistinct("item_at").alias("found"), F.mode("word", True).alias("word")).join(sizes, "item_id")
-    share = (F.col("found") / F.col("windows")).alias("share")
-    hits = checkpointed(found.where(share >= LEAST_SHARE).select("doc_id", "item_id", "word", share).distinct())
-    own = _values(docs.select("doc_id", "text").join(hits.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id")
-    slots = hits.join(_asked(benchmark), "item_id").withColumn("at", F.col("word") + F.col("item_at")).join(own, ["doc_id", "at", "slot"])
-    checked = slots.groupBy("doc_id", "item_id", "word").agg(
-        F.countDistinct("asked").alias("asked"), F.countDistinct("asked", "value").alias("pairs"),
-        F.max((F.col("asked") != F.col("value")).cast("int")).alias("differ"),
+    found = met.select("*", place.alias("word"), area.alias("area")).groupBy("doc_id", "item_id", "area").agg(
+        F.countDistinct("item_at").alias("found"), F.mode("word", True).alias("word"),
+        F.sort_array(F.collect_set(F.struct("item_at", "at"))).alias("met"),
     )
-    right = hits.join(checked, ["doc_id", "item_id", "word"], "left").where("pairs IS NULL OR pairs = asked")
+    share = (F.col("found") / F.col("windows")).alias("share")
+    hits = found.join(sizes, "item_id").where(share >= LEAST_SHARE).select("doc_id", "item_id", "word", share, "met").distinct()
+    hits = checkpointed(hits.withColumn("place", F.xxhash64("word", "met")))
     # A document can have the item several times, also with values that do not fit: the best place that fits counts.
-    reworded = (F.coalesce("differ", F.lit(0)) == 1).alias("reworded")
-    best = F.max(F.struct("share", (-F.col("word")).alias("back"), reworded)).alias("hit")
+    right = hits.join(_compared(hits, docs, benchmark), ["doc_id", "item_id", "place"], "left").where("fits IS NULL OR fits")
+    best = F.max(F.struct("share", (-F.col("word")).alias("back"), F.coalesce("reworded", F.lit(False)).alias("reworded"))).alias("hit")
     return right.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share", "hit.reworded")
 
 

@@ -117,3 +117,13 @@ def test_benchmark_item_is_found_behind_a_place_with_values_that_do_not_fit(spar
     asked = "a farmer has 12 apples and gives 3 to each child so how many of the 12 apples are left in the end"
     around = sentence(random.Random(4), 30)
     assert found_items(spark, [f"{asked.replace('12', '40', 1)} {around} {asked}"], [asked]) == [(0, 0, False)]
+
+
+def test_benchmark_item_is_found_if_a_word_was_added_between_repeated_names(spark):
+    asked = (
+        "one day the farmer John Smith went to the market in town to sell some apples and pears from his garden "
+        "and in the evening the farmer John Smith went back home with all the money that he had earned there"
+    )
+    around = sentence(random.Random(5), 30)
+    docs = [f"{around} {asked.replace('apples', 'red apples')}", f"{around} {asked.replace('John Smith went back', 'Carl Smith went back')}"]
+    assert found_items(spark, docs, [asked]) == [(0, 0, False)]
