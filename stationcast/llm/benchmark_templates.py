@@ -63,6 +63,18 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both").alias("window"))
 
 
+def _phrases(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """(key, at, window): hashes of all runs of so many words as they are, numbers and names
+    included. They stand for items too short for a window, which a template would find by chance."""
+    texts = texts.select(key, F.array_remove(_plain(F.col("text")), "").alias("w"))
+
+    def hashes(first: Column, at: Column) -> Column:
+        runs = [F.when(F.size("w") >= at + n, F.xxhash64(F.lit(n), first, *[F.get("w", at + k) for k in range(1, n)])) for n in lengths]
+        return F.array_compact(F.array(*runs))
+
+    return texts.select(key, F.posexplode(F.transform("w", hashes)).alias("at", "runs")).select(key, "at", F.explode("runs").alias("window"))
+
+
 def _asked(benchmark: DataFrame) -> DataFrame:
     """(item_id, item_at, asked): the values of the items that a copy has to keep or to change
     throughout. An ordinary word that only begins a sentence is none: the benchmark has it in
@@ -105,16 +117,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reworded, whether values behind placeholders differ.
 
     Null and blank texts contain nothing and are contained in nothing. An item shorter than
-    WINDOW words is found only as a whole document. Other columns are ignored.
+    WINDOW words is found with its own values, or with others as a whole document. Other
+    columns are ignored.
     """
-    items = checkpointed(_windows(benchmark, "item_id"))
+    length = F.size(F.array_remove(_plain(F.col("text")), ""))
+    short = benchmark.select("item_id", "text", length.alias("n")).where((F.col("n") > 0) & (F.col("n") < WINDOW))
+    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
+    items, texts = _windows(benchmark, "item_id"), _windows(docs, "doc_id")
+    if lengths:
+        whole = [_phrases(short.where(F.col("n") == n), "item_id", [n]) for n in lengths]
+        items, texts = reduce(DataFrame.union, whole, items), texts.union(_phrases(docs, "doc_id", lengths))
+    items = checkpointed(items)
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
     blocks = -(-items.count() // BROADCAST_WINDOWS)
     parts = []
     for block in range(max(blocks, 1)):
         part = items.where(F.pmod(F.xxhash64("item_id", "at"), F.lit(max(blocks, 1))) == block)
         wanted = part.select("window", "item_id", F.col("at").alias("item_at"))
-        parts.append(_windows(docs, "doc_id").join(F.broadcast(wanted), "window").select("doc_id", "item_id", "at", "item_at"))
+        parts.append(texts.join(F.broadcast(wanted), "window").select("doc_id", "item_id", "at", "item_at"))
     met = reduce(DataFrame.union, parts)
     # Words added or left out move the rest of an item: places a few words apart are taken together.
     place = F.col("at") - F.col("item_at")

@@ -127,3 +127,9 @@ def test_benchmark_item_is_found_if_a_word_was_added_between_repeated_names(spar
     around = sentence(random.Random(5), 30)
     docs = [f"{around} {asked.replace('apples', 'red apples')}", f"{around} {asked.replace('John Smith went back', 'Carl Smith went back')}"]
     assert found_items(spark, docs, [asked]) == [(0, 0, False)]
+
+
+def test_short_benchmark_items_are_found_inside_documents_with_their_own_values(spark):
+    around = sentence(random.Random(6), 30)
+    docs = [f"{around}. What is 7 times? {around}", f"{around}. What is 8 times? {around}", "What is 8 times?", f"{around} name it"]
+    assert found_items(spark, docs, ["What is 7 times?", "Name it!"]) == [(0, 0, False), (2, 0, True), (3, 1, False)]
