@@ -19,14 +19,16 @@ LEADING = 2
 FIELDS = 5
 """Variable fields tried: each is this fraction of the words after the leading ones."""
 LEAST_WORDS = 3
-"""Shorter lines are kept wherever they stand."""
+"""Shorter lines often recur by chance: they count as recurring from LEAST_DOCS documents on."""
+LEAST_DOCS = 3
+"""Documents that have to have a line shorter than LEAST_WORDS."""
 FIELD_WORDS = 10
 """Shorter lines have no variable field."""
 
 
 def template_keys(line: Column) -> Column:
     """Hashes of the templates that a line fits: one per place of the variable field, or of
-    the whole line if it is short; none below LEAST_WORDS words."""
+    the whole line if it is short, with its digits below LEAST_WORDS words; none if it is blank."""
     words = F.split(F.regexp_replace(line, r"[0-9]+", "0"), " ")
 
     def keys(w: Column) -> Column:
@@ -38,7 +40,8 @@ def template_keys(line: Column) -> Column:
             return F.xxhash64(n, F.lit(field), F.slice(w, F.lit(1), start), F.slice(w, end + 1, n))
 
         return (
-            F.when(n < LEAST_WORDS, F.array().cast("array<long>"))
+            F.when(F.trim(line) == "", F.array().cast("array<long>"))
+            .when(n < LEAST_WORDS, F.array(F.xxhash64(n, line)))
             .when(n < FIELD_WORDS, F.array(F.xxhash64(n, w)))
             .otherwise(F.array(*[without(k) for k in range(FIELDS)]))
         )
@@ -50,10 +53,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, lines): places, from 0, of the lines whose template a document with a smaller
     doc_id has. Documents without such lines are left out."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    parsed = checkpointed(lines.select("doc_id", "line", template_keys(F.col("words")).alias("keys")).where("size(keys) > 0"))
-    keyed = parsed.select("doc_id", "line", F.explode("keys").alias("key"))
-    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = keyed.join(first, "key").where("doc_id > first")
+    short = (F.size(F.split("words", " ")) < LEAST_WORDS).alias("short")
+    parsed = checkpointed(lines.select("doc_id", "line", short, template_keys(F.col("words")).alias("keys")).where("size(keys) > 0"))
+    keyed = parsed.select("doc_id", "line", "short", F.explode("keys").alias("key"))
+    first = keyed.where("NOT short").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    common = keyed.where("short").select("key", "doc_id").distinct().groupBy("key")
+    common = common.agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where(F.col("docs") >= LEAST_DOCS)
+    later = keyed.join(first.select("key", "first").union(common.select("key", "first")), "key").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 

@@ -133,3 +133,11 @@ def test_short_benchmark_items_are_found_inside_documents_with_their_own_values(
     around = sentence(random.Random(6), 30)
     docs = [f"{around}. What is 7 times? {around}", f"{around}. What is 8 times? {around}", "What is 8 times?", f"{around} name it"]
     assert found_items(spark, docs, ["What is 7 times?", "Name it!"]) == [(0, 0, False), (2, 0, True), (3, 1, False)]
+
+
+def test_short_lines_that_many_documents_have_stay_in_the_first_one_only(spark):
+    draw = random.Random(7)
+    own = [sentence(draw, 12) for _ in range(4)]
+    rows = [(k, f"{text}\nRead more\n\n{k}") for k, text in enumerate(own)]
+    texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert texts == {0: rows[0][1]} | {k: f"{own[k]}\n\n{k}" for k in (1, 2, 3)}
