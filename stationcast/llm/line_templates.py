@@ -4,7 +4,8 @@ Lines are parsed to a fixed depth: first by their number of words, then by their
 words. Below that, lines belong to one template if they agree in all words but those of one
 variable field, a fifth of the rest. Digits count as alike everywhere. A line whose template
 an earlier document has too is dropped, so boilerplate, licences and passages that many
-documents share stay in the first one only.
+documents share stay in the first one only. Passages inside lines go the same way, whatever
+stands around them: runs of whole sentences that an earlier document has too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,36 @@ LEAST_DOCS = 3
 """Documents that have to have a line shorter than LEAST_WORDS."""
 FIELD_WORDS = 10
 """Shorter lines have no variable field."""
+PASSAGE_WORDS = 20
+"""Least words of a passage inside a line."""
+SENTENCE_END = "(?<=[.!?]) "
+"""Where a line is split into sentences."""
+
+
+def passage_runs(line: Column) -> Column:
+    """(start, n, key) of runs of sentences: from each sentence on, and up to each, as few as have
+    PASSAGE_WORDS words. Together they cover every longer run."""
+
+    def runs(s: Column, words: Column, back: Column) -> Column:
+        def least(sizes: Column, at: Column) -> Column:
+            def add(run: Column, size: Column) -> Column:
+                longer = F.struct((run["words"] + size).alias("words"), (run["n"] + 1).alias("n"))
+                return F.when(run["words"] >= PASSAGE_WORDS, run).otherwise(longer)
+
+            none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"))
+            return F.aggregate(F.slice(sizes, at + 1, PASSAGE_WORDS), none, add, lambda run: F.when(run["words"] >= PASSAGE_WORDS, run["n"]))
+
+        ahead = F.transform(words, lambda _, at: F.struct(at.alias("start"), least(words, at).alias("n")))
+        behind = F.transform(back, lambda _, at: F.struct(at.alias("start"), least(back, at).alias("n")))
+        behind = F.transform(behind, lambda b: F.struct((F.size(s) - b["start"] - b["n"]).alias("start"), b["n"].alias("n")))
+        found = F.array_distinct(F.filter(F.concat(ahead, behind), lambda b: b["n"].isNotNull()))
+        return F.transform(found, lambda b: F.struct(b["start"].alias("start"), b["n"].alias("n"), F.xxhash64(F.slice(s, b["start"] + 1, b["n"])).alias("key")))
+
+    def sized(s: Column) -> Column:
+        words = F.transform(s, lambda x: F.size(F.split(x, " ")))
+        return F.transform(F.array(words), lambda w: F.transform(F.array(F.reverse(w)), lambda b: runs(s, w, b))[0])[0]
+
+    return F.transform(F.array(F.split(F.regexp_replace(line, r"[0-9]+", "0"), SENTENCE_END)), sized)[0]
 
 
 def template_keys(line: Column) -> Column:
@@ -49,9 +80,20 @@ def template_keys(line: Column) -> Column:
     return F.transform(F.array(words), keys)[0]
 
 
+def repeated_passages(lines: DataFrame) -> DataFrame:
+    """(doc_id, line, sentence): sentences, by place from 0, of the passages inside ``lines``
+    (doc_id, line, words) that a document with a smaller doc_id has."""
+    long = lines.where(F.size(F.split("words", " ")) >= PASSAGE_WORDS)
+    runs = checkpointed(long.select("doc_id", "line", F.inline(passage_runs(F.col("words")))))
+    first = runs.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = runs.join(first, "key").where("doc_id > first")
+    return later.select("doc_id", "line", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("sentence"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): places, from 0, of the lines whose template a document with a smaller
-    doc_id has. Documents without such lines are left out."""
+    """(doc_id, lines, sentences): places, from 0, of the lines whose template a document with a smaller
+    doc_id has, and of the sentences of such passages inside lines, as line * 2**32 + sentence.
+    Documents without either are left out."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     short = (F.size(F.split("words", " ")) < LEAST_WORDS).alias("short")
     parsed = checkpointed(lines.select("doc_id", "line", short, template_keys(F.col("words")).alias("keys")).where("size(keys) > 0"))
@@ -60,23 +102,31 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     common = keyed.where("short").select("key", "doc_id").distinct().groupBy("key")
     common = common.agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where(F.col("docs") >= LEAST_DOCS)
     later = keyed.join(first.select("key", "first").union(common.select("key", "first")), "key").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    whole = later.select("doc_id", "line", F.lit(None).cast("long").alias("sentence"))
+    inside = repeated_passages(lines).select("doc_id", F.lit(None).cast("int"), F.col("line") * F.lit(2**32) + F.col("sentence"))
+    return whole.union(inside).groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.collect_set("sentence").alias("sentences"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) with recurring lines taken out of text,
-    and n_dropped, their number.
+    """``docs`` (doc_id, text and any other columns) with recurring lines and passages taken
+    out of text, and n_dropped, the number of lines taken out or shortened.
 
     Null texts stay null. A document all of whose lines recur keeps an empty text; it is for
     the caller to keep or drop it. A column named n_dropped is replaced.
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
     rows = docs.select("doc_id", F.struct(*kept).alias("row")).join(checkpointed(repeated_lines(docs)), "doc_id", "left")
-    rest = F.filter(F.split("row.text", "\n"), lambda _, at: ~F.array_contains("lines", at))
+
+    def shortened(line: Column, at: Column) -> Column:
+        kept = F.filter(F.split(line, SENTENCE_END), lambda _, k: ~F.array_contains("sentences", at * F.lit(2**32) + k))
+        return F.when(~F.array_contains("lines", at) & (F.size(kept) > 0), F.array_join(kept, " "))
+
+    rest = F.transform(F.split("row.text", "\n"), shortened)
+    changed = F.array_union("lines", F.transform("sentences", lambda c: F.shiftright(c, 32).cast("int")))
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
     return rows.select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept],
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_dropped"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size(changed)).alias("n_dropped"),
     )
 
 

@@ -141,3 +141,12 @@ def test_short_lines_that_many_documents_have_stay_in_the_first_one_only(spark):
     rows = [(k, f"{text}\nRead more\n\n{k}") for k, text in enumerate(own)]
     texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert texts == {0: rows[0][1]} | {k: f"{own[k]}\n\n{k}" for k in (1, 2, 3)}
+
+
+def test_passages_inside_lines_stay_in_the_first_document_only(spark):
+    draw = random.Random(8)
+    own = [f"{sentence(draw, 9)}." for _ in range(6)]
+    passage = " ".join(f"{sentence(draw, n)}." for n in (12, 3, 30, 1, 9, 2))
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}\n\n{own[4]}"), (3, f"{own[5]}\n{passage}")]
+    found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"{own[2]} {own[3]}\n\n{own[4]}", 1), 3: (own[5], 1)}
