@@ -19,11 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stationcast.llm.byte_columns import contents, slices, strings
 from stationcast.llm.graph import parquet_table
 
-SLICE_BYTES = 1 << 24
-"""Texts taken at once; a longer text is taken alone."""
-
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the tokenizer file: printable characters stand
@@ -68,34 +66,14 @@ def _prepared(tokenizer_json: str) -> tuple[Tokenizer, np.ndarray, pa.Array]:
     return tokenizer, certain_cuts(tokens), pa.array(tokens, pa.large_binary())
 
 
-def _contents(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(offsets from 0, bytes) of an array of strings or bytes without nulls."""
-    _, offsets, data = array.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return offsets - offsets[0], data
-
-
-def _slices(texts: pa.Array) -> Iterable[pa.Array]:
-    """``texts`` in runs of at most SLICE_BYTES, or of one longer text."""
-    ends, start = _contents(texts)[0][1:], 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-        yield texts.slice(start, stop - start)
-        start = stop
-
-
 def _encode_slice(tokenizer_json: str, texts: pa.Array) -> pa.Array:
     tokenizer, free, _ = _prepared(tokenizer_json)
-    offsets, data = _contents(texts)
+    offsets, data = contents(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[1:-1] = free[data[:-1], data[1:]]
     begins[offsets] = True
     starts = np.flatnonzero(begins[:-1])
-    bounds = pa.py_buffer(np.append(starts, offsets[-1]).astype(np.int64))
-    fragments = pa.Array.from_buffers(pa.large_string(), len(starts), [None, bounds, pa.py_buffer(data)])
-    distinct = fragments.dictionary_encode()
+    distinct = strings(np.append(starts, offsets[-1]), data).dictionary_encode()
     encoded = tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
     ids = pa.array([e.ids for e in encoded], pa.large_list(pa.int32())).take(distinct.indices)
     at = np.searchsorted(starts, offsets)
@@ -106,8 +84,7 @@ def _encode_slice(tokenizer_json: str, texts: pa.Array) -> pa.Array:
 def encode(tokenizer_json: str, texts: pa.Array) -> pa.Array:
     """Ids of each text (null: empty), as the tokenizer gives them without special tokens added.
     The text of an added token, such as an end-of-text mark, has that token's id."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    found = [_encode_slice(tokenizer_json, part) for part in _slices(texts)]
+    found = [_encode_slice(tokenizer_json, part) for part in slices(texts)]
     return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
 
@@ -117,7 +94,7 @@ def decode(tokenizer_json: str, ids: pa.Array) -> pa.Array:
     tokens, texts = _prepared(tokenizer_json)[2], []
     for one in ids:
         values = one.values
-        data = _contents(tokens.take(values))[1] if values is not None and len(values) else np.empty(0, np.uint8)
+        data = contents(tokens.take(values))[1] if values is not None and len(values) else np.empty(0, np.uint8)
         texts.append(data.tobytes().decode("utf-8", "replace"))
     return pa.array(texts, pa.string())
 

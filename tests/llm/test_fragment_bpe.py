@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stationcast.llm import byte_columns
 from stationcast.llm import fragment_bpe as bpe
 
 
@@ -50,7 +51,7 @@ def test_cuts_are_between_bytes_that_no_token_has_side_by_side(file):
 
 
 def test_slices_and_long_texts(file, monkeypatch):
-    monkeypatch.setattr(bpe, "SLICE_BYTES", 100)
+    monkeypatch.setattr(byte_columns, "SLICE_BYTES", 100)
     texts = ["", "a long text " * 50_000, "short", "", " " * 300_000 + "x", "z" * 20_000, ""]
     expected = [e.ids for e in Tokenizer.from_str(file).encode_batch(texts, add_special_tokens=False)]
     assert bpe.encode(file, pa.array(texts)).to_pylist() == expected
