@@ -25,12 +25,12 @@ def strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
-def slices(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` (null: empty) in runs of at most ``size`` bytes, or of one longer text."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends, start = contents(texts)[0][1:], 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + (size or SLICE_BYTES), "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield texts.slice(start, stop - start)
         start = stop

@@ -2,8 +2,8 @@
 
 Two bytes that stand side by side in no token of the vocabulary can never be merged, so a text
 may be cut between them, its fragments encoded on their own and the ids put together. Most of
-these cuts lie before a space, so fragments are about as short as words and repeat often: of
-each batch of texts only the distinct fragments are encoded, and no text is too long.
+these cuts lie before a space, so fragments are about as short as words and repeat often: only
+the distinct ones are encoded, and no text is too long.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +23,11 @@ from tokenizers import Tokenizer
 from stationcast.llm.byte_columns import contents, slices, strings
 from stationcast.llm.graph import parquet_table
 
+SLICE_BYTES = 1 << 22
+"""Texts encoded at once; a longer text is taken alone."""
+REMEMBERED_BYTES = 1 << 26
+"""Fragments and ids that an encoder remembers have at most about this many bytes."""
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the tokenizer file: printable characters stand
@@ -58,45 +64,78 @@ def certain_cuts(tokens: Iterable[bytes]) -> np.ndarray:
     return free
 
 
+class FragmentEncoder:
+    """Encodes and decodes with one tokenizer, and remembers the ids of fragments that it met."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self.tokenizer, tokens = Tokenizer.from_str(tokenizer_json), token_bytes(tokenizer_json)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.cuts, self.tokens = certain_cuts(tokens), pa.array(tokens, pa.large_binary())
+        self.token_sizes = np.array([len(token) for token in tokens])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
+
+    def _learn(self, fragments: pa.Array) -> None:
+        """Encode new fragments.
+
+        Where one fragment's end and another's leading space are a certain cut, both can be
+        encoded in one string; its ids are told apart by their tokens' bytes. That takes less
+        memory than to encode them one by one, as is done with the few others.
+        """
+        bounds, data = contents(fragments)
+        joins = (data[bounds[:-1]] == 0x20) & self.cuts[data[bounds[1:] - 1], 0x20]
+        together, single = fragments.filter(pa.array(joins)), fragments.filter(pa.array(~joins))
+        ends, text = contents(together)
+        joined = self.tokenizer.encode_batch_fast([text.tobytes().decode()], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, np.int32)
+        starts = np.searchsorted(np.cumsum(self.token_sizes[ids]), ends, "right")
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(single.to_pylist(), add_special_tokens=False)]
+        self.known = pa.concat_arrays([self.known, together, single])
+        self.known_ids = pa.concat_arrays(
+            [self.known_ids, pa.LargeListArray.from_arrays(starts, ids), pa.array(others, pa.large_list(pa.int32()))]
+        )
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
+        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        offsets, data = contents(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = self.cuts[data[:-1], data[1:]]
+        begins[offsets] = True
+        starts = np.flatnonzero(begins[:-1])
+        fragments = strings(np.append(starts, offsets[-1]), data).dictionary_encode()
+        distinct = fragments.dictionary
+        places = pc.index_in(distinct, value_set=self.known)
+        if places.null_count:
+            self._learn(distinct.filter(places.is_null()))
+            places = pc.index_in(distinct, value_set=self.known)
+        ids = self.known_ids.take(places.take(fragments.indices))
+        at = np.searchsorted(starts, offsets)
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ids.offsets)[at], pa.int32()), ids.flatten())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text (null: empty), as the tokenizer gives them without special tokens added.
+        The text of an added token, such as an end-of-text mark, has that token's id."""
+        found = [self._encode_slice(part) for part in slices(texts, SLICE_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text that each list of ids (null: none) stands for, special tokens included. Bytes
+        that are no UTF-8 become replacement characters."""
+        texts = []
+        for one in ids:
+            data = contents(self.tokens.take(one.values))[1] if one.is_valid else np.empty(0, np.uint8)
+            texts.append(data.tobytes().decode("utf-8", "replace"))
+        return pa.array(texts, pa.string())
+
+
 @cache
-def _prepared(tokenizer_json: str) -> tuple[Tokenizer, np.ndarray, pa.Array]:
-    tokenizer, tokens = Tokenizer.from_str(tokenizer_json), token_bytes(tokenizer_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer, certain_cuts(tokens), pa.array(tokens, pa.large_binary())
-
-
-def _encode_slice(tokenizer_json: str, texts: pa.Array) -> pa.Array:
-    tokenizer, free, _ = _prepared(tokenizer_json)
-    offsets, data = contents(texts)
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = free[data[:-1], data[1:]]
-    begins[offsets] = True
-    starts = np.flatnonzero(begins[:-1])
-    distinct = strings(np.append(starts, offsets[-1]), data).dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
-    ids = pa.array([e.ids for e in encoded], pa.large_list(pa.int32())).take(distinct.indices)
-    at = np.searchsorted(starts, offsets)
-    ends = np.asarray(ids.offsets)[at] if len(ids) else at
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())
-
-
-def encode(tokenizer_json: str, texts: pa.Array) -> pa.Array:
-    """Ids of each text (null: empty), as the tokenizer gives them without special tokens added.
-    The text of an added token, such as an end-of-text mark, has that token's id."""
-    found = [_encode_slice(tokenizer_json, part) for part in slices(texts)]
-    return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
-
-
-def decode(tokenizer_json: str, ids: pa.Array) -> pa.Array:
-    """The text that each list of ids (null: none) stands for, special tokens included. Bytes
-    that are no UTF-8 become replacement characters."""
-    tokens, texts = _prepared(tokenizer_json)[2], []
-    for one in ids:
-        values = one.values
-        data = contents(tokens.take(values))[1] if values is not None and len(values) else np.empty(0, np.uint8)
-        texts.append(data.tobytes().decode("utf-8", "replace"))
-    return pa.array(texts, pa.string())
+def encoder(tokenizer_json: str) -> FragmentEncoder:
+    """The encoder for a tokenizer file's text, kept as long as the process runs."""
+    return FragmentEncoder(tokenizer_json)
 
 
 def read_tokenizer(path: str) -> str:
@@ -115,7 +154,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def to_ids(texts: pa.Array) -> pa.Array:
-        return encode(file.value, texts)
+        return encoder(file.value).encode(texts)
 
     return docs.withColumn("token_ids", to_ids("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -126,7 +165,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def to_text(ids: pa.Array) -> pa.Array:
-        return decode(file.value, ids)
+        return encoder(file.value).decode(ids)
 
     return encoded.withColumn("decoded", to_text("token_ids"))
 

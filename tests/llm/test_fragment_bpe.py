@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from stationcast.llm import byte_columns
 from stationcast.llm import fragment_bpe as bpe
 
 
@@ -30,16 +29,16 @@ def made_up_texts(n: int) -> list[str]:
 def test_ids_and_texts_equal_the_library(file):
     library = Tokenizer.from_str(file)
     texts = made_up_texts(20_000)
-    ids = bpe.encode(file, pa.array(texts))
+    ids = bpe.encoder(file).encode(pa.array(texts))
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert ids.to_pylist() == expected
-    assert bpe.decode(file, ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
+    assert bpe.encoder(file).decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
 def test_any_ids_decode_as_the_library_does(file):
     draw = random.Random(3)
     ids = [[draw.randrange(50_257) for _ in range(draw.randint(0, 12))] for _ in range(3_000)]
-    got = bpe.decode(file, pa.array(ids, pa.list_(pa.int32())))
+    got = bpe.encoder(file).decode(pa.array(ids, pa.list_(pa.int32())))
     assert got.to_pylist() == Tokenizer.from_str(file).decode_batch(ids, skip_special_tokens=False)
 
 
@@ -51,11 +50,12 @@ def test_cuts_are_between_bytes_that_no_token_has_side_by_side(file):
 
 
 def test_slices_and_long_texts(file, monkeypatch):
-    monkeypatch.setattr(byte_columns, "SLICE_BYTES", 100)
+    monkeypatch.setattr(bpe, "SLICE_BYTES", 100)
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 1000)
     texts = ["", "a long text " * 50_000, "short", "", " " * 300_000 + "x", "z" * 20_000, ""]
     expected = [e.ids for e in Tokenizer.from_str(file).encode_batch(texts, add_special_tokens=False)]
-    assert bpe.encode(file, pa.array(texts)).to_pylist() == expected
-    assert bpe.encode(file, pa.array(texts).slice(2, 3)).to_pylist() == expected[2:5]
+    assert bpe.encoder(file).encode(pa.array(texts)).to_pylist() == expected
+    assert bpe.encoder(file).encode(pa.array(texts).slice(2, 3)).to_pylist() == expected[2:5]
 
 
 def test_documents_keep_their_columns_and_nulls_are_empty(spark):
