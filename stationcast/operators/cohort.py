@@ -6,11 +6,11 @@ cohort is the N capital series with the most observation rows, enriched with
 station position and country attributes.
 
 Join strategy. ``countries`` holds one row per country, a size fixed by the
-world rather than by the data, so it is broadcast explicitly. The top-N key
-list holds at most N rows and is broadcast too. The station dimension grows
-with the number of stations, so it gets no hint: the optimizer broadcasts it
-from its measured size when that is small and adaptive execution re-plans at
-run time, otherwise the join shuffles on the series key.
+world rather than by the data, so it is broadcast explicitly, and so is a
+top-N key list of at most BROADCAST_KEYS rows. The station dimension and longer
+key lists grow with the number of stations, so they get no hint: the optimizer
+broadcasts them from their measured size when that is small and adaptive
+execution re-plans at run time, otherwise the join shuffles on the series key.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationcast.schemas import SERIES_KEYS
+from stationcast.schemas import SERIES_KEYS, TARGET_COL
 
 KEYS = list(SERIES_KEYS)
+BROADCAST_KEYS = 10_000
+"""Longest top-N key list that is broadcast whatever its measured size."""
 
 
 def match_capital_stations(stations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -78,10 +80,11 @@ def top_n_entities(counts: DataFrame, n: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def restrict_to_top_n(observations: DataFrame, top: DataFrame) -> DataFrame:
-    """Observations of the top series. The key list has at most N rows, so it
-    is broadcast and the fact table is filtered without a shuffle."""
-    return observations.join(F.broadcast(top.select(*KEYS)), KEYS, "left_semi")
+def restrict_to_top_n(observations: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:
+    """Observations of the ``n`` top series. Up to BROADCAST_KEYS the key list is broadcast,
+    and the fact table is filtered without a shuffle."""
+    keys = top.select(*KEYS)
+    return observations.join(F.broadcast(keys) if n <= BROADCAST_KEYS else keys, KEYS, "left_semi")
 
 
 def station_attributes(stations: DataFrame) -> DataFrame:
@@ -106,18 +109,34 @@ def enrich_country(observations: DataFrame, countries: DataFrame) -> DataFrame:
     return joined.select(*observations.columns, "region", "continent")
 
 
-def build_cohort(observations: DataFrame, stations: DataFrame, countries: DataFrame, n: int = 10) -> DataFrame:
+def build_cohort(observations: DataFrame, stations: DataFrame, countries: DataFrame, n: int = 10,
+                 top: DataFrame | None = None) -> DataFrame:
     """Enriched observations of the ``n`` capital series with the most rows.
 
     Ranking counts raw rows, before any cleaning; nothing is deduplicated
-    here, so null targets and repeats remain for the cleaning steps.
+    here, so null targets and repeats remain for the cleaning steps. ``top``
+    gives the series if they are known already.
     """
-    capitals = match_capital_stations(stations, countries)
-    top = top_n_entities(entity_record_counts(observations, capitals), n)
-    selected = restrict_to_top_n(observations, top)
+    if top is None:
+        top = top_n_entities(entity_record_counts(observations, match_capital_stations(stations, countries)), n)
+    selected = restrict_to_top_n(observations, top, n)
     return enrich_country(enrich_station(selected, stations), countries)
 
 
+def series_counts(observations: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per series of the observations: count (rows), with_target (rows whose target is not
+    null), capital (whether it is a capital series) and matches (rows that enrichment makes of
+    each of its rows).
+
+    One pass over the observations; what selection and enrichment leave of them follows from
+    these counts.
+    """
+    per_series = observations.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"), F.count(TARGET_COL).alias("with_target"))
+    capitals = match_capital_stations(stations, countries).withColumn("capital", F.lit(True))
+    matches = enrich_country(station_attributes(stations), countries).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("matches"))
+    return per_series.join(capitals, KEYS, "left").join(matches, KEYS, "left").na.fill({"capital": False, "matches": 0})
+
+
 def country_coverage(observations: DataFrame, stations: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country of ``countries``: distinct listed stations, capital
     stations and observation rows of its stations (any city spelling).

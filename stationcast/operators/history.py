@@ -17,12 +17,15 @@ one row per timestamp, which bounds the size of each window partition.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from stationcast.functions.columns import calendar_columns
-from stationcast.schemas import FEATURE_COLUMNS, SERIES_KEYS, TARGET_COL, TIME_COL
+from stationcast.schemas import FEATURE_COLUMNS, FEATURES, SERIES_KEYS, TARGET_COL, TIME_COL
 
 
 @dataclass(frozen=True)
@@ -147,13 +150,23 @@ def select_model_columns(df: DataFrame) -> DataFrame:
 HISTORY_COLUMNS = ("prev_day_min_temp", "rolling_7d_min_temp", "rolling_30d_min_temp", "temp_trend")
 
 
+def has_history(series: SeriesSpec = WEATHER_SERIES) -> Column:
+    """Whether a row's target history exists: the target's lag, both rolling means
+    and the trend are non-null (NaN counts as present)."""
+    names = (series.lag_names[0], series.short_mean_name, series.long_mean_name, series.trend_name)
+    return reduce(and_, [F.col(c).isNotNull() for c in names])
+
+
+def is_complete() -> Column:
+    """Whether a row has no null and no NaN in any feature-table column."""
+    present = [F.col(f.name).isNotNull() for f in FEATURES.fields]
+    numbers = [~F.isnan(f.name) for f in FEATURES.fields if isinstance(f.dataType, DoubleType)]
+    return reduce(and_, present + numbers)
+
+
 def drop_incomplete_history(df: DataFrame, series: SeriesSpec = WEATHER_SERIES) -> DataFrame:
-    """Rows whose target history exists: the target's lag, both rolling means
-    and the trend are non-null (NaN counts as present). Other nulls stay."""
-    cond = F.lit(True)
-    for c in (series.lag_names[0], series.short_mean_name, series.long_mean_name, series.trend_name):
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
+    """Rows whose target history exists. Other nulls stay."""
+    return df.filter(has_history(series))
 
 
 def drop_incomplete_features(df: DataFrame) -> DataFrame:

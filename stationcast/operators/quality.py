@@ -8,6 +8,8 @@ repeats is collapsed before the shuffle instead of landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,16 +72,18 @@ def _version_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
 
 
-def conflicting_keys(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """Keys that have more than one distinct version of their row."""
-    keys = list(keys)
-    return _version_range(df, keys).filter(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(*keys)
+def rows_of_keys(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (``left_anti``: is not), null equal to null."""
+    other = keys.select(*[F.col(c).alias(f"__{c}") for c in keys.columns])
+    return df.join(other, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys.columns]), how)
 
 
-def conflicting_rows(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """All rows of keys that the repeat rule drops, for quarantine."""
-    keys = list(keys)
-    return df.join(conflicting_keys(df, keys), keys, "left_semi")
+def apply_repeat_rule_to(df: DataFrame, repeated: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
+    """The repeat rule for a table whose ``repeated`` keys are known, with column conflict (see
+    :func:`key_validation`): other rows are not compared and need no shuffle if those are few."""
+    repeated = repeated.select(*keys, "conflict")
+    again = rows_of_keys(df, repeated.where("NOT conflict").select(*keys)).distinct()
+    return rows_of_keys(df, repeated.select(*keys), "left_anti").unionByName(again)
 
 
 def key_validation(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY) -> DataFrame:

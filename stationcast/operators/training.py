@@ -10,7 +10,7 @@ encoded rows are cached once and shared by every grid point of that fold.
 Without subsampling, boosting is deterministic and sequential, so a model
 with fewer iterations is exactly the first trees of a longer one; each
 (fold, depth, step) therefore trains once with the largest ``maxIter`` of the
-grid and the validation MAE of every smaller ``maxIter`` is read from
+grid and the validation error of every smaller ``maxIter`` is read from
 ``evaluateEachIteration``, which scores every prefix of the ensemble in one
 pass. The fits themselves run concurrently from a small thread pool, the
 way ``CrossValidator(parallelism=...)`` does.
@@ -18,6 +18,7 @@ way ``CrossValidator(parallelism=...)`` does.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
@@ -32,12 +33,17 @@ from stationcast.operators import encoding
 from stationcast.schemas import TARGET_COL
 
 
+METRIC_LOSSES = {"mae": "absolute", "rmse": "squared"}
+"""Tuning metric -> the loss that Spark averages for it."""
+
+
 @dataclass(frozen=True)
 class TuningSpec:
-    """Grid, folds and fixed settings of the boosted-tree search.
+    """Grid, folds, metric and fixed settings of the boosted-tree search.
 
     The grid is ordered by maxIter, then maxDepth, then stepSize ascending;
-    ties of the mean validation MAE go to the earliest grid point.
+    ties of the mean validation error go to the earliest grid point. The error
+    is measured by ``metric``, ``mae`` or ``rmse``.
     """
 
     max_iters: tuple[int, ...] = (50, 100)
@@ -47,6 +53,11 @@ class TuningSpec:
     max_bins: int = 32
     seed: int = 20240101
     parallelism: int = 8
+    metric: str = "mae"
+
+    def __post_init__(self) -> None:
+        if self.metric not in METRIC_LOSSES:
+            raise ValueError(f"unknown tuning metric {self.metric!r}, expected one of {', '.join(METRIC_LOSSES)}")
 
     def grid(self) -> list[tuple[int, int, float]]:
         return [
@@ -103,17 +114,12 @@ def fit_gbt(train: DataFrame, max_iter: int, max_depth: int, step_size: float,
     return gbt_pipeline(max_iter, max_depth, step_size, spec).fit(spread_for_training(train))
 
 
-CV_SCHEMA = (
-    "max_iter INT, max_depth INT, step_size DOUBLE, fold INT, train_rows BIGINT, "
-    "validation_rows BIGINT, validation_mae DOUBLE"
-)
-
-
 def cross_validate(spark: SparkSession, train: DataFrame, fold_col: str = "fold",
                    spec: TuningSpec = DEFAULT_TUNING, label: str = TARGET_COL) -> DataFrame:
-    """Validation MAE of every grid point on every fold (one row each).
+    """Validation error of every grid point on every fold (one row each).
 
-    Each fit trains on the other folds and is scored on its own fold.
+    Each fit trains on the other folds and is scored on its own fold. The error's
+    column is named for the metric, such as validation_mae.
     """
     longest = max(spec.max_iters)
     prepared = []
@@ -132,7 +138,9 @@ def cross_validate(spark: SparkSession, train: DataFrame, fold_col: str = "fold"
         def run(task):
             (fold, fit_data, val_data, n_fit, n_val), depth, step = task
             model: GBTRegressionModel = gbt_regressor(longest, depth, step, spec, label).fit(fit_data)
-            errors = model.evaluateEachIteration(val_data, "absolute")
+            errors = model.evaluateEachIteration(val_data, METRIC_LOSSES[spec.metric])
+            if spec.metric == "rmse":
+                errors = [math.sqrt(e) for e in errors]
             return [
                 (it, depth, float(step), fold, n_fit, n_val, float(errors[it - 1]))
                 for it in sorted(spec.max_iters)
@@ -146,17 +154,20 @@ def cross_validate(spark: SparkSession, train: DataFrame, fold_col: str = "fold"
             fit_data.unpersist()
             val_data.unpersist()
     rows.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-    return spark.createDataFrame(rows, CV_SCHEMA)
+    return spark.createDataFrame(
+        rows, "max_iter INT, max_depth INT, step_size DOUBLE, fold INT, train_rows BIGINT, validation_rows BIGINT, "
+        f"validation_{spec.metric} DOUBLE"
+    )
 
 
-def cv_summary(cv: DataFrame) -> DataFrame:
-    """Mean validation MAE per grid point."""
-    return cv.groupBy("max_iter", "max_depth", "step_size").agg(F.avg("validation_mae").alias("mean_mae"))
+def cv_summary(cv: DataFrame, metric: str = "mae") -> DataFrame:
+    """Mean validation error per grid point."""
+    return cv.groupBy("max_iter", "max_depth", "step_size").agg(F.avg(f"validation_{metric}").alias(f"mean_{metric}"))
 
 
-def best_grid_point(cv: DataFrame) -> DataFrame:
-    """The grid point with the least mean MAE, ties to the earliest in grid order."""
-    return cv_summary(cv).orderBy("mean_mae", "max_iter", "max_depth", "step_size").limit(1)
+def best_grid_point(cv: DataFrame, metric: str = "mae") -> DataFrame:
+    """The grid point with the least mean error, ties to the earliest in grid order."""
+    return cv_summary(cv, metric).orderBy(f"mean_{metric}", "max_iter", "max_depth", "step_size").limit(1)
 
 
 def tree_shapes(model: PipelineModel) -> list[tuple[int, float, int, int]]:

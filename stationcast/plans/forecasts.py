@@ -45,7 +45,7 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, config: ForecastConfi
     The forecast is null for a series that lacks a history feature or its position, and for
     all of them if no feature row exists to learn from.
     """
-    folder = files.work_dir(spark, "daily", jobs.checkpoint_name(spark, data_dir, config))
+    folder = files.new_folder(spark, "daily")
     rows = next_day_rows(flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), config.top_n)), config)
     features = saved_features(spark, data_dir, config)
     complete = rows.na.drop(subset=[*HISTORY, "latitude", "longitude"])
@@ -53,14 +53,14 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, config: ForecastConfi
         forecasts = complete.select(*SERIES_KEYS, F.lit(None).cast("double").alias("forecast_min_temp"))
     else:
         fitted = training.fit_gbt(features, *params)
-        version = files.commit_version(spark, f"{folder}/model", lambda path: fitted.write().save(path), "model")
-        model = PipelineModel.load(files.version_path(f"{folder}/model", version))
+        fitted.write().save(f"{folder}/model")
+        model = PipelineModel.load(f"{folder}/model")
         forecasts = model.transform(complete).select(*SERIES_KEYS, F.col("prediction").alias("forecast_min_temp"))
     result = rows.join(forecasts, list(SERIES_KEYS), "left").select(
         *SERIES_KEYS, "last_date", utc_day(TIME_COL).alias("forecast_date"), *HISTORY, "forecast_min_temp"
     )
-    files.publish(result, f"{folder}/forecasts")
-    return files.read_latest(spark, f"{folder}/forecasts", result.schema)
+    files.write_table(result, f"{folder}/forecasts")
+    return files.read_table(spark, f"{folder}/forecasts", result.schema)
 
 
 def lead_pairs(features: DataFrame, lead: int) -> DataFrame:

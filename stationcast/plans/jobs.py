@@ -70,7 +70,7 @@ def top_n_entities(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -
 def restrict_to_top_n(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
     """Observation rows of the top-N capital series."""
     i = read_inputs(spark, data_dir)
-    return cohort.restrict_to_top_n(i.observations, top_n_entities(spark, data_dir, n))
+    return cohort.restrict_to_top_n(i.observations, top_n_entities(spark, data_dir, n), n)
 
 
 def enrich_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +84,31 @@ def enrich_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.enrich_all(read_inputs(spark, data_dir))
 
 
-def _cohort_counts(inputs: Inputs, n: int) -> tuple[list[tuple[str, int]], DataFrame]:
-    """Rows of the stages raw, capital, top_n and enriched, and the enriched cohort."""
-    capitals = cohort.match_capital_stations(inputs.stations, inputs.countries)
-    per_series = cohort.entity_record_counts(inputs.observations, capitals)
-    top = cohort.top_n_entities(per_series, n)
-    enriched = flows.ingest_flow(inputs, n)
-    total = lambda df: df.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    counts = [("raw", inputs.observations.count()), ("capital", total(per_series)), ("top_n", total(top))]
-    return [*counts, ("enriched", enriched.count())], enriched
+def _select_cohort(spark: SparkSession, inputs: Inputs, n: int) -> tuple[dict[str, int], DataFrame]:
+    """Rows per stage (raw, capital, top_n, enriched, target_present) and the enriched cohort.
+
+    The observations are counted per series once, into a small table from which both the stage
+    counts and the top series are taken.
+    """
+    folder = files.new_folder(spark, "series_counts")
+    files.write_table(cohort.series_counts(inputs.observations, inputs.stations, inputs.countries), folder)
+    series = spark.read.parquet(folder)
+    top = cohort.top_n_entities(series.where("capital"), n)
+    every = series.agg(F.sum("count").alias("raw"), F.sum(F.when(F.col("capital"), F.col("count"))).alias("capital")).first()
+    kept = top.agg(
+        F.sum("count").alias("top_n"), F.sum(F.col("count") * F.col("matches")).alias("enriched"),
+        F.sum(F.col("with_target") * F.col("matches")).alias("target_present"),
+    ).first()
+    counts = {stage: rows or 0 for stage, rows in (every.asDict() | kept.asDict()).items()}
+    return counts, cohort.build_cohort(inputs.observations, inputs.stations, inputs.countries, n, top)
 
 
 def ingest_flow(spark: SparkSession, data_dir: str, n: int = WEATHER.top_n) -> DataFrame:
     """The enriched cohort of the top-N capital series. The row count of every
     stage (raw, capital, top_n, enriched) is logged."""
-    counts, enriched = _cohort_counts(read_inputs(spark, data_dir), n)
-    for stage, rows in counts:
-        LOG.info("ingest stage %-8s rows %d", stage, rows)
+    counts, enriched = _select_cohort(spark, read_inputs(spark, data_dir), n)
+    for stage in ("raw", "capital", "top_n", "enriched"):
+        LOG.info("ingest stage %-8s rows %d", stage, counts[stage])
     return enriched
 
 
@@ -119,15 +127,21 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(profile, "column STRING, null_count BIGINT, total BIGINT")
 
 
+def _saved_cohort(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """(folder, rows) of the cohort without null targets, saved once with its null profile."""
+    def write(path: str) -> None:
+        files.write_table(_clean_cohort(spark, data_dir), f"{path}/rows")
+        files.write_table(quality.null_profile(spark.read.parquet(f"{path}/rows")).coalesce(1), f"{path}/null_profile")
+
+    path = files.stored(spark, files.work_dir(spark, "cohorts", checkpoint_name(spark, data_dir)), write)
+    _warn_of_nulls(spark.read.parquet(f"{path}/null_profile").collect())
+    return path, files.read_table(spark, f"{path}/rows", ENRICHED)
+
+
 def clean_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort without null targets. The nulls that remain are profiled
-    into a table under the checkpoint folder and logged as a warning; they never fail."""
-    cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
-    profile = quality.null_profile(cleaned).collect()
-    _warn_of_nulls(profile)
-    table = spark.createDataFrame(profile, "column STRING, null_count BIGINT, total BIGINT")
-    files.publish(table, files.work_dir(spark, "reports", "clean_flow_null_profile"))
-    return cleaned
+    into a table beside the saved rows and logged as a warning; they never fail."""
+    return _saved_cohort(spark, data_dir)[1]
 
 
 def _warn_of_nulls(profile: list[Row]) -> None:
@@ -143,12 +157,8 @@ def ingest_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the cleaned cohort read back from the saved table, so later
     stages start from files.
     """
-    folder = files.work_dir(spark, "cohorts", checkpoint_name(spark, data_dir))
-    cleaned = flows.clean_flow(flows.ingest_flow(read_inputs(spark, data_dir), WEATHER.top_n))
-    files.publish(cleaned, folder)
-    saved = files.read_latest(spark, folder, ENRICHED)
-    files.publish(quality.null_profile(saved), f"{folder}-null_profile")
-    files.publish(row_audit(spark, data_dir), f"{folder}-row_audit")
+    path, saved = _saved_cohort(spark, data_dir)
+    files.stored(spark, f"{path}/row_audit", lambda target: files.write_table(row_audit(spark, data_dir), target))
     return saved
 
 
@@ -291,26 +301,39 @@ def per_series_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 # -- data quality reports -------------------------------------------------------
 
 
-def _quarantine_conflicts(spark: SparkSession, data_dir: str, observations: DataFrame) -> None:
-    """Store the rows of keys that have several versions: well below 1 % of the table."""
-    folder = files.work_dir(spark, "quarantine", "conflicting_keys-" + checkpoint_name(spark, data_dir))
-    files.publish(quality.conflicting_rows(observations), folder)
+def _quarantine_conflicts(spark: SparkSession, observations: DataFrame, repeated: DataFrame) -> None:
+    """Store all rows of the keys that have several versions. ``repeated`` is a saved table, whose
+    size Spark knows before it picks the join."""
+    conflicts = repeated.where("conflict").select(*quality.OBSERVATION_KEY)
+    files.write_table(quality.rows_of_keys(observations, conflicts), files.new_folder(spark, "quarantine", "conflicting_keys"))
+
+
+def _repeated_keys(spark: SparkSession, observations: DataFrame) -> DataFrame:
+    """The report on repeated keys, saved and read back."""
+    folder = files.new_folder(spark, "reports", "repeated_keys")
+    files.write_table(quality.key_validation(observations), folder)
+    return spark.read.parquet(folder)
 
 
 def series_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated observation keys, exact repeats told from conflicts. The rows
     of conflicting keys are also written to a quarantine table."""
     obs = read_inputs(spark, data_dir).observations
-    _quarantine_conflicts(spark, data_dir, obs)
-    return quality.key_validation(obs)
+    repeated = _repeated_keys(spark, obs)
+    _quarantine_conflicts(spark, obs, repeated)
+    return repeated
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trusted row per (station, city, date). The rows of keys dropped for
-    conflicting versions are written to a quarantine table."""
+    conflicting versions are written to a quarantine table.
+
+    Only the rows of repeated keys are compared; all others pass through as they are.
+    """
     obs = read_inputs(spark, data_dir).observations
-    _quarantine_conflicts(spark, data_dir, obs)
-    return quality.apply_repeat_rule(obs)
+    repeated = _repeated_keys(spark, obs)
+    _quarantine_conflicts(spark, obs, repeated)
+    return quality.apply_repeat_rule_to(obs, repeated)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,9 +350,9 @@ def measure_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     (much smaller) table, so the observations are scanned once.
     """
     obs = read_inputs(spark, data_dir).observations
-    folder = files.work_dir(spark, "quarantine", "impossible_measures-" + checkpoint_name(spark, data_dir))
-    files.publish(quality.flagged_rows(obs), folder)
-    flagged = files.read_latest(spark, folder, quality.flagged_rows(obs).schema)
+    folder = files.new_folder(spark, "quarantine", "impossible_measures")
+    files.write_table(quality.flagged_rows(obs), folder)
+    flagged = spark.read.parquet(folder)
     reasons = flagged.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -369,22 +392,23 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_audit(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> DataFrame:
-    """Row counts at each stage of the forecast flow, and what each filter dropped."""
-    counts, enriched = _cohort_counts(read_inputs(spark, data_dir), config.top_n)
-    clean = flows.clean_flow(enriched)
-    complete_history = history.drop_incomplete_history(flows.model_rows(clean, config.history))
-    split = flows.split_features(history.drop_incomplete_features(complete_history), config)
-    sides = split.agg(
-        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "test").alias("test")
-    ).first()
-    counts += [
-        ("target_present", clean.count()), ("history_complete", complete_history.count()),
-        ("rows_complete", sides["train"] + sides["test"]), ("train", sides["train"]), ("test", sides["test"]),
-    ]
+    """Row counts at each stage of the forecast flow, and what each filter dropped.
+
+    The stages before the features follow from one count per series; the others are counted in
+    one pass over the cohort's model rows.
+    """
+    counts, enriched = _select_cohort(spark, read_inputs(spark, data_dir), config.top_n)
+    rows = flows.split_features(flows.model_rows(flows.clean_flow(enriched), config.history), config)
+    complete = history.has_history() & history.is_complete()
+    counts |= rows.agg(
+        F.count_if(history.has_history()).alias("history_complete"), F.count_if(complete).alias("rows_complete"),
+        F.count_if(complete & (F.col("split") == "train")).alias("train"), F.count_if(complete & (F.col("split") == "test")).alias("test"),
+    ).first().asDict()
+    stages = ("raw", "capital", "top_n", "enriched", "target_present", "history_complete", "rows_complete", "train", "test")
     out = []
-    for seq, (stage, n) in enumerate(counts, start=1):
-        dropped = None if stage in ("raw", "train", "test") else out[-1][2] - n
-        out.append((seq, stage, n, dropped))
+    for seq, stage in enumerate(stages, start=1):
+        dropped = None if stage in ("raw", "train", "test") else out[-1][2] - counts[stage]
+        out.append((seq, stage, counts[stage], dropped))
     return spark.createDataFrame(out, "seq INT, stage STRING, rows BIGINT, dropped BIGINT")
 
 
@@ -392,8 +416,8 @@ def row_audit(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATH
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table written as a headed CSV folder and read back."""
-    return files.sink_csv(feature_flow(spark, data_dir), files.work_dir(spark, "features_csv"))
+    """The feature table written as a headed CSV folder of this run and read back."""
+    return files.sink_csv(feature_flow(spark, data_dir), files.new_folder(spark, "features_csv"))
 
 
 def features_folder(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER) -> str:

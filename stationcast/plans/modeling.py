@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -66,29 +67,30 @@ def saved_features(spark: SparkSession, data_dir: str, config: ForecastConfig =
 def tune(spark: SparkSession, train: DataFrame, folder: str, spec: TuningSpec = DEFAULT_TUNING) -> TunedRun:
     """Cross-validate the grid on ``train``, refit the best point on all of
     it, and store both under ``folder``; reuse a stored run when present."""
+    def write(target: str) -> None:
+        folds = train.withColumn("fold", holdout.fold_column(spec.num_folds))
+        cv = training.cross_validate(spark, folds, "fold", spec)
+        best = training.best_grid_point(cv, spec.metric).first()
+        model = training.fit_gbt(train, best["max_iter"], best["max_depth"], best["step_size"], spec)
+        cv.write.parquet(f"{target}/cv")
+        model.write().save(f"{target}/model")
+
     with _LOCK:
-        found = files.latest_version(spark, folder)
-        if found is None:
-            folds = train.withColumn("fold", holdout.fold_column(spec.num_folds))
-            cv = training.cross_validate(spark, folds, "fold", spec)
-            best = training.best_grid_point(cv).first()
-            model = training.fit_gbt(train, best["max_iter"], best["max_depth"], best["step_size"], spec)
-
-            def write(target: str) -> None:
-                cv.write.parquet(f"{target}/cv")
-                model.write().save(f"{target}/model")
-
-            version = files.commit_version(spark, folder, write, "tuned-run")
-        else:
-            version = found[0]
-        path = files.version_path(folder, version)
-        cv = spark.read.parquet(f"{path}/cv")
-        best = training.best_grid_point(cv).first()
-        return TunedRun(
-            cv=cv,
-            best=(best["max_iter"], best["max_depth"], best["step_size"], best["mean_mae"]),
-            model=PipelineModel.load(f"{path}/model"),
-        )
+        path = files.stored(spark, folder, write)
+    cv = spark.read.parquet(f"{path}/cv")
+    best = training.best_grid_point(cv, spec.metric).first()
+    return TunedRun(
+        cv=cv,
+        best=(best["max_iter"], best["max_depth"], best["step_size"], best[f"mean_{spec.metric}"]),
+        model=PipelineModel.load(f"{path}/model"),
+    )
+
+
+def saved_model(spark: SparkSession, folder: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model stored at ``folder``, fitted and stored first if there is none."""
+    with _LOCK:
+        path = files.stored(spark, folder, lambda target: fit().write().save(f"{target}/model"))
+    return PipelineModel.load(f"{path}/model")
 
 
 def content_fingerprint(df: DataFrame) -> str:
@@ -121,13 +123,12 @@ def fixed_model(spark: SparkSession, data_dir: str, config: ForecastConfig = WEA
                 spec: TuningSpec = DEFAULT_TUNING) -> PipelineModel:
     """The boosted trees with the fixed settings, fitted on the train rows."""
     folder = files.work_dir(spark, "models", _digest(jobs.checkpoint_name(spark, data_dir, config), spec, FIXED_PARAMS))
-    with _LOCK:
-        found = files.latest_version(spark, folder)
-        if found is None:
-            split = flows.split_features(saved_features(spark, data_dir, config), config)
-            model = training.fit_gbt(split.filter(F.col("split") == "train"), *FIXED_PARAMS, spec)
-            found = (files.commit_version(spark, folder, lambda p: model.write().save(p), "model"), "model")
-        return PipelineModel.load(files.version_path(folder, found[0]))
+
+    def fit() -> PipelineModel:
+        split = flows.split_features(saved_features(spark, data_dir, config), config)
+        return training.fit_gbt(split.filter(F.col("split") == "train"), *FIXED_PARAMS, spec)
+
+    return saved_model(spark, folder, fit)
 
 
 # -- encoding reports -----------------------------------------------------------
@@ -137,15 +138,9 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.split_features(saved_features(spark, data_dir))
 
 
-def _preprocessing(spark: SparkSession, data_dir: str):
+def _preprocessing(spark: SparkSession, data_dir: str) -> PipelineModel:
     folder = files.work_dir(spark, "encoders", jobs.checkpoint_name(spark, data_dir))
-    with _LOCK:
-        found = files.latest_version(spark, folder)
-        if found is None:
-            train = _split(spark, data_dir).filter(F.col("split") == "train")
-            model = encoding.fit_preprocessing(train)
-            found = (files.commit_version(spark, folder, lambda p: model.write().save(p), "model"), "model")
-        return PipelineModel.load(files.version_path(folder, found[0]))
+    return saved_model(spark, folder, lambda: encoding.fit_preprocessing(_split(spark, data_dir).filter(F.col("split") == "train")))
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +273,7 @@ RESULTS = T.StructType(
 
 def write_results(spark: SparkSession, run: TunedRun, metrics: DataFrame, folder: str) -> DataFrame:
     """Write the results document (best settings, metrics by model and split,
-    numeric importances largest first) and return it read back as one row.
+    numeric importances largest first) to a new folder and return it read back as one row.
 
     The document is built from bounded summaries: one grid point, eight
     metric rows and the model's slot importances.
@@ -294,8 +289,8 @@ def write_results(spark: SparkSession, run: TunedRun, metrics: DataFrame, folder
         models,
         [{"feature": n, "importance": v} for n, v in numeric],
     )
-    files.publish(spark.createDataFrame([doc], RESULTS).coalesce(1), folder, "json")
-    return files.read_latest(spark, folder, RESULTS)
+    files.write_table(spark.createDataFrame([doc], RESULTS).coalesce(1), folder, "json")
+    return files.read_table(spark, folder, RESULTS, "json")
 
 
 def _score_and_report(spark: SparkSession, features: DataFrame, results_folder: str,
@@ -307,11 +302,11 @@ def _score_and_report(spark: SparkSession, features: DataFrame, results_folder:
     return _eight_rows(metrics)
 
 
-def sink_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run's results document, written as JSON and read back."""
+def sink_results_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The run's results document, written as JSON to ``folder`` (or one of its own) and read back."""
     run = tuned_run(spark, data_dir)
     metrics = _metrics_by_model_split(run.model.transform(_split(spark, data_dir)))
-    return write_results(spark, run, metrics, files.work_dir(spark, "results", jobs.checkpoint_name(spark, data_dir)))
+    return write_results(spark, run, metrics, folder or files.new_folder(spark, "results"))
 
 
 def results_by_model(document: DataFrame) -> DataFrame:
@@ -330,11 +325,9 @@ def results_by_model(document: DataFrame) -> DataFrame:
 def scan_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results document of the run, read back with its declared schema
     and flattened to one row per model."""
-    folder = files.work_dir(spark, "results", jobs.checkpoint_name(spark, data_dir))
-    document = files.read_latest(spark, folder, RESULTS)
-    if document is None:
-        document = sink_results_json(spark, data_dir)
-    return results_by_model(document)
+    folder = files.work_dir(spark, "results", "saved", jobs.checkpoint_name(spark, data_dir))
+    path = files.stored(spark, folder, lambda target: sink_results_json(spark, data_dir, target))
+    return results_by_model(files.read_table(spark, path, RESULTS, "json"))
 
 
 def forecast_run_all(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
@@ -342,10 +335,10 @@ def forecast_run_all(spark: SparkSession, data_dir: str, config: ForecastConfig
     """The whole run: quality reports, row audit, saved features, tuned trees,
     baselines, results document; returns the eight metric rows."""
     inputs = read_inputs(spark, data_dir)
-    reports = files.work_dir(spark, "reports", jobs.checkpoint_name(spark, data_dir, config))
-    files.publish(quality.key_validation(inputs.observations), f"{reports}/repeated_keys")
-    files.publish(quality.dimension_conflicts(inputs.stations, inputs.countries), f"{reports}/dimension_conflicts")
-    files.publish(jobs.row_audit(spark, data_dir, config), f"{reports}/row_audit")
+    reports = files.new_folder(spark, "runs")
+    files.write_table(quality.key_validation(inputs.observations), f"{reports}/repeated_keys")
+    files.write_table(quality.dimension_conflicts(inputs.stations, inputs.countries), f"{reports}/dimension_conflicts")
+    files.write_table(jobs.row_audit(spark, data_dir, config), f"{reports}/row_audit")
     return _score_and_report(spark, saved_features(spark, data_dir, config), f"{reports}/results", config, spec)
 
 
@@ -354,10 +347,10 @@ def resume_from_features(spark: SparkSession, features_folder: str, config: Fore
     """Restart from the feature table saved at ``features_folder``: split, tune,
     score and write the results. The raw tables are not needed; without a
     complete saved table this fails."""
-    features = files.read_latest(spark, features_folder, FEATURES)
-    if features is None:
+    saved = files.finished_write(spark, features_folder)
+    if saved is None:
         raise FileNotFoundError(f"no saved feature table at {features_folder}")
-    return _score_and_report(spark, features, f"{features_folder}-results", config, spec)
+    return _score_and_report(spark, files.read_table(spark, saved, FEATURES), files.new_folder(spark, "runs") + "/results", config, spec)
 
 
 def notebook_forecast_run(spark: SparkSession, data_dir: str, spec: TuningSpec = DEFAULT_TUNING) -> DataFrame:

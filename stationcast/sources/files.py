@@ -1,43 +1,26 @@
-"""Sinks: feature tables, quarantine tables and results documents.
+"""Files that jobs write: saved tables, CSV and JSON exports, models.
 
-A table folder is written as immutable versions plus an append-only
-manifest:
+Every write gets a folder of its own and holds plain Spark output, nothing else, so any reader can
+use it. Nothing is overwritten or removed. A folder counts as finished once it has the file
+``_SUCCESS``, which Spark adds after the last data file; what a stopped run left behind lacks it
+and is never read.
 
-    <folder>/versions/<version>/   the data of one write
-    <folder>/manifest/             one row per completed write
-
-A write goes to a fresh version folder and is recorded in the manifest only
-after Spark has committed it, so a write that stopped half way is never read
-as complete, and readers of the folder always see the latest complete
-version: a rerun replaces the output without deleting anything. Nothing here
-removes files; retention of old versions is left to the storage's lifecycle
-rules.
-
-Folders for a job's own outputs live under the session's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster is shared storage that every
-executor and the driver can reach.
+A job's own outputs live under the session's checkpoint folder (``spark.checkpoint.dir``), which
+on a cluster is shared storage that every executor and the driver can reach.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationcast.sources.tables import CSV_TIMESTAMP_FORMAT, scan_csv
 
-MANIFEST = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
-    ]
-)
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and job outputs.
@@ -64,9 +47,10 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "stationcast", *parts])
 
 
-def _new_version() -> str:
+def new_folder(spark: SparkSession, *parts: str) -> str:
+    """A folder for one run's output that no other run uses; names sort by time."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return work_dir(spark, *parts, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 CSV_OPTIONS = {
@@ -80,85 +64,82 @@ CSV_OPTIONS = {
 (Spark trims leading and trailing spaces when writing unless told not to)."""
 
 
-def commit_version(spark: SparkSession, folder: str, write, fmt: str, rows: int | None = None) -> str:
-    """Run ``write(path)`` into a fresh version folder of ``folder`` and, once
-    it has returned, record the version in the manifest. Returns the version."""
-    version = _new_version()
-    write(f"{folder}/versions/{version}")
-    entry = spark.createDataFrame([(version, fmt, rows, datetime.now(timezone.utc))], MANIFEST)
-    entry.coalesce(1).write.mode("append").parquet(f"{folder}/manifest")
-    return version
+def write_table(df: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to a new ``folder`` as ``parquet``, ``csv`` (headed, timestamps with
+    microseconds and UTC offset) or ``json``."""
+    if fmt == "csv":
+        df.write.options(**CSV_OPTIONS).csv(folder)
+    elif fmt == "json":
+        df.write.option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(folder)
+    elif fmt == "parquet":
+        df.write.parquet(folder)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
 
 
-def version_path(folder: str, version: str) -> str:
-    """Location of one committed version."""
-    return f"{folder}/versions/{version}"
+def read_table(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The table that :func:`write_table` wrote to ``folder``."""
+    if fmt == "csv":
+        return scan_csv(spark, folder, schema)
+    if fmt == "json":
+        return spark.read.schema(schema).option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
-def publish(df: DataFrame, folder: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table at ``folder`` and commit it.
+def _path(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop names them, for any storage that Spark can write to."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
 
-    Returns the version name. ``fmt`` is ``parquet`` (default), ``csv`` (with
-    a header, timestamps with microseconds and UTC offset) or ``json``.
-    """
-    if fmt not in ("parquet", "csv", "json"):
-        raise ValueError(f"unsupported format {fmt!r}")
 
-    def write(target: str) -> None:
-        writer = df.write.mode("errorifexists")
-        if fmt == "csv":
-            writer.options(**CSV_OPTIONS).csv(target)
-        elif fmt == "json":
-            writer.option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(target)
-        else:
-            writer.parquet(target)
-
-    return commit_version(df.sparkSession, folder, write, fmt)
-
-
-def latest_version(spark: SparkSession, folder: str) -> tuple[str, str] | None:
-    """(version, format) of the latest committed write at ``folder``, if any."""
-    try:
-        manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-        row = manifest.orderBy(F.col("version").desc()).select("version", "format").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write to ``folder`` ran to its end."""
+    system, mark = _path(spark, f"{folder}/_SUCCESS")
+    return system.exists(mark)
+
+
+def finished_write(spark: SparkSession, folder: str) -> str | None:
+    """The finished write among those to ``folder`` (see :func:`stored`), if there is one."""
+    for attempt in count():
+        path = f"{folder}/{attempt}"
+        if is_finished(spark, path):
+            return path
+        system, found = _path(spark, path)
+        if not system.exists(found):
             return None
-        raise
-    return None if row is None else (row["version"], row["format"])
 
 
-def read_latest(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
-    """The latest committed version at ``folder`` read with ``schema``, or None."""
-    found = latest_version(spark, folder)
-    if found is None:
-        return None
-    version, fmt = found
-    path = version_path(folder, version)
-    if fmt == "csv":
-        return scan_csv(spark, path, schema)
-    if fmt == "json":
-        return spark.read.schema(schema).option("timestampFormat", CSV_TIMESTAMP_FORMAT).json(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def stored(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Where the finished result of ``write`` lies; it is run only if there is none yet.
+
+    ``folder`` has a subfolder per attempt, numbered from 0. An attempt that was stopped stays
+    unfinished, and the next one begins in another subfolder.
+    """
+    done = finished_write(spark, folder)
+    if done is not None:
+        return done
+    for attempt in count():
+        path = f"{folder}/{attempt}"
+        system, found = _path(spark, path)
+        if not system.exists(found):
+            write(path)
+            system.createNewFile(_path(spark, f"{path}/_SUCCESS")[1])
+            return path
 
 
 def sink_csv(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to ``folder`` as CSV with a header, replacing what readers
-    of the folder see, and return the rows read back with ``df``'s schema."""
-    publish(df, folder, "csv")
-    return read_latest(df.sparkSession, folder, df.schema)
+    """Write ``df`` to a new ``folder`` as CSV with a header and return the rows read back."""
+    write_table(df, folder, "csv")
+    return read_table(df.sparkSession, folder, df.schema, "csv")
 
 
-def stage_checkpoint(spark: SparkSession, folder: str, build, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def stage_checkpoint(spark: SparkSession, folder: str, build: Callable[[], DataFrame], schema: T.StructType,
+                     fmt: str = "parquet") -> DataFrame:
     """The table saved at ``folder``, computing and saving it with ``build()``
-    only when no complete version exists.
+    only when no finished one exists.
 
     Later stages read the saved files, so their lineage starts at the
     checkpoint and a lost executor never forces the features to be rebuilt.
     """
-    saved = read_latest(spark, folder, schema)
-    if saved is not None:
-        return saved
-    publish(build(), folder, fmt)
-    return read_latest(spark, folder, schema)
+    path = stored(spark, folder, lambda target: write_table(build(), target, fmt))
+    return read_table(spark, path, schema, fmt)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def test_a_run_can_be_resumed_from_its_saved_features(spark, small_dir):
     assert len(whole) == 8 and all(n > 0 for n, _ in whole.values())
     folder = jobs.features_folder(spark, small_dir)
     assert _numbers(modeling.resume_from_features(spark, folder, spec=SMALL)) == whole
-    document = modeling.results_by_model(files.read_latest(spark, f"{folder}-results", modeling.RESULTS))
+    newest = sorted(Path(files.work_dir(spark, "runs")).iterdir())[-1]
+    document = modeling.results_by_model(spark.read.schema(modeling.RESULTS).json(f"{newest}/results"))
     assert {r["model"]: round(r["test_mae"], 9) for r in document.collect()} == {m: v[1] for (m, s), v in whole.items() if s == "test"}
     notebook = _numbers(modeling.notebook_forecast_run(spark, small_dir, SMALL))
     assert notebook == {k: v for k, v in whole.items() if k[0] == "GBT"}
@@ -53,7 +55,6 @@ def test_remaining_nulls_are_logged_as_a_warning(spark, small_dir, caplog):
 def test_conflicting_rows_are_quarantined(spark, small_dir):
     keys = ["station_id", "city_name", "date"]
     conflicts = jobs.series_key_validation(spark, small_dir).where("conflict")
-    folder = files.work_dir(spark, "quarantine", "conflicting_keys-" + jobs.checkpoint_name(spark, small_dir))
-    stored = spark.read.parquet(files.version_path(folder, files.latest_version(spark, folder)[0]))
+    stored = spark.read.parquet(str(sorted(Path(files.work_dir(spark, "quarantine", "conflicting_keys")).iterdir())[-1]))
     assert stored.count() == conflicts.agg(F.sum("copies")).first()[0] > 0
     assert stored.select(*keys).distinct().count() == conflicts.count()

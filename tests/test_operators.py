@@ -97,7 +97,9 @@ def test_repeat_rule_keeps_exact_repeats_once_and_drops_conflicts(spark):
     for cluster in (None, ("station_id", "city_name")):
         kept = quality.apply_repeat_rule(df, cluster_by=cluster)
         _same(_col(kept, "min_temp_c"), [10.0, 12.0, float("nan")])
-    assert [r["date"].day for r in quality.conflicting_keys(df).collect()] == [3]
+    repeated = quality.key_validation(df)
+    assert [r["date"].day for r in repeated.where("conflict").collect()] == [3]
+    _same(_col(quality.apply_repeat_rule_to(df, repeated).orderBy("date"), "min_temp_c"), [10.0, 12.0, float("nan")])
     lagged = history.add_history_features(quality.apply_repeat_rule(df, cluster_by=("station_id", "city_name")))
     _same(_col(lagged, "prev_day_min_temp"), [None, 10.0, 12.0])
 

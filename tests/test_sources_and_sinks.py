@@ -1,4 +1,4 @@
-"""Declared-schema scans, CSV round trips and committed table versions."""
+"""Declared-schema scans, CSV round trips and saved tables."""
 
 from __future__ import annotations
 
@@ -60,11 +60,11 @@ def test_sink_csv_round_trips_timestamps_and_doubles(spark):
     folder = _folder() + "/features"
     back = files.sink_csv(df, folder)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
-    again = files.sink_csv(df.limit(1), folder)
-    assert again.count() == 1
+    plain = spark.read.csv(folder, header=True)
+    assert plain.columns == df.columns and plain.count() == 2
 
 
-def test_checkpoint_reuses_a_complete_version_and_ignores_a_partial_one(spark):
+def test_checkpoint_reuses_a_finished_write_and_ignores_a_partial_one(spark):
     folder = _folder() + "/ck"
     calls = []
 
@@ -72,8 +72,8 @@ def test_checkpoint_reuses_a_complete_version_and_ignores_a_partial_one(spark):
         calls.append(1)
         return observations(spark, [{"min_temp_c": 1.0}, {"min_temp_c": 2.0}])
 
-    # A write that stopped before its commit: data present, no manifest entry.
-    observations(spark, [{"min_temp_c": 9.0}]).write.parquet(f"{folder}/versions/00000000-partial")
+    # A write that stopped before its end: data present, no mark.
+    observations(spark, [{"min_temp_c": 9.0}]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder}/0")
     first = files.stage_checkpoint(spark, folder, build, schemas.OBSERVATIONS)
     assert sorted(r["min_temp_c"] for r in first.collect()) == [1.0, 2.0]
     second = files.stage_checkpoint(spark, folder, build, schemas.OBSERVATIONS)
@@ -81,13 +81,16 @@ def test_checkpoint_reuses_a_complete_version_and_ignores_a_partial_one(spark):
     assert len(calls) == 1
 
 
-def test_latest_version_wins(spark):
-    folder = _folder() + "/t"
+def test_saved_tables_are_read_in_each_format(spark):
     st = stations(spark, [("S1", "A", "AAA", 1.0, 1.0)])
-    files.publish(st, folder)
-    files.publish(st.withColumn("city_name", F.lit("B")), folder)
-    assert [r["city_name"] for r in files.read_latest(spark, folder, schemas.STATIONS).collect()] == ["B"]
-    assert files.read_latest(spark, _folder() + "/none", schemas.STATIONS) is None
+    for fmt in ("parquet", "csv", "json"):
+        folder = f"{_folder()}/t"
+        files.write_table(st, folder, fmt)
+        assert files.is_finished(spark, folder)
+        assert files.read_table(spark, folder, schemas.STATIONS, fmt).collect() == st.collect()
+    with pytest.raises(ValueError):
+        files.write_table(st, _folder() + "/t", "xml")
+    assert files.finished_write(spark, _folder() + "/none") is None
 
 
 RESTART_SCRIPT = """
@@ -109,7 +112,7 @@ print(files.stage_checkpoint(spark, folder, build, schemas.STATIONS).count())
 """
 
 
-def test_a_restarted_application_reuses_the_committed_checkpoint():
+def test_a_restarted_application_reuses_the_finished_checkpoint():
     import os
     import subprocess
     import sys
