@@ -87,9 +87,10 @@ def gbt_regressor(max_iter: int, max_depth: int, step_size: float, spec: TuningS
     )
 
 
-def gbt_pipeline(max_iter: int, max_depth: int, step_size: float, spec: TuningSpec = DEFAULT_TUNING) -> Pipeline:
+def gbt_pipeline(max_iter: int, max_depth: int, step_size: float, spec: TuningSpec = DEFAULT_TUNING,
+                 layout: encoding.SlotLayout = encoding.LAYOUT) -> Pipeline:
     """Encoding, scaling and boosted trees as one estimator."""
-    return Pipeline(stages=[*encoding.LAYOUT.stages(), gbt_regressor(max_iter, max_depth, step_size, spec)])
+    return Pipeline(stages=[*layout.stages(), gbt_regressor(max_iter, max_depth, step_size, spec)])
 
 
 ROWS_PER_TRAINING_PARTITION = 10_000
@@ -109,9 +110,9 @@ def spread_for_training(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 
 def fit_gbt(train: DataFrame, max_iter: int, max_depth: int, step_size: float,
-            spec: TuningSpec = DEFAULT_TUNING) -> PipelineModel:
+            spec: TuningSpec = DEFAULT_TUNING, layout: encoding.SlotLayout = encoding.LAYOUT) -> PipelineModel:
     """Fit the whole pipeline on ``train``."""
-    return gbt_pipeline(max_iter, max_depth, step_size, spec).fit(spread_for_training(train))
+    return gbt_pipeline(max_iter, max_depth, step_size, spec, layout).fit(spread_for_training(train))
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, fold_col: str = "fold",

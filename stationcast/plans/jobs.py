@@ -2,7 +2,9 @@
 returns one report or table as a DataFrame.
 
 Every job takes ``(spark, data_dir)``; ``data_dir`` holds
-``daily_weather.parquet``, ``cities.parquet`` and ``countries.parquet``.
+``daily_weather.parquet``, ``cities.parquet`` and ``countries.parquet``. Instead of
+a folder, jobs also take the tables themselves (``tables.read_files``), for example
+with both dimensions from CSV.
 Jobs that write (quarantine tables, CSV and checkpoint folders) write under
 the session's checkpoint folder.
 """
@@ -435,5 +437,5 @@ def checkpoint_name(spark: SparkSession, data_dir: str, config: ForecastConfig =
     """A folder name that ties a stored artifact to its input files (their
     listing signature), the settings and the library version, so a new data
     snapshot or a new release never reuses what was computed before."""
-    key = f"{data_dir.rstrip('/')}|{inputs_signature(spark, data_dir)}|{config!r}|{stationcast.__version__}"
+    key = f"{inputs_signature(spark, data_dir)}|{config!r}|{stationcast.__version__}"
     return "features-" + hashlib.sha1(key.encode()).hexdigest()[:12]

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -231,9 +232,12 @@ def grouped_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics_by_model_split(scored: DataFrame) -> DataFrame:
+    """A row per model and split, also for a split without rows."""
     long = scoring.long_predictions(scored, PREDICTORS)
-    return long.groupBy("model", "split").agg(*regression_metric_columns("label", "prediction",
-                                                                        names=("n", "mae", "rmse", "r2")))
+    metrics = long.groupBy("model", "split").agg(*regression_metric_columns("label", "prediction",
+                                                                           names=("n", "mae", "rmse", "r2")))
+    every = scored.sparkSession.createDataFrame(list(product(MODEL_NAMES, ("train", "test"))), "model STRING, split STRING")
+    return every.join(metrics, ["model", "split"], "left").na.fill(0, ["n"])
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,21 +275,21 @@ RESULTS = T.StructType(
 )
 
 
-def write_results(spark: SparkSession, run: TunedRun, metrics: DataFrame, folder: str) -> DataFrame:
+def write_results(spark: SparkSession, run: TunedRun | None, metrics: DataFrame, folder: str) -> DataFrame:
     """Write the results document (best settings, metrics by model and split,
     numeric importances largest first) to a new folder and return it read back as one row.
 
     The document is built from bounded summaries: one grid point, eight
-    metric rows and the model's slot importances.
+    metric rows and the model's slot importances. Without a tuned run it has
+    no best settings and no importances.
     """
     models: dict[str, dict[str, dict[str, float]]] = {}
     for r in metrics.collect():
         models.setdefault(r["model"], {})[r["split"]] = {"mae": r["mae"], "rmse": r["rmse"], "r2": r["r2"]}
-    numeric = [(name, imp) for _, name, kind, imp in training.slot_importances(run.model) if kind == "numeric"]
-    numeric.sort(key=lambda x: -x[1])
-    it, depth, step, _ = run.best
+    slots = training.slot_importances(run.model) if run else []
+    numeric = sorted(((name, imp) for _, name, kind, imp in slots if kind == "numeric"), key=lambda x: -x[1])
     doc = (
-        {"maxIter": int(it), "maxDepth": int(depth), "stepSize": float(step)},
+        dict(zip(("maxIter", "maxDepth", "stepSize"), run.best)) if run else None,
         models,
         [{"feature": n, "importance": v} for n, v in numeric],
     )
@@ -295,9 +299,12 @@ def write_results(spark: SparkSession, run: TunedRun, metrics: DataFrame, folder
 
 def _score_and_report(spark: SparkSession, features: DataFrame, results_folder: str,
                       config: ForecastConfig, spec: TuningSpec) -> DataFrame:
+    """Tune, score and write the results. Without training rows the trees have no metrics."""
     split = flows.split_features(features, config)
-    run = tune_on(spark, split.filter(F.col("split") == "train"), config, spec)
-    metrics = _metrics_by_model_split(run.model.transform(split))
+    train = split.filter(F.col("split") == "train")
+    run = None if train.isEmpty() else tune_on(spark, train, config, spec)
+    scored = run.model.transform(split) if run else split.withColumn("prediction", F.lit(None).cast("double"))
+    metrics = _metrics_by_model_split(scored)
     write_results(spark, run, metrics, results_folder)
     return _eight_rows(metrics)
 
@@ -331,11 +338,11 @@ def scan_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_run_all(spark: SparkSession, data_dir: str, config: ForecastConfig = WEATHER,
-                     spec: TuningSpec = DEFAULT_TUNING) -> DataFrame:
+                     spec: TuningSpec = DEFAULT_TUNING, reports: str | None = None) -> DataFrame:
     """The whole run: quality reports, row audit, saved features, tuned trees,
-    baselines, results document; returns the eight metric rows."""
-    inputs = read_inputs(spark, data_dir)
-    reports = files.new_folder(spark, "runs")
+    baselines, results document; returns the eight metric rows. Reports and
+    results go to the folder ``reports``, or to one of the run's own."""
+    inputs, reports = read_inputs(spark, data_dir), reports or files.new_folder(spark, "runs")
     files.write_table(quality.key_validation(inputs.observations), f"{reports}/repeated_keys")
     files.write_table(quality.dimension_conflicts(inputs.stations, inputs.countries), f"{reports}/dimension_conflicts")
     files.write_table(jobs.row_audit(spark, data_dir, config), f"{reports}/row_audit")

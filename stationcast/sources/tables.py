@@ -52,12 +52,14 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 that instants round-trip exactly whatever the session time zone."""
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read a headed UTF-8 CSV folder or file with an explicit schema.
 
     The header must name the declared columns in order; a field that does not
     parse as its declared type fails the read instead of turning into null.
     Empty fields read as null; white space and accents are kept as written.
+    Large files are split among tasks; only with ``multi_line`` may fields hold
+    line ends, and each file is then read by one task.
     """
     return spark.read.csv(
         path,
@@ -69,32 +71,30 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         timestampFormat=CSV_TIMESTAMP_FORMAT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        multiLine=True,
+        multiLine=multi_line,
     )
 
 
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
+    """Read a table with its declared schema, from CSV if ``path`` ends in .csv, else from Parquet."""
+    if path.rstrip("/").lower().endswith(".csv"):
+        return scan_csv(spark, path, schema)
+    return scan_parquet(spark, path, schema, table)
+
+
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     """The daily observation fact table."""
     return scan_parquet(spark, path, schemas.OBSERVATIONS, "daily_weather")
 
 
-def read_stations(spark: SparkSession, path: str) -> DataFrame:
-    """The station dimension."""
-    return scan_parquet(spark, path, schemas.STATIONS, "cities")
-
-
-def read_countries(spark: SparkSession, path: str) -> DataFrame:
-    """The country dimension."""
-    return scan_parquet(spark, path, schemas.COUNTRIES, "countries")
-
-
 @dataclass(frozen=True)
 class Inputs:
-    """The three input tables of a forecast run."""
+    """The three input tables of a forecast run, and the files they come from."""
 
     observations: DataFrame
     stations: DataFrame
     countries: DataFrame
+    paths: tuple[str, ...] = ()
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -102,15 +102,24 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Read ``daily_weather``, ``cities`` and ``countries`` from ``data_dir``."""
+def read_files(spark: SparkSession, observations: str, stations: str, countries: str) -> Inputs:
+    """Read the three input tables from their own paths; each may be Parquet or CSV."""
     return Inputs(
-        observations=read_observations(spark, table_path(data_dir, "daily_weather")),
-        stations=read_stations(spark, table_path(data_dir, "cities")),
-        countries=read_countries(spark, table_path(data_dir, "countries")),
+        observations=scan_table(spark, observations, schemas.OBSERVATIONS, "daily_weather"),
+        stations=scan_table(spark, stations, schemas.STATIONS, "cities"),
+        countries=scan_table(spark, countries, schemas.COUNTRIES, "countries"),
+        paths=(observations, stations, countries),
     )
 
 
+def read_inputs(spark: SparkSession, source: str | Inputs) -> Inputs:
+    """The tables ``daily_weather``, ``cities`` and ``countries`` of a data folder. Tables that
+    are read already are returned as they are, so jobs take either."""
+    if isinstance(source, Inputs):
+        return source
+    return read_files(spark, *[table_path(source, t) for t in ("daily_weather", "cities", "countries")])
+
+
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """A cheap fingerprint of the files under ``paths``: their number and an
     exact sum of a hash of each file's path, size and modification time.
@@ -130,6 +139,7 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return f"{row['n']}-{row['h']}"
 
 
-def inputs_signature(spark: SparkSession, data_dir: str) -> str:
-    """:func:`input_signature` of the three input tables of ``data_dir``."""
-    return input_signature(spark, [table_path(data_dir, t) for t in ("daily_weather", "cities", "countries")])
+def inputs_signature(spark: SparkSession, source: str | Inputs) -> str:
+    """The paths of the three input tables with their :func:`input_signature`."""
+    paths = read_inputs(spark, source).paths
+    return f"{'|'.join(paths)}|{input_signature(spark, list(paths))}"
