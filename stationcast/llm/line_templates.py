@@ -2,109 +2,116 @@
 
 Lines are parsed to a fixed depth: first by their number of words, then by their leading
 words. Below that, lines belong to one template if they agree in all words but those of one
-variable field, a fifth of the rest. Digits count as alike everywhere. A line whose template
-an earlier document has too is dropped, so boilerplate, licences and passages that many
-documents share stay in the first one only. Passages inside lines go the same way, whatever
-stands around them: runs of whole sentences that an earlier document has too.
+variable field, a fifth of the rest. Digits count as alike in lines that also have words. A line
+whose template an earlier document has too is dropped, so boilerplate, licences and passages that
+many documents share stay in the first one only. Passages inside lines go the same way, whatever
+stands around them: runs of whole sentences that earlier documents have too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.graph import checkpointed, parquet_table
+from stationcast.sources.files import new_folder
 
 LEADING = 2
 """Leading words that lines of a template have in common."""
 FIELDS = 5
 """Variable fields tried: each is this fraction of the words after the leading ones."""
 LEAST_WORDS = 3
-"""Shorter lines often recur by chance: they count as recurring from LEAST_DOCS documents on."""
+"""Shorter lines often recur by chance, as rows of figures do: they are rare lines."""
 LEAST_DOCS = 3
-"""Documents that have to have a line shorter than LEAST_WORDS."""
+"""Documents that have to have a rare line before it counts as recurring."""
 FIELD_WORDS = 10
 """Shorter lines have no variable field."""
 PASSAGE_WORDS = 20
 """Least words of a passage inside a line."""
 SENTENCE_END = "(?<=[.!?]) "
 """Where a line is split into sentences."""
+ORDINARY = r"(?<![^ ])\p{L}[^ ]* [^\p{L}]*\p{L}[^ ]* [^\p{L}]*\p{L}"
+"""Three words with letters."""
 
 
-def passage_runs(line: Column) -> Column:
-    """(start, n, key) of runs of sentences: from each sentence on, and up to each, as few as have
-    PASSAGE_WORDS words. Together they cover every longer run."""
+def text_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, words, n, rare): the lines of all texts that are not blank, by place from 0,
+    with their words and the number of these.
 
-    def runs(s: Column, words: Column, back: Column) -> Column:
-        def least(sizes: Column, at: Column) -> Column:
-            def add(run: Column, size: Column) -> Column:
-                longer = F.struct((run["words"] + size).alias("words"), (run["n"] + 1).alias("n"))
-                return F.when(run["words"] >= PASSAGE_WORDS, run).otherwise(longer)
-
-            none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"))
-            return F.aggregate(F.slice(sizes, at + 1, PASSAGE_WORDS), none, add, lambda run: F.when(run["words"] >= PASSAGE_WORDS, run["n"]))
-
-        ahead = F.transform(words, lambda _, at: F.struct(at.alias("start"), least(words, at).alias("n")))
-        behind = F.transform(back, lambda _, at: F.struct(at.alias("start"), least(back, at).alias("n")))
-        behind = F.transform(behind, lambda b: F.struct((F.size(s) - b["start"] - b["n"]).alias("start"), b["n"].alias("n")))
-        found = F.array_distinct(F.filter(F.concat(ahead, behind), lambda b: b["n"].isNotNull()))
-        return F.transform(found, lambda b: F.struct(b["start"].alias("start"), b["n"].alias("n"), F.xxhash64(F.slice(s, b["start"] + 1, b["n"])).alias("key")))
-
-    def sized(s: Column) -> Column:
-        words = F.transform(s, lambda x: F.size(F.split(x, " ")))
-        return F.transform(F.array(words), lambda w: F.transform(F.array(F.reverse(w)), lambda b: runs(s, w, b))[0])[0]
-
-    return F.transform(F.array(F.split(F.regexp_replace(line, r"[0-9]+", "0"), SENTENCE_END)), sized)[0]
-
-
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates that a line fits: one per place of the variable field, or of
-    the whole line if it is short, with its digits below LEAST_WORDS words; none if it is blank."""
-    words = F.split(F.regexp_replace(line, r"[0-9]+", "0"), " ")
-
-    def keys(w: Column) -> Column:
-        n, rest = F.size(w), F.size(w) - LEADING
-
-        def without(field: int) -> Column:
-            start = LEADING + F.floor(rest * field / FIELDS).cast("int")
-            end = LEADING + F.floor(rest * (field + 1) / FIELDS).cast("int")
-            return F.xxhash64(n, F.lit(field), F.slice(w, F.lit(1), start), F.slice(w, end + 1, n))
-
-        return (
-            F.when(F.trim(line) == "", F.array().cast("array<long>"))
-            .when(n < LEAST_WORDS, F.array(F.xxhash64(n, line)))
-            .when(n < FIELD_WORDS, F.array(F.xxhash64(n, w)))
-            .otherwise(F.array(*[without(k) for k in range(FIELDS)]))
-        )
-
-    return F.transform(F.array(words), keys)[0]
+    Runs of digits are all the same in lines with three ordinary words. Others, such as rows of
+    figures, are their own template; these and very short lines often recur by chance and are
+    marked as rare ones.
+    """
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "own")).where("trim(own) <> ''")
+    ordinary = lines.select("doc_id", "line", "own", F.col("own").rlike(ORDINARY).alias("ordinary"))
+    same = F.when(F.col("ordinary"), F.regexp_replace("own", "[0-9]+", "0")).otherwise(F.col("own"))
+    words = ordinary.select("doc_id", "line", "ordinary", F.split(same, " ").alias("words"))
+    return words.select("doc_id", "line", "words", F.size("words").alias("n"), (~F.col("ordinary") | (F.size("words") < LEAST_WORDS)).alias("rare"))
+
+
+def template_keys(lines: DataFrame) -> DataFrame:
+    """(doc_id, line, rare, keys): hashes of the templates that each of ``lines`` fits, one per
+    place of the variable field, or one of all words if the line is short or rare."""
+    rest = F.col("n") - LEADING
+    edges = [(LEADING + F.floor(rest * k / FIELDS)).cast("int") for k in range(FIELDS + 1)]
+    parts = [F.xxhash64(F.slice("words", a + 1, b - a)).alias(f"part{k}") for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    long = ~F.col("rare") & (F.col("n") >= FIELD_WORDS)
+    whole = lines.where(~long).select("doc_id", "line", "rare", F.array(F.xxhash64("n", "words")).alias("keys"))
+    hashed = lines.where(long).select("doc_id", "line", "rare", "n", F.xxhash64(F.slice("words", 1, LEADING)).alias("lead"), *parts)
+    without = [F.xxhash64("n", "lead", F.lit(k), *[f"part{other}" for other in range(FIELDS) if other != k]) for k in range(FIELDS)]
+    return whole.union(hashed.select("doc_id", "line", "rare", F.array(*without).alias("keys")))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own and read from there."""
+    folder = new_folder(df.sparkSession, "corpus", name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def repeated_whole_lines(lines: DataFrame) -> DataFrame:
+    """(doc_id, line) of the lines whose template a document with a smaller doc_id has; rare lines
+    only if at least LEAST_DOCS documents have them."""
+    keyed = saved(template_keys(lines), "line_keys").select("doc_id", "line", "rare", F.explode("keys").alias("key"))
+    usual = keyed.where("NOT rare").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    rare = keyed.where("rare").select("key", "doc_id").distinct().groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+    first = usual.select("key", "first").union(rare.where(F.col("docs") >= LEAST_DOCS).select("key", "first"))
+    return keyed.join(first, "key").where("doc_id > first").select("doc_id", "line").distinct()
 
 
 def repeated_passages(lines: DataFrame) -> DataFrame:
-    """(doc_id, line, sentence): sentences, by place from 0, of the passages inside ``lines``
-    (doc_id, line, words) that a document with a smaller doc_id has."""
-    long = lines.where(F.size(F.split("words", " ")) >= PASSAGE_WORDS)
-    runs = checkpointed(long.select("doc_id", "line", F.inline(passage_runs(F.col("words")))))
-    first = runs.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = runs.join(first, "key").where("doc_id > first")
-    return later.select("doc_id", "line", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("sentence"))
+    """(doc_id, line, sentence): sentences, by place from 0, of the passages inside ``lines``: runs
+    of at least PASSAGE_WORDS words in sentences that documents with a smaller doc_id have."""
+    texts = lines.where(F.col("n") >= PASSAGE_WORDS).select("doc_id", "line", F.array_join("words", " ").alias("text"))
+    each = texts.select("doc_id", "line", F.posexplode(F.split("text", SENTENCE_END)).alias("sentence", "text"))
+    spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
+    hashed = saved(each.select("doc_id", "line", "sentence", F.xxhash64("text").alias("key"), (spaces + 1).alias("size")), "sentences")
+    first = hashed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = hashed.join(first, "key").where("doc_id > first")
+    place = F.col("sentence") - F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("sentence"))
+    run = Window.partitionBy("doc_id", "line", "run")
+    runs = later.withColumn("run", place).withColumn("length", F.sum("size").over(run))
+    return runs.where(F.col("length") >= PASSAGE_WORDS).select("doc_id", "line", "sentence")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines, sentences): places, from 0, of the lines whose template a document with a smaller
-    doc_id has, and of the sentences of such passages inside lines, as line * 2**32 + sentence.
-    Documents without either are left out."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    short = (F.size(F.split("words", " ")) < LEAST_WORDS).alias("short")
-    parsed = checkpointed(lines.select("doc_id", "line", short, template_keys(F.col("words")).alias("keys")).where("size(keys) > 0"))
-    keyed = parsed.select("doc_id", "line", "short", F.explode("keys").alias("key"))
-    first = keyed.where("NOT short").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    common = keyed.where("short").select("key", "doc_id").distinct().groupBy("key")
-    common = common.agg(F.min("doc_id").alias("first"), F.count("*").alias("docs")).where(F.col("docs") >= LEAST_DOCS)
-    later = keyed.join(first.select("key", "first").union(common.select("key", "first")), "key").where("doc_id > first")
-    whole = later.select("doc_id", "line", F.lit(None).cast("long").alias("sentence"))
-    inside = repeated_passages(lines).select("doc_id", F.lit(None).cast("int"), F.col("line") * F.lit(2**32) + F.col("sentence"))
-    return whole.union(inside).groupBy("doc_id").agg(F.collect_set("line").alias("lines"), F.collect_set("sentence").alias("sentences"))
+    """(doc_id, lines, parts): places, from 0, of the lines that recur, and of lines with recurring
+    passages, with their sentences. Documents without either are left out."""
+    lines = text_lines(docs)
+    whole = repeated_whole_lines(lines).select("doc_id", "line", F.lit(None).cast("array<int>").alias("sentences"))
+    inside = repeated_passages(lines).groupBy("doc_id", "line").agg(F.collect_list("sentence").alias("sentences"))
+    # A line that recurs as a whole may hold such a passage too: it goes as a whole.
+    found = whole.union(inside).groupBy("doc_id", "line").agg(F.bool_and(F.col("sentences").isNotNull()).alias("part"), F.max("sentences").alias("sentences"))
+    found = found.select("doc_id", "line", F.when(F.col("part"), F.col("sentences")).alias("sentences"))
+    return found.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("sentences").isNull(), F.col("line"))).alias("lines"),
+        F.collect_list(F.when(F.col("sentences").isNotNull(), F.struct("line", "sentences"))).alias("parts"),
+    )
+
+
+def _others(array: Column, places: Column) -> Column:
+    """Places, from 0, of ``array`` that are not among ``places``."""
+    return F.array_except(F.sequence(F.lit(0), F.size(array) - 1), places)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -116,17 +123,23 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     kept = [c for c in docs.columns if c != "n_dropped"]
     rows = docs.select("doc_id", F.struct(*kept).alias("row")).join(checkpointed(repeated_lines(docs)), "doc_id", "left")
+    rows = rows.withColumn("all_lines", F.when(F.col("lines").isNotNull(), F.split("row.text", "\n")))
+
+    def shortened(part: Column) -> Column:
+        def rest(sentences: Column) -> Column:
+            return F.transform(_others(sentences, part["sentences"]), lambda k: F.get(sentences, k))
 
-    def shortened(line: Column, at: Column) -> Column:
-        kept = F.filter(F.split(line, SENTENCE_END), lambda _, k: ~F.array_contains("sentences", at * F.lit(2**32) + k))
-        return F.when(~F.array_contains("lines", at) & (F.size(kept) > 0), F.array_join(kept, " "))
+        own = F.transform(F.array(F.split(F.get("all_lines", part["line"]), SENTENCE_END)), rest)[0]
+        return F.struct(part["line"].alias("at"), F.array_join(own, " ").alias("line"))
 
-    rest = F.transform(F.split("row.text", "\n"), shortened)
-    changed = F.array_union("lines", F.transform("sentences", lambda c: F.shiftright(c, 32).cast("int")))
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
+    parts = F.filter(F.transform("parts", shortened), lambda part: part["line"] != "")
+    touched = F.array_union("lines", F.transform("parts", lambda part: part["line"]))
+    whole = F.transform(_others(F.col("all_lines"), touched), lambda at: F.struct(at.alias("at"), F.get("all_lines", at).alias("line")))
+    rest = F.array_sort(F.concat(whole, parts))
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest["line"], "\n"))
     return rows.select(
         *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept],
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size(changed)).alias("n_dropped"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size(touched)).alias("n_dropped"),
     )
 
 

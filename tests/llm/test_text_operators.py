@@ -150,3 +150,21 @@ def test_passages_inside_lines_stay_in_the_first_document_only(spark):
     rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}\n\n{own[4]}"), (3, f"{own[5]}\n{passage}")]
     found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {1: (rows[0][1], 0), 2: (f"{own[2]} {own[3]}\n\n{own[4]}", 1), 3: (own[5], 1)}
+
+
+def without_repeats(spark, texts: list) -> list:
+    found = drop_repeated_lines(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["doc_id"])]
+
+
+def test_rows_of_figures_are_no_template(spark):
+    texts = ["12 34 56\n7 8 9\nTotal 12 34", "99 11 20\n5 5 1\nTotal 99 11", "1.5 2.5 3.5 " * 20, "4.5 5.5 6.5 " * 20, "7 8 9", "x" * 300_000, "y z " + "1 " * 200_000, None, ""]
+    assert without_repeats(spark, texts) == texts
+    assert without_repeats(spark, ["7 8 9\na b"] * 3) == ["7 8 9\na b", "", ""]
+
+
+def test_texts_of_very_many_lines(spark):
+    lines = [f"the {k:x} line of it" for k in range(150_000)]
+    own = "nobody else says this at all"
+    first, second, third = without_repeats(spark, ["\n".join(lines), "\n".join([own, *lines]), "\n".join(f"{x} {own}" for x in "abc")])
+    assert first == "\n".join(lines) and second == own and third.count("\n") == 2
