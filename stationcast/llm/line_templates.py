@@ -54,12 +54,12 @@ def template_keys(lines: DataFrame) -> DataFrame:
     place of the variable field, or one of all words if the line is short or rare."""
     rest = F.col("n") - LEADING
     edges = [(LEADING + F.floor(rest * k / FIELDS)).cast("int") for k in range(FIELDS + 1)]
-    parts = [F.xxhash64(F.slice("words", a + 1, b - a)).alias(f"part{k}") for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+    parts = [F.xxhash64(F.slice("words", a + 1, b - a)) for a, b in zip(edges, edges[1:])]
     long = ~F.col("rare") & (F.col("n") >= FIELD_WORDS)
-    whole = lines.where(~long).select("doc_id", "line", "rare", F.array(F.xxhash64("n", "words")).alias("keys"))
-    hashed = lines.where(long).select("doc_id", "line", "rare", "n", F.xxhash64(F.slice("words", 1, LEADING)).alias("lead"), *parts)
-    without = [F.xxhash64("n", "lead", F.lit(k), *[f"part{other}" for other in range(FIELDS) if other != k]) for k in range(FIELDS)]
-    return whole.union(hashed.select("doc_id", "line", "rare", F.array(*without).alias("keys")))
+    fields = F.when(long, F.array(F.xxhash64(F.slice("words", 1, LEADING)), *parts))
+    hashed = lines.select("doc_id", "line", "rare", "n", fields.alias("fields"), F.when(~long, F.xxhash64("n", "words")).alias("whole"))
+    without = [F.xxhash64("n", F.lit(k), *[F.get("fields", F.lit(other)) for other in range(FIELDS + 1) if other != k + 1]) for k in range(FIELDS)]
+    return hashed.select("doc_id", "line", "rare", F.when(F.col("whole").isNull(), F.array(*without)).otherwise(F.array("whole")).alias("keys"))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
