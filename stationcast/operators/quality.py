@@ -58,13 +58,30 @@ def apply_repeat_rule(df: DataFrame, keys: Sequence[str] = OBSERVATION_KEY,
     All versions of a key are identical exactly when the least and the greatest
     version are equal, and the partial aggregation before the shuffle reduces
     every key to those two rows per map task, however many copies or versions
-    it has. With ``cluster_by`` (such as the series key) the surviving rows,
-    one per key at most, are then hash-partitioned by it for a following window.
+    it has.
+
+    With ``cluster_by`` (such as the series key) the rows are hash-partitioned by it once, and a
+    following window over it needs no other shuffle: each row is compared with the one before it
+    in the order that the window sorts by. Repeats are not reduced before that shuffle, so a table
+    with very many of a single key should go through the rule without ``cluster_by`` first.
     """
     keys = list(keys)
+    if cluster_by is not None:
+        return _apply_within_clusters(df, keys, list(cluster_by))
     kept = _version_range(df, keys).filter(F.col("__lo").eqNullSafe(F.col("__hi")))
-    rows = kept.select(*[F.col(c) if c in keys else F.col(f"__lo.{c}").alias(c) for c in df.columns])
-    return rows if cluster_by is None else rows.repartition(*cluster_by)
+    return kept.select(*[F.col(c) if c in keys else F.col(f"__lo.{c}").alias(c) for c in df.columns])
+
+
+def _apply_within_clusters(df: DataFrame, keys: list[str], cluster_by: list[str]) -> DataFrame:
+    within = [k for k in keys if k not in cluster_by]
+    series = Window.partitionBy(*cluster_by).orderBy(*within)
+    one_key = Window.partitionBy(*cluster_by, *within)
+    row = F.struct(*within, _value_struct(df, keys).alias("value"))
+    before = df.repartition(*cluster_by).withColumn("__row", row).withColumn("__before", F.lag("__row").over(series))
+    same_key = reduce(and_, [F.col(f"__before.{k}").eqNullSafe(F.col(k)) for k in within], F.col("__before").isNotNull())
+    differs = same_key & ~F.col("__before").eqNullSafe(F.col("__row"))
+    marked = before.withColumns({"__conflict": F.max(differs).over(one_key), "__copy": same_key})
+    return marked.where("NOT __conflict AND NOT __copy").select(*df.columns)
 
 
 def _version_range(df: DataFrame, keys: Sequence[str]) -> DataFrame:

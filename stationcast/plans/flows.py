@@ -49,9 +49,8 @@ def model_rows(clean: DataFrame, spec: HistorySpec = WEATHER.history) -> DataFra
     """Clean rows under the repeat rule, with every history feature added and
     only the model's columns kept; nulls kept.
 
-    Exact copies collapse map-side before any shuffle; the survivors are
-    hash-partitioned by series once, and both the repeat rule's version count
-    and the feature windows run on that one partitioning and sort order.
+    The rows are hash-partitioned by series once, and both the repeat rule and
+    the feature windows run on that one partitioning and sort order.
     """
     trusted = quality.apply_repeat_rule(clean, cluster_by=SERIES_KEYS)
     return history.select_model_columns(history.add_history_features(trusted, spec))

@@ -21,10 +21,9 @@ def test_feature_windows_share_one_partitioning_and_one_sort(spark, small_dir):
     _assert_native(plan)
     assert len(re.findall(r"Exchange hashpartitioning\(station_id#\d+, city_name#\d+, \d+\)", plan)) == 1
     assert plan.count("REPARTITION_BY_COL") == 1
-    assert len(re.findall(r"Exchange hashpartitioning\(station_id#\d+, city_name#\d+, date#\d+, \d+\)", plan)) == 1
-    assert plan.count("Window [") == 1
-    # Two sorts order the keys for their least and greatest rows, one the windows.
-    assert plan.count("Sort [station_id") == 3
+    # The repeat rule needs no shuffle and no order of its own.
+    assert not re.findall(r"Exchange hashpartitioning\(station_id#\d+, city_name#\d+, date#\d+, \d+\)", plan)
+    assert plan.count("Sort [station_id") == 1
 
 
 def test_scans_are_pruned_and_filters_pushed(spark, small_dir):
