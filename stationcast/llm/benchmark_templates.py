@@ -4,7 +4,9 @@ Texts are turned into templates: numbers, units after numbers and names become t
 placeholders. A benchmark item is found in a document if nearly all of its windows of
 template words occur there, in one place. The values behind the placeholders are then
 compared: wherever the item repeats a value, the document has to repeat its own, as a
-question does that was only given new figures.
+question does that was only given new figures. Windows of little but placeholders would
+fit any list of names or figures: they do not count, and items that consist of them are
+found by their own words.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ WINDOW = 5
 """Words in a window."""
 LEAST_SHARE = 0.8
 """Share of an item's windows that a document has to have."""
+ORDINARY_WORDS = 2
+"""Least words of a template window that are no placeholders."""
 BROADCAST_WINDOWS = 1_000_000
-"""Benchmark windows sent to the executors at once; larger benchmarks are taken in blocks."""
+"""Most benchmark windows that are sent to every executor; those of larger benchmarks are shuffled."""
 UNITS = (
     "mm cm m km ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
     "meters metres kilometers kilometres miles feet inches grams kilograms pounds ounces liters litres gallons "
@@ -49,23 +53,28 @@ def _template(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window): hashes of the template windows by place; a shorter text is one window.
-    Where names make a difference, a place also has the window with all words in lower case, by
-    which copies in other case are found."""
+    """(key, at, window, names): hashes of the windows with ORDINARY_WORDS by place; a shorter
+    text is one window. A place has the template window and, where names make a difference, the
+    window with all words in lower case, by which copies in other case are found. ``names`` tells
+    whether it has the former: among names there may be too few ordinary words for it."""
     named, lower = (F.array_remove(words, "") for words in (_template(F.col("text")), _plain(_counted(F.col("text")))))
     texts = texts.select(key, named.alias("named"), lower.alias("lower")).where(F.size("named") > 0)
 
     def hashes(w: str) -> Column:
-        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1)))
-        return F.transform(starts, lambda first, at: F.xxhash64(first, *[F.get(w, at + k) for k in range(1, WINDOW)]))
+        def window(first: Column, at: Column) -> Column:
+            words = [first, *[F.get(w, at + k) for k in range(1, WINDOW)]]
+            ordinary = reduce(Column.__add__, [F.coalesce(~word.startswith("#"), F.lit(False)).cast("int") for word in words])
+            return F.when(ordinary >= ORDINARY_WORDS, F.xxhash64(*words))
 
-    both = F.zip_with(hashes("named"), hashes("lower"), lambda a, b: F.array_distinct(F.array(a, b)))
-    return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both").alias("window"))
+        return F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1))), window)
+
+    both = F.zip_with(hashes("named"), hashes("lower"), lambda a, b: F.struct(F.array_compact(F.array_distinct(F.array(a, b))).alias("each"), a.isNotNull().alias("names")))
+    return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both.each").alias("window"), "both.names")
 
 
 def _phrases(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
     """(key, at, window): hashes of all runs of so many words as they are, numbers and names
-    included. They stand for items too short for a window, which a template would find by chance."""
+    included. They stand for items that a template would find by chance."""
     texts = texts.select(key, F.array_remove(_plain(F.col("text")), "").alias("w"))
 
     def hashes(first: Column, at: Column) -> Column:
@@ -111,31 +120,40 @@ def _compared(hits: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFra
     return by_asked.groupBy(*key[:-1]).agg(F.expr("every(most = places)").alias("fits"), F.expr("some(kept < places)").alias("reworded"))
 
 
+def _wanted_windows(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
+    """(item_id, at, window) of all items, and the lengths of those windows that are runs of an
+    item's own words."""
+    templates = checkpointed(_windows(benchmark, "item_id").where("names").drop("names"))
+    telling = templates.groupBy("item_id").agg(F.countDistinct("at").alias("telling"))
+    length = F.size(F.array_remove(_plain(F.col("text")), ""))
+    items = benchmark.select("item_id", "text", length.alias("n")).where("n > 0").join(telling, "item_id", "left")
+    vague = F.coalesce("telling", F.lit(0)) * 2 < F.col("n") - WINDOW + 1
+    literal = checkpointed(items.where((F.col("n") < WINDOW) | vague).select("item_id", "text", F.least("n", F.lit(WINDOW)).alias("n")))
+    lengths = sorted(r["n"] for r in literal.select("n").distinct().collect())
+    usual = templates.join(literal.where(F.col("n") == WINDOW), "item_id", "left_anti")
+    runs = [_phrases(literal.where(F.col("n") == n), "item_id", [n]) for n in lengths]
+    return checkpointed(reduce(DataFrame.union, runs, usual)), lengths
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) that documents (doc_id, text) contain: doc_id, item_id,
     word (place of the item's first word, from 0), share of its windows found there, and
     reworded, whether values behind placeholders differ.
 
-    Null and blank texts contain nothing and are contained in nothing. An item shorter than
-    WINDOW words is found with its own values, or with others as a whole document. Other
-    columns are ignored.
+    Null and blank texts contain nothing and are contained in nothing. Items shorter than
+    WINDOW words, or with placeholders in most places, are found with their own values; the
+    short ones also with others as a whole document. Rows that share an item_id are searched
+    for one by one, and the best find counts. Other columns are ignored.
     """
-    length = F.size(F.array_remove(_plain(F.col("text")), ""))
-    short = benchmark.select("item_id", "text", length.alias("n")).where((F.col("n") > 0) & (F.col("n") < WINDOW))
-    lengths = sorted(r["n"] for r in short.select("n").distinct().collect())
-    items, texts = _windows(benchmark, "item_id"), _windows(docs, "doc_id")
-    if lengths:
-        whole = [_phrases(short.where(F.col("n") == n), "item_id", [n]) for n in lengths]
-        items, texts = reduce(DataFrame.union, whole, items), texts.union(_phrases(docs, "doc_id", lengths))
-    items = checkpointed(items)
+    benchmark = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item_id"), "text").distinct()
+    items, own_words = _wanted_windows(benchmark)
+    texts = _windows(docs, "doc_id").drop("names")
+    if own_words:
+        texts = texts.union(_phrases(docs, "doc_id", own_words))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
-    blocks = -(-items.count() // BROADCAST_WINDOWS)
-    parts = []
-    for block in range(max(blocks, 1)):
-        part = items.where(F.pmod(F.xxhash64("item_id", "at"), F.lit(max(blocks, 1))) == block)
-        wanted = part.select("window", "item_id", F.col("at").alias("item_at"))
-        parts.append(texts.join(F.broadcast(wanted), "window").select("doc_id", "item_id", "at", "item_at"))
-    met = reduce(DataFrame.union, parts)
+    wanted = items.select("window", "item_id", F.col("at").alias("item_at"))
+    few = items.count() <= BROADCAST_WINDOWS
+    met = texts.join(F.broadcast(wanted) if few else wanted, "window").select("doc_id", "item_id", "at", "item_at")
     # Words added or left out move the rest of an item: places a few words apart are taken together.
     place = F.col("at") - F.col("item_at")
     area = F.explode(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda step: F.floor(place / WINDOW) + step))
@@ -149,7 +167,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # A document can have the item several times, also with values that do not fit: the best place that fits counts.
     right = hits.join(_compared(hits, docs, benchmark), ["doc_id", "item_id", "place"], "left").where("fits IS NULL OR fits")
     best = F.max(F.struct("share", (-F.col("word")).alias("back"), F.coalesce("reworded", F.lit(False)).alias("reworded"))).alias("hit")
-    return right.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share", "hit.reworded")
+    return right.groupBy("doc_id", F.col("item_id.item_id").alias("item_id")).agg(best).select("doc_id", "item_id", (-F.col("hit.back")).alias("word"), "hit.share", "hit.reworded")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
