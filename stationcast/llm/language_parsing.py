@@ -13,17 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.graph import parquet_table
 
 SAMPLE_TEXTS = 200
-"""Labelled texts per language that a model learns from, chosen by a hash of their id."""
-SAMPLE_BYTES = 24_000
-"""Bytes of normalised sample text per language: a passage from a place of its own in each of those texts."""
+"""Most labelled texts per language that a model learns from."""
+SAMPLE_CHARACTERS = 32_000
+"""Characters per language after which no further text is taken."""
+SHORT_TEXT = 2_000
+"""Texts of up to so many characters are preferred for learning, so that many different ones fit."""
 BLOCK_BYTES = 512
-"""Texts are parsed in blocks of this many bytes; phrases end at a block's end."""
+"""Blocks of a text that are parsed side by side; phrases go on across them."""
 UNDETERMINED = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -63,6 +65,26 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
     return moves
 
 
+def _parsed(steps: np.ndarray, width: int, columns: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Last state and phrases begun of each block, given all blocks' first symbols, then their second ones and so on."""
+    count = np.zeros(len(state), np.int32)
+    for column in columns:
+        step = steps[state * width + column]
+        count += step & 1
+        state = step >> 1
+    return state, count
+
+
+def _walked(steps: np.ndarray, width: int, block: list[int], state: int) -> tuple[int, int]:
+    """The same for one block."""
+    count = 0
+    for symbol in block:
+        step = steps.item(state * width + symbol)
+        count += step & 1
+        state = step >> 1
+    return state, count
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """For each language a table of steps, state by symbol: the next state times two, plus
@@ -73,18 +95,29 @@ class LanguageModel:
     steps: tuple[np.ndarray, ...]
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
-        """Phrases that each text (normalised) needs in each language."""
+        """Phrases that each text (normalised) needs in each language.
+
+        All blocks are parsed at once, first as if a phrase began with each, then from where the
+        block before ended. The two runs mostly meet within a block; where they do not, the blocks
+        are parsed again one after another.
+        """
         blocks = [-(-len(text) // BLOCK_BYTES) for text in texts]
         padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(texts, blocks))
-        columns = self.symbols[np.frombuffer(padded, np.uint8)].reshape(-1, BLOCK_BYTES).T.copy()
+        rows = self.symbols[np.frombuffer(padded, np.uint8)].reshape(-1, BLOCK_BYTES)
         width, owner = int(self.symbols.max()) + 1, np.repeat(np.arange(len(texts)), blocks)
+        later = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+        every, rest = rows.T.copy(), rows[later].T.copy()
         result = np.zeros((len(texts), len(self.languages)), np.int64)
         for k, steps in enumerate(self.steps):
-            state, count = np.zeros(columns.shape[1], np.int32), np.zeros(columns.shape[1], np.int32)
-            for column in columns:
-                step = steps[state * width + column]
-                count += step & 1
-                state = step >> 1
+            begin = np.zeros(len(rows), np.int32)
+            end, count = _parsed(steps, width, every, begin)
+            begin[later] = end[later - 1]
+            end[later], count[later] = _parsed(steps, width, rest, begin[later])
+            for at in later[begin[later] != end[later - 1]].tolist():
+                while at < len(rows) and owner[at] == owner[at - 1] and begin[at] != end[at - 1]:
+                    begin[at] = end[at - 1]
+                    end[at], count[at] = _walked(steps, width, rows[at].tolist(), int(begin[at]))
+                    at += 1
             result[:, k] = np.bincount(owner, count, len(texts))
         return result
 
@@ -129,22 +162,22 @@ def fit(samples: dict[str, bytes]) -> LanguageModel:
     return LanguageModel(languages, symbols, tuple(tables))
 
 
-def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_bytes: int = SAMPLE_BYTES) -> LanguageModel:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): per language the
-    ``sample_texts`` texts whose ids have the smallest hashes, and of each a passage, begun
-    where another hash says, for an equal share of ``sample_bytes``. Null texts and labels are left out."""
-    width = 4 * max(sample_bytes // sample_texts, 1)
-    start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - width, F.lit(0)) + 1) + 1
-    pick = F.struct(F.xxhash64("doc_id").alias("rank"), F.substring("text", start.cast("int"), F.lit(width)).alias("text"))
+def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
+    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): up to ``sample_texts`` whole
+    texts per language, drawn by a hash of their id, until they have ``sample_characters``. Texts of
+    up to SHORT_TEXT characters come first, then the shortest. Null texts and labels are left out."""
+    excess = F.greatest(F.length("text") - SHORT_TEXT, F.lit(0)).alias("excess")
+    pick = F.struct(excess, F.xxhash64("doc_id").alias("rank"), "doc_id", F.length("text").alias("length"))
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = (
-        usable.groupBy("lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(sample_texts)).alias("draw"))
-        .agg(F.min(pick)["text"].alias("text")).orderBy("lang", "draw").collect()
-    )
+    drawn = usable.groupBy("lang", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(sample_texts)).alias("draw")).agg(F.min(pick).alias("pick"))
+    before = F.sum("pick.length").over(Window.partitionBy("lang").orderBy("pick").rowsBetween(Window.unboundedPreceding, -1))
+    wanted = drawn.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < sample_characters)
+    wanted = wanted.select("lang", "pick.doc_id", "pick.length")
+    same = [usable["lang"] == wanted["lang"], usable["doc_id"] == wanted["doc_id"], F.length(usable["text"]) == wanted["length"]]
     texts: dict[str, list[bytes]] = {}
-    for row in rows:
+    for row in usable.join(F.broadcast(wanted), same, "left_semi").select("lang", "text").distinct().orderBy("lang", "text").collect():
         texts.setdefault(row["lang"], []).append(normalised(row["text"]))
-    return fit({lang: b" ".join(own[: max(sample_bytes // len(own), 1)] for own in found) for lang, found in texts.items()})
+    return fit({lang: b" ".join(own) for lang, own in texts.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
