@@ -116,12 +116,14 @@ def _others(array: Column, places: Column) -> Column:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with recurring lines and passages taken
-    out of text, and n_dropped, the number of lines taken out or shortened.
+    out of text; n_dropped, the number of lines taken out or shortened; and own_share, the share of
+    the text's characters that is left (1 if nothing was taken out).
 
     Null texts stay null. A document all of whose lines recur keeps an empty text; it is for
-    the caller to keep or drop it. A column named n_dropped is replaced.
+    the caller to keep or drop it, as it is for one with little text of its own: that is a near
+    copy of earlier ones. Columns named n_dropped or own_share are replaced.
     """
-    kept = [c for c in docs.columns if c != "n_dropped"]
+    kept = [c for c in docs.columns if c not in ("n_dropped", "own_share")]
     rows = docs.select("doc_id", F.struct(*kept).alias("row")).join(checkpointed(repeated_lines(docs)), "doc_id", "left")
     rows = rows.withColumn("all_lines", F.when(F.col("lines").isNotNull(), F.split("row.text", "\n")))
 
@@ -137,9 +139,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     whole = F.transform(_others(F.col("all_lines"), touched), lambda at: F.struct(at.alias("at"), F.get("all_lines", at).alias("line")))
     rest = F.array_sort(F.concat(whole, parts))
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(rest["line"], "\n"))
-    return rows.select(
-        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept],
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size(touched)).alias("n_dropped"),
+    result = rows.select("row", text.alias("rest"), F.when(F.col("lines").isNull(), 0).otherwise(F.size(touched)).alias("n_dropped"))
+    own_share = F.when(F.col("n_dropped") == 0, 1.0).otherwise(F.length("rest") / F.length("row.text"))
+    return result.select(
+        *[F.col("rest").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept],
+        "n_dropped", own_share.alias("own_share"),
     )
 
 

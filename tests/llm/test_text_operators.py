@@ -87,6 +87,34 @@ def test_phrases_are_longest_matches():
     assert normalised("Élan, 3 Wörter!") == "élan wörter".encode()
 
 
+def plain_parse(sample: bytes, text: bytes) -> int:
+    """Phrases of ``text`` by searching ``sample`` for ever longer ones."""
+    at = count = 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        at, count = end, count + 1
+    return count
+
+
+def test_phrases_of_long_texts_equal_a_plain_parse():
+    draw = random.Random(9)
+    samples = {"a": sentence(draw, 400).encode(), "b": b"xyz" * 300 + b" abc", "c": b"aaa"}
+    texts = [sentence(draw, n).encode() for n in (1, 80, 200, 700)]
+    texts += [samples["a"], samples["a"][100:1250], b"a" * 5000, b"xyz" * 1000, samples["a"][7:1100] * 2, b"", b"q" * 513]
+    assert fit(samples).phrases(texts).tolist() == [[plain_parse(samples[k], text) for k in "abc"] for text in texts]
+
+
+def test_languages_are_learnt_from_whole_texts_up_to_a_bound(spark):
+    rows = [(k, f"{'ab' * 10} {k}", "x") for k in range(50)] + [(50, "cd " * 5000, "x"), (51, "ef " * 3000, "y"), (51, "ef " * 3000, "y"), (52, None, "z"), (53, "gh", None)]
+    model = learn(spark.createDataFrame(rows, DOCS + ", lang string"), sample_texts=1000, sample_characters=500)
+    assert model.languages == ("x", "y")
+    assert model.phrases([b"cd", b"ef " * 3000 + b"ef"]).tolist()[1][1] <= 2 and model.phrases([b"cd"])[0][0] == 2
+    nothing = learn(spark.createDataFrame([], DOCS + ", lang string"))
+    assert identify_languages(spark.createDataFrame([(1, "ab")], DOCS), nothing).first()["lang_pred"] == UNDETERMINED
+
+
 def test_languages_of_new_texts(spark):
     draw = random.Random(4)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "eng", "ich", "ung"], "cc": ["жа", "бо", "ви", "ту"]}
@@ -135,6 +163,30 @@ def test_short_benchmark_items_are_found_inside_documents_with_their_own_values(
     assert found_items(spark, docs, ["What is 7 times?", "Name it!"]) == [(0, 0, False), (2, 0, True), (3, 1, False)]
 
 
+def test_lists_of_names_or_figures_are_found_by_their_own_words_only(spark):
+    docs = [
+        "Monday Tuesday Wednesday Thursday Friday Saturday Sunday", "1 2 3 4 5 6 7 8", "We saw Paris London Rome Berlin Madrid Lisbon that year",
+        "then 12 34 56 78 90 11 came up",
+    ]
+    assert found_items(spark, docs, ["Paris London Rome Berlin Madrid Lisbon", "12 34 56 78 90 11"]) == [(2, 0, False), (3, 1, False)]
+
+
+def test_benchmark_rows_that_share_an_id_are_searched_for_one_by_one(spark):
+    draw = random.Random(10)
+    short, long = sentence(draw, 12), sentence(draw, 60)
+    items = spark.createDataFrame([(1, short), (1, long), (1, long), (None, sentence(draw, 9))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{sentence(draw, 20)} {short}"), (2, f"{long} {short}"), (3, sentence(draw, 80))], DOCS)
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in find_benchmark_items(docs, items).collect()) == [(1, 1, 1.0), (2, 1, 1.0)]
+
+
+def test_exact_benchmark_copies_equal_a_plain_search(spark):
+    draw = random.Random(11)
+    items = [sentence(draw, draw.randint(5, 30)) for _ in range(30)]
+    docs = [" ".join([sentence(draw, 20), *draw.choices(items, k=draw.randint(0, 3)), sentence(draw, 5)]) for _ in range(60)]
+    plain = [(d, i, False) for d, doc in enumerate(docs) for i, item in enumerate(items) if item in doc]
+    assert found_items(spark, docs, items) == plain
+
+
 def test_short_lines_that_many_documents_have_stay_in_the_first_one_only(spark):
     draw = random.Random(7)
     own = [sentence(draw, 12) for _ in range(4)]
