@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, folder) and returns the
 documents that it keeps; the last one returns them encoded. ``run`` stores every stage's
-result as Parquet in the session's shared checkpoint folder and starts the next from there,
-so a lost executor or a stopped run costs one stage at most.
+result as Parquet in the session's shared checkpoint folder and starts the next from there.
+A run that was given a name goes on after its last finished stage when it is started again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from stationcast.llm.graph import parquet_table
 from stationcast.llm.line_templates import drop_repeated_lines
 from stationcast.llm.simhash_golay import simhash_groups
 from stationcast.llm.toxicity_chain import fit_chain, labelled_documents
-from stationcast.sources.files import work_dir
+from stationcast.sources.files import stored, work_dir
+
+LEAST_OWN_SHARE = 0.2
+"""Share of a text that has to be its own: with less, at least 0.8 of it is in earlier documents."""
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,9 +31,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that earlier documents have; those of which nothing is left
-    go, those that were empty before stay. n_chars follows the text."""
-    rest = drop_repeated_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    """Documents without the lines that earlier documents have. Those with hardly any text of their
+    own are near copies and go as a whole, so that no fragments of them stay; those that were empty
+    before stay. n_chars follows the text."""
+    rest = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | ((F.col("own_share") > LEAST_OWN_SHARE) & (F.trim("text") != "")))
     chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return rest.withColumn("n_chars", chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -61,10 +65,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of ``folder`` and return the stored result of the last."""
-    docs, out = parquet_table(spark, folder, "documents"), work_dir(spark, "corpus", uuid.uuid4().hex)
+def run(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of ``folder`` and return the stored result of the last.
+
+    Stages that a stopped run of the same ``name`` finished are not repeated; give each set of
+    input tables a name of its own. Without a name everything is computed anew.
+    """
+    docs, out = parquet_table(spark, folder, "documents"), work_dir(spark, "corpus", name or uuid.uuid4().hex)
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{k}")
-        docs = spark.read.parquet(f"{out}/{k}")
+        docs = spark.read.parquet(stored(spark, f"{out}/{k}", lambda path: stage(spark, docs, folder).write.parquet(path)))
     return docs
