@@ -53,23 +53,27 @@ def _template(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, at, window, names): hashes of the windows with ORDINARY_WORDS by place; a shorter
-    text is one window. A place has the template window and, where names make a difference, the
-    window with all words in lower case, by which copies in other case are found. ``names`` tells
-    whether it has the former: among names there may be too few ordinary words for it."""
+    """(key, at, window): hashes of the template windows by place; a shorter text is one window.
+    Where names make a difference, a place also has the window with all words in lower case, by
+    which copies in other case are found."""
     named, lower = (F.array_remove(words, "") for words in (_template(F.col("text")), _plain(_counted(F.col("text")))))
     texts = texts.select(key, named.alias("named"), lower.alias("lower")).where(F.size("named") > 0)
 
     def hashes(w: str) -> Column:
-        def window(first: Column, at: Column) -> Column:
-            words = [first, *[F.get(w, at + k) for k in range(1, WINDOW)]]
-            ordinary = reduce(Column.__add__, [F.coalesce(~word.startswith("#"), F.lit(False)).cast("int") for word in words])
-            return F.when(ordinary >= ORDINARY_WORDS, F.xxhash64(*words))
+        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1)))
+        return F.transform(starts, lambda first, at: F.xxhash64(first, *[F.get(w, at + k) for k in range(1, WINDOW)]))
 
-        return F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - WINDOW + 1, F.lit(1))), window)
+    both = F.zip_with(hashes("named"), hashes("lower"), lambda a, b: F.array_distinct(F.array(a, b)))
+    return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both").alias("window"))
 
-    both = F.zip_with(hashes("named"), hashes("lower"), lambda a, b: F.struct(F.array_compact(F.array_distinct(F.array(a, b))).alias("each"), a.isNotNull().alias("names")))
-    return texts.select(key, F.posexplode(both).alias("at", "both")).select(key, "at", F.explode("both.each").alias("window"), "both.names")
+
+def _telling_places(benchmark: DataFrame) -> DataFrame:
+    """(item_id, at) of the windows with enough words that are no placeholders. Only items need the
+    check: what equals such a window has as many of them."""
+    words = benchmark.select("item_id", F.array_remove(_template(F.col("text")), "").alias("words"))
+    each = words.select("item_id", "words", F.posexplode("words").alias("at", "first"))
+    ordinary = F.filter(F.slice("words", F.col("at") + 1, F.lit(WINDOW)), lambda word: ~word.startswith("#"))
+    return each.where(F.size(ordinary) >= ORDINARY_WORDS).select("item_id", "at")
 
 
 def _phrases(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
@@ -123,7 +127,7 @@ def _compared(hits: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFra
 def _wanted_windows(benchmark: DataFrame) -> tuple[DataFrame, list[int]]:
     """(item_id, at, window) of all items, and the lengths of those windows that are runs of an
     item's own words."""
-    templates = checkpointed(_windows(benchmark, "item_id").where("names").drop("names"))
+    templates = checkpointed(_windows(benchmark, "item_id").join(_telling_places(benchmark), ["item_id", "at"], "left_semi"))
     telling = templates.groupBy("item_id").agg(F.countDistinct("at").alias("telling"))
     length = F.size(F.array_remove(_plain(F.col("text")), ""))
     items = benchmark.select("item_id", "text", length.alias("n")).where("n > 0").join(telling, "item_id", "left")
@@ -147,7 +151,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     benchmark = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item_id"), "text").distinct()
     items, own_words = _wanted_windows(benchmark)
-    texts = _windows(docs, "doc_id").drop("names")
+    texts = _windows(docs, "doc_id")
     if own_words:
         texts = texts.union(_phrases(docs, "doc_id", own_words))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("windows"))
