@@ -119,3 +119,22 @@ def test_shards_are_balanced_key_ranges_without_gaps(spark):
         own = [r["slot"] for r in rows if r["shard"] == s]
         assert own == list(range(len(own)))
     assert balanced_shards(docs.where("id < 3"), "id", "size", 7).count() == 2 and balanced_shards(docs.where("false"), "id", "size", 7).count() == 0
+
+
+def test_shards_hold_whole_rows_with_repeated_and_missing_keys(spark):
+    rows = [(None if k % 50 == 0 else k // 3, 10 + k % 7, f"text {k}") for k in range(900)]
+    docs = spark.createDataFrame(rows, "id long, size long, shard string")
+    whole = docs.withColumnRenamed("shard", "place")
+    for tasks in (1, 5):
+        found = balanced_shards(whole, "id", "size", 4, tasks).collect()
+        assert sorted((r["place"], r["size"]) for r in found) == sorted((text, n) for _, n, text in rows)
+        assert {r["shard"] for r in found if r["id"] is None} == {0}
+        sums = []
+        for s in range(4):
+            own = sorted((r for r in found if r["shard"] == s), key=lambda r: r["slot"])
+            assert [r["slot"] for r in own] == list(range(len(own)))
+            keys = [-1 if r["id"] is None else r["id"] for r in own]
+            assert keys == sorted(keys)
+            sums.append(sum(r["size"] for r in own))
+        assert max(sums) - min(sums) <= 2 * 3 * 16  # borders lie between keys of up to three rows
+    assert set(balanced_shards(docs, "id", "size", 4).columns) == {"id", "size", "shard", "slot"}
