@@ -30,6 +30,8 @@ PASSAGE_WORDS = 20
 """Least words of a passage inside a line."""
 SENTENCE_END = "(?<=[.!?]) "
 """Where a line is split into sentences."""
+HOT_SHARE = 0.001
+"""Share of all lines or sentences above which one that recurs is not left to a single task."""
 ORDINARY = r"(?<![^ ])\p{L}[^ ]* [^\p{L}]*\p{L}[^ ]* [^\p{L}]*\p{L}"
 """Three words with letters."""
 
@@ -69,14 +71,28 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def recurring(keyed: DataFrame, least_docs: Column) -> DataFrame:
+    """Rows of ``keyed`` (doc_id, key and others) whose key a document with a smaller doc_id has
+    too, if at least ``least_docs`` documents have it.
+
+    Rows of one key meet in one task, except for keys with more than HOT_SHARE of all rows:
+    there are at most 1 / HOT_SHARE of these, so they are counted where they lie and looked up.
+    """
+    # Has every key above that share, and maybe others, but never more than 1 / HOT_SHARE.
+    hot = F.col("key").isin(keyed.stat.freqItems(["key"], HOT_SHARE).first()[0] or [])
+    same = Window.partitionBy("key")
+    rest = keyed.where(~hot).withColumn("nth", F.dense_rank().over(same.orderBy("doc_id"))).withColumn("docs", F.max("nth").over(same))
+    owners = keyed.where(hot).select("key", "doc_id").distinct().groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+    common = keyed.where(hot).join(F.broadcast(owners), "key").where("doc_id > first")
+    found = [part.where(F.col("docs") >= least_docs).select(*keyed.columns) for part in (rest.where("nth > 1"), common)]
+    return found[0].union(found[1])
+
+
 def repeated_whole_lines(lines: DataFrame) -> DataFrame:
     """(doc_id, line) of the lines whose template a document with a smaller doc_id has; rare lines
     only if at least LEAST_DOCS documents have them."""
     keyed = saved(template_keys(lines), "line_keys").select("doc_id", "line", "rare", F.explode("keys").alias("key"))
-    usual = keyed.where("NOT rare").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    rare = keyed.where("rare").select("key", "doc_id").distinct().groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
-    first = usual.select("key", "first").union(rare.where(F.col("docs") >= LEAST_DOCS).select("key", "first"))
-    return keyed.join(first, "key").where("doc_id > first").select("doc_id", "line").distinct()
+    return recurring(keyed, F.when(F.col("rare"), LEAST_DOCS).otherwise(2)).select("doc_id", "line").distinct()
 
 
 def repeated_passages(lines: DataFrame) -> DataFrame:
@@ -86,8 +102,7 @@ def repeated_passages(lines: DataFrame) -> DataFrame:
     each = texts.select("doc_id", "line", F.posexplode(F.split("text", SENTENCE_END)).alias("sentence", "text"))
     spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
     hashed = saved(each.select("doc_id", "line", "sentence", F.xxhash64("text").alias("key"), (spaces + 1).alias("size")), "sentences")
-    first = hashed.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = hashed.join(first, "key").where("doc_id > first")
+    later = recurring(hashed, F.lit(2))
     place = F.col("sentence") - F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("sentence"))
     run = Window.partitionBy("doc_id", "line", "run")
     runs = later.withColumn("run", place).withColumn("length", F.sum("size").over(run))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from stationcast.llm import line_templates
 from stationcast.llm.benchmark_templates import find_benchmark_items
 from stationcast.llm.language_parsing import UNDETERMINED, fit, identify_languages, learn, normalised, suffix_automaton
 from stationcast.llm.line_templates import drop_repeated_lines
@@ -220,3 +224,16 @@ def test_texts_of_very_many_lines(spark):
     own = "nobody else says this at all"
     first, second, third = without_repeats(spark, ["\n".join(lines), "\n".join([own, *lines]), "\n".join(f"{x} {own}" for x in "abc")])
     assert first == "\n".join(lines) and second == own and third.count("\n") == 2
+
+
+def test_recurring_keys_equal_a_plain_search_whether_common_or_not(spark):
+    draw = random.Random(5)
+    rows = [(draw.randrange(400), k, 7 if draw.random() < 0.3 else draw.randrange(8000), draw.random() < 0.5) for k in range(9000)]
+    keyed = spark.createDataFrame(rows, "doc_id long, line int, key long, rare boolean")
+    owners = defaultdict(set)
+    for doc_id, _, key, _ in rows:
+        owners[key].add(doc_id)
+    expected = [r for r in rows if r[0] > min(owners[r[2]]) and len(owners[r[2]]) >= (3 if r[3] else 2)]
+    found = line_templates.recurring(keyed, F.when(F.col("rare"), 3).otherwise(2))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert line_templates.recurring(keyed.where("false"), F.lit(2)).isEmpty()
