@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from stationcast.operators import stations
+from stationcast.operators import repair, stations
 from stationcast.plans import reports
 from tests.compare import assert_matches_sql
 
@@ -14,6 +14,7 @@ CHECKED = {
     "regular_daily_series": reports.REGULAR_DAILY_SERIES_SQL,
     "neighbour_features": reports.NEIGHBOUR_FEATURES_SQL,
     "station_name_crosswalk": reports.STATION_NAME_CROSSWALK_SQL,
+    "repair_observations": reports.REPAIR_OBSERVATIONS_SQL,
     "feature_drift_report": reports.FEATURE_DRIFT_REPORT_SQL,
 }
 
@@ -38,3 +39,23 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     places = [("a", 0.0, 179.0), ("b", 0.0, -179.0), ("c", 89.0, 0.0), ("d", 89.0, 180.0), ("e", 0.0, 170.0), ("f", None, 179.0)]
     found = stations.station_neighbours(spark.createDataFrame(places, "station_id string, latitude double, longitude double"))
     assert sorted(tuple(r) for r in found.collect()) == [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")]
+
+
+def test_repairs_are_made_and_listed(spark):
+    at = datetime(2020, 1, 15, tzinfo=timezone.utc)
+    rows = [
+        ("n", "Oslo", at, " winter ", 1.0, 0.0, 2.0), ("n", "oslo", at, None, 1.0, 5.0, -3.0), ("s", "Lima", at, "wet", 99.0, float("nan"), 2.0),
+        ("x", None, at, "wet", None, None, None),
+    ]
+    columns = "station_id string, city_name string, date timestamp, season string, avg_temp_c double, min_temp_c double, max_temp_c double"
+    observations = spark.createDataFrame(rows, columns)
+    listed = spark.createDataFrame([("n", "Oslo", 59.9), ("s", "Lima", -12.0), ("x", "X", 1.0), ("x", "X", -1.0)], "station_id string, city_name string, latitude double")
+    found = repair.repair_observations(observations, stations.respelled_names(observations, listed), listed).collect()
+    by_old = {(r["station_id"], r["respelled"]): r for r in found}
+    assert len(found) == 4 and [c["column"] for c in by_old["n", False]["changes"]] == ["season"]
+    assert tuple(by_old["n", True])[:-1] == ("n", "Oslo", at.replace(tzinfo=None), "Winter", 1.0, -3.0, 5.0, True, False, True, True)
+    assert tuple(by_old["s", False])[3:-1] == ("Summer", None, None, 2.0, False, True, False, True)
+    assert tuple(by_old["x", False])[3:-1] == (None, None, None, None, False, False, False, True)
+    assert {tuple(c) for c in by_old["n", True]["changes"]} == {
+        ("city_name", "oslo", "Oslo"), ("min_temp_c", "5.0", "-3.0"), ("max_temp_c", "-3.0", "5.0"), ("season", None, "Winter"),
+    }
