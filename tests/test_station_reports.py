@@ -14,6 +14,7 @@ CHECKED = {
     "regular_daily_series": reports.REGULAR_DAILY_SERIES_SQL,
     "neighbour_features": reports.NEIGHBOUR_FEATURES_SQL,
     "station_name_crosswalk": reports.STATION_NAME_CROSSWALK_SQL,
+    "seasonal_decomposition": reports.SEASONAL_DECOMPOSITION_SQL,
     "repair_observations": reports.REPAIR_OBSERVATIONS_SQL,
     "feature_drift_report": reports.FEATURE_DRIFT_REPORT_SQL,
 }
