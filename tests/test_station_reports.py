@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
@@ -42,6 +42,29 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")]
 
 
+def test_neighbours_count_on_the_day_before_whatever_the_station_read_itself(spark):
+    first = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(days=140 * stations.DAYS_AT_ONCE)
+    before = first - timedelta(days=1)
+    # Made-up readings: "a" has a single one, "c" an infinite one, "d" lies far away and "e" has no position.
+    rows = [("a", first, 1.0), ("b", before, 4.0), ("b", before, 6.0), ("c", before, 7.0), ("c", first, float("inf")), ("d", first, 3.0), ("e", first, 3.0),
+            ("d", first + timedelta(days=1), 2.0), ("b", first + timedelta(days=1), 2.0), ("a", before, float("nan"))]
+    observations = spark.createDataFrame([(s, "x", at, v) for s, at, v in rows], "station_id string, city_name string, date timestamp, min_temp_c double")
+    places = [("a", 0.0, 179.0), ("b", 0.0, -179.0), ("c", 1.0, 180.0), ("d", 0.0, 100.0), ("e", None, 179.0)]
+    found = stations.neighbour_features(observations, spark.createDataFrame(places, "station_id string, latitude double, longitude double"))
+    by_row = {(r["station_id"], (r["date"].astimezone(timezone.utc) - first).days): (r["neighbour_min_temp"], r["neighbours"]) for r in found.collect()}
+    assert by_row == {
+        ("a", 0): (6.0, 2), ("a", -1): (None, 0), ("b", -1): (None, 0), ("c", -1): (None, 0), ("c", 0): (5.0, 1), ("b", 1): (float("inf"), 2),
+        ("d", 0): (None, 0), ("d", 1): (None, 0), ("e", 0): (None, 0),
+    }
+
+
+def test_neighbours_make_no_row_for_each_pair_and_day(spark):
+    places = spark.createDataFrame([("a", 0.0, 0.0)], "station_id string, latitude double, longitude double")
+    rows = spark.createDataFrame([("a", "x", datetime(2020, 1, 1), 1.0)], "station_id string, city_name string, date timestamp, min_temp_c double")
+    plan = stations.neighbour_features(rows, places)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "neighbour#" not in plan
+
+
 def test_repairs_are_made_and_listed(spark):
     at = datetime(2020, 1, 15, tzinfo=timezone.utc)
     rows = [
