@@ -78,6 +78,12 @@ def test_cross_validation_scores_every_grid_point_exactly(spark):
     assert best["mean_mae"] == min(r["mean_mae"] for r in means)
 
 
+def test_fits_side_by_side_use_fewer_partitions(spark):
+    assert training.training_partitions(62_000) == 7
+    assert training.training_partitions(62_000, side_by_side=18) == 1
+    assert training.training_partitions(1_800_000, side_by_side=18) == 10
+
+
 def test_trees_and_importances(spark):
     model = training.fit_gbt(_features(spark), 4, 2, 0.1, SMALL)
     shapes = training.tree_shapes(model)
