@@ -85,7 +85,7 @@ def week_ahead_backtest(spark: SparkSession, data_dir: str, config: ForecastConf
         if train.isEmpty():
             predicted = test.withColumn("prediction", F.lit(None).cast("double"))
         else:
-            predicted = training.fit_gbt(train, *params).transform(test)
+            predicted = training.fit_gbt(train, *params, side_by_side=len(LEADS)).transform(test)
         return predicted.select(F.lit(lead).alias("lead_days"), TARGET_COL, "prediction", "prev_day_min_temp")
 
     with ThreadPoolExecutor(len(LEADS)) as pool:
