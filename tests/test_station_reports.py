@@ -42,6 +42,12 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")]
 
 
+def test_a_trend_is_not_summed_anew_for_every_day(spark):
+    daily = spark.createDataFrame([("a", date(2020, 1, 1), 1.0)], "station_id string, day date, min_temp_c double")
+    plan = stations.seasonal_decomposition(daily)._jdf.queryExecution().optimizedPlan().toString()
+    assert "-182, 182" not in plan and "Join" not in plan
+
+
 def test_neighbours_count_on_the_day_before_whatever_the_station_read_itself(spark):
     first = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(days=140 * stations.DAYS_AT_ONCE)
     before = first - timedelta(days=1)
