@@ -18,6 +18,11 @@ def _col(df, name, order="date"):
     return [r[name] for r in df.orderBy(order).collect()]
 
 
+def test_repeated_keys_are_counted_without_the_other_columns(spark):
+    rows = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, 1.0), (None, 1, 1.0), (None, 1, 1.0)], "k string, t int, v double")
+    assert sorted(map(str, quality.repeated_keys(rows, ["k", "t"]).collect())) == ["Row(k='a', t=1)", "Row(k=None, t=1)"]
+
+
 def _same(a, b):
     assert len(a) == len(b)
     for x, y in zip(a, b):
