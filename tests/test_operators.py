@@ -18,6 +18,14 @@ def _col(df, name, order="date"):
     return [r[name] for r in df.orderBy(order).collect()]
 
 
+@pytest.mark.parametrize("profile", [quality.series_coverage, quality.calendar_gap_runs])
+def test_days_are_grouped_after_the_rows_are_dealt(spark, profile):
+    rows = spark.createDataFrame([("a", "x", day(1), 1.0)], "station_id string, city_name string, date timestamp, min_temp_c double")
+    plan = profile(rows)._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = plan.rindex("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[:first_shuffle] and "HashAggregate" not in plan[first_shuffle:]
+
+
 def test_repeated_keys_are_counted_without_the_other_columns(spark):
     rows = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, 1.0), (None, 1, 1.0), (None, 1, 1.0)], "k string, t int, v double")
     assert sorted(map(str, quality.repeated_keys(rows, ["k", "t"]).collect())) == ["Row(k='a', t=1)", "Row(k=None, t=1)"]
