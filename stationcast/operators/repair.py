@@ -22,9 +22,14 @@ def hemispheres(stations: DataFrame) -> DataFrame:
     return sides.where("south = all_south").select("station_id", "south")
 
 
-def _season(written: Column, day: Column, south: Column) -> Column:
-    """The season as ``written`` if it is one but for case and white space, or else by the month."""
-    word = F.initcap(F.regexp_extract(written, rf"(?i)^[\s\p{{Z}}]*({'|'.join(SEASONS)})[\s\p{{Z}}]*$", 1))
+def _season_word(written: Column) -> Column:
+    """The season that ``written`` names but for case and white space, or ''. Exact names need no search."""
+    found = F.initcap(F.regexp_extract(written, rf"(?i)^[\s\p{{Z}}]*({'|'.join(SEASONS)})[\s\p{{Z}}]*$", 1))
+    return F.when(written.isin(*SEASONS), written).otherwise(found)
+
+
+def _season(word: Column, day: Column, south: Column) -> Column:
+    """The season ``word`` if there is one, or else the one of the month."""
     quarter = F.floor(F.month(day) % 12 / 3) + F.when(south, 2).otherwise(0)
     by_month = F.when(south.isNotNull(), F.get(F.array(*map(F.lit, SEASONS)), (quarter % 4).cast("int")))
     return F.when(word != "", word).otherwise(by_month)
@@ -44,13 +49,16 @@ def repair_observations(observations: DataFrame, spellings: DataFrame, stations:
     old = {c: F.col(f"row.{c}") for c in observations.columns}
     rows = observations.select(F.struct("*").alias("row"), *SERIES_KEYS)
     rows = rows.join(spellings, list(SERIES_KEYS), "left").join(hemispheres(stations), "station_id", "left")
+    # Columns of their own, so that each row's season is worked out once and not at every use.
+    rows = rows.withColumn("season_word", _season_word(old["season"]))
+    rows = rows.withColumn("new_season", _season(F.col("season_word"), utc_day(old[TIME_COL]), F.col("south")))
     usable = {c: F.when(old[c].between(*PLAUSIBLE_RANGE_C), old[c]) for c in TEMPERATURES}
     swapped = F.coalesce(usable["min_temp_c"] > usable["max_temp_c"], F.lit(False))
     new = old | usable | {
         "city_name": F.coalesce("registry_name", old["city_name"]),
         "min_temp_c": F.when(swapped, usable["max_temp_c"]).otherwise(usable["min_temp_c"]),
         "max_temp_c": F.when(swapped, usable["min_temp_c"]).otherwise(usable["max_temp_c"]),
-        "season": _season(old["season"], utc_day(old[TIME_COL]), F.col("south")),
+        "season": F.col("new_season"),
     }
     changes = [
         F.when(~old[c].eqNullSafe(new[c]), F.struct(F.lit(c).alias("column"), old[c].cast("string").alias("old"), new[c].cast("string").alias("new")))

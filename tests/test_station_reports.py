@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
+from stationcast import schemas
 from stationcast.operators import repair, stations
 from stationcast.plans import reports
 from tests.compare import assert_matches_sql
@@ -89,3 +90,13 @@ def test_repairs_are_made_and_listed(spark):
     assert {tuple(c) for c in by_old["n", True]["changes"]} == {
         ("city_name", "oslo", "Oslo"), ("min_temp_c", "5.0", "-3.0"), ("max_temp_c", "-3.0", "5.0"), ("season", None, "Winter"),
     }
+
+
+def test_a_season_is_searched_once_per_row(spark):
+    day = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    observations = spark.createDataFrame([("a", "b", day, " winter", *[None] * 10)], schemas.OBSERVATIONS)
+    listed = spark.createDataFrame([("a", "b", None, None, None, 1.0, 1.0)], schemas.STATIONS)
+    spellings = spark.createDataFrame([("a", "b", "B")], "station_id STRING, city_name STRING, registry_name STRING")
+    repaired = repair.repair_observations(observations, spellings, listed)
+    assert repaired._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+    assert repaired.first()["season"] == "Winter"
