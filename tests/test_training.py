@@ -92,3 +92,7 @@ def test_trees_and_importances(spark):
     importances = training.slot_importances(model)
     assert sum(i[3] for i in importances) == pytest.approx(1.0)
     assert [i[1] for i in importances[:11]] == list(schemas.NUMERIC_FEATURES)
+
+
+def test_lineage_of_few_trees_is_carried_along(spark):
+    assert training.gbt_regressor(100, 7, 0.1).getCheckpointInterval() <= 2
