@@ -17,19 +17,25 @@ BINS_PER_UNIT = 100
 different values at most, so no task ranks a group that grows with the data."""
 
 
-def drift_report(features: DataFrame, columns: Sequence[str], first_year: int, last_year: int) -> DataFrame:
-    """year, feature, n, mean_shift and ks for each UTC year from ``first_year`` with rows.
+def value_counts(features: DataFrame, columns: Sequence[str], first_year: int) -> DataFrame:
+    """year, feature, value and n: how often each rounded value occurs in each UTC year.
 
-    Rows before ``first_year`` are the training period. mean_shift is the year's mean minus
-    the training mean in training standard deviations, null if these are 0 or undefined. ks
-    is the greatest difference between the shares of rows up to any value, from 0 for equal
-    distributions to 1 for ones that do not overlap, null without training rows.
+    Rows before ``first_year`` are the training period and have year 0.
     """
     year = F.year(utc_day(TIME_COL))
     period = F.when(year < first_year, F.lit(0)).otherwise(year).alias("year")
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(c, DIGITS).alias("value")) for c in columns]))
-    counts = features.select(period, values.alias("v")).groupBy("year", "v.feature", "v.value").agg(F.count("*").alias("n"))
+    return features.select(period, values.alias("v")).groupBy("year", "v.feature", "v.value").agg(F.count("*").alias("n"))
 
+
+def drift_report(counts: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """year, feature, n, mean_shift and ks for each UTC year from ``first_year`` with rows.
+
+    ``counts`` are :func:`value_counts`; they are read four times, so save them first. mean_shift is the
+    year's mean minus the training mean in training standard deviations, null if these are 0 or undefined. ks
+    is the greatest difference between the shares of rows up to any value, from 0 for equal
+    distributions to 1 for ones that do not overlap, null without training rows.
+    """
     v, n = F.col("value"), F.sum("n")
     mean = F.sum(v * F.col("n")) / n
     spread = F.sqrt(F.greatest(F.sum(v * v * F.col("n")) - n * mean * mean, F.lit(0.0)) / F.when(n > 1, n - 1))

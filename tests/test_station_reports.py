@@ -100,3 +100,8 @@ def test_a_season_is_searched_once_per_row(spark):
     repaired = repair.repair_observations(observations, spellings, listed)
     assert repaired._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
     assert repaired.first()["season"] == "Winter"
+
+
+def test_drift_is_read_from_saved_counts(spark, small_dir):
+    plan = reports.feature_drift_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" not in plan  # the features themselves are not computed again for every part of the report
