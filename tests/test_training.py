@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from stationcast import schemas
@@ -96,3 +97,16 @@ def test_trees_and_importances(spark):
 
 def test_lineage_of_few_trees_is_carried_along(spark):
     assert training.gbt_regressor(100, 7, 0.1).getCheckpointInterval() <= 2
+
+
+def test_trees_grow_on_rows_that_were_encoded_once(spark, monkeypatch):
+    fit, seen = GBTRegressor.fit, []
+
+    def recorded(self, rows, params=None):
+        seen.append((rows.columns, rows.storageLevel.useMemory))
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recorded)
+    model = training.fit_gbt(_features(spark), 2, 2, 0.1, SMALL)
+    assert seen == [(["features", "min_temp_c"], True)]
+    assert len(model.stages) == len(encoding.LAYOUT.stages()) + 1
